@@ -27,5 +27,11 @@ def parse_decimal(c: Column) -> Column:
 
 
 def round_half_away(c: Column, places: int) -> Column:
-    """Round half away from zero (Spark's ``round`` is HALF_UP on the decimal value)."""
-    return F.round(c, places)
+    """Round half away from zero at ``places`` decimals of the scaled double.
+
+    The value is scaled by 10^places and rounded there, so 1293.98499999...
+    (printed as 1293.985) gives 1293.98. Spark's ``round`` would round the
+    shortest printed form instead and give 1293.99.
+    """
+    scale = float(10 ** places)
+    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
