@@ -35,7 +35,7 @@ def _lines(spark, files):
 
 def test_detection_rules(spark):
     files = [
-        (1, "a.TXT", ["﻿Date;Time;Global_active_power", "01/02/2024;00:00:00;1.5", "02/02/2024;00:00:00;1,5", ""]),
+        (1, "a.TXT", ["\ufeffDate;Time;Global_active_power", "01/02/2024;00:00:00;1.5", "02/02/2024;00:00:00;1,5", ""]),
         (2, "b.csv", ["Date,Reactive_power,kwh", "2024-02-01,3,4"]),
         (3, "c.csv", ["kwh", "1", "?", "3"]),
         (4, "d.csv", ["index,reading", "1,2"]),
