@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.numbers import strip_space
+from gridlens.session import ship_package
 
 # Declared content types accepted for upload, compared lower-cased.
 ALLOWED_TYPES = ["image/jpeg", "image/jpg", "image/png", "image/gif"]
@@ -130,6 +131,7 @@ def prepare_images(images: DataFrame, decoder: Callable[[bytes], np.ndarray] | N
                 errors.append(f"{type(exc).__name__}: {exc}"[:200])
         return pd.DataFrame({"pixels": pixels, "error": errors})
 
+    ship_package(images.sparkSession)
     checked = check_images(images).where("accepted")
     out = checked.withColumn("_p", to_pixels(F.col("content")))
     return out.select("path", "content_type", "length", "modified_at",
@@ -153,6 +155,7 @@ def score_pixels(prepared: DataFrame, model: Callable[[np.ndarray], np.ndarray],
             return np.asarray(model(x), dtype=np.float64).reshape(n)
         return predict
 
+    ship_package(prepared.sparkSession)
     scorer = predict_batch_udf(make_predict, return_type=T.DoubleType(), batch_size=batch_size,
                                input_tensor_shapes=[[SIDE * SIDE * 3]])
     ok = F.col("pixels").isNotNull()
