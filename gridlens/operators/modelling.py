@@ -51,6 +51,11 @@ def by_key(df: DataFrame, key) -> DataFrame:
     return df.repartition(n, *_keys(key))
 
 
+def empty_frame(columns) -> pd.DataFrame:
+    """A zero-row frame whose untyped columns Arrow can cast to any Spark type."""
+    return pd.DataFrame({c: pd.Series([], dtype=object) for c in columns})
+
+
 def _key_value(pdf: pd.DataFrame, key):
     return tuple(pdf[k].iloc[0] for k in _keys(key))
 
@@ -198,6 +203,8 @@ def boosted_forecast(daily: DataFrame, key: str = S.KEY, steps: int = HORIZON, o
         clean = pdf[~pdf["is_anomaly"].astype(bool)]
         days, vals = forecast_kernel(list(clean["date"]), clean["kwh"].to_numpy(dtype=np.float64), last_day,
                                      key_rng(seed, pdf[key].iloc[0]), steps, n_trees)
+        if not days:
+            return empty_frame([key, "date", "kwh"])
         return pd.DataFrame({key: [pdf[key].iloc[0]] * len(days), "date": days, "kwh": vals})
 
     ship_package(base.sparkSession)
@@ -227,7 +234,7 @@ def sequence_forecast(daily: DataFrame, key: str = S.KEY, steps: int = HORIZON,
         pdf = pdf.sort_values("date", kind="stable")
         k = pdf[key].iloc[0]
         if len(pdf) < MIN_SAMPLES:
-            return pd.DataFrame({key: [], "date": [], "kwh": [], "source": []})
+            return empty_frame([key, "date", "kwh", "source"])
         x = np.array([np.asarray(w, dtype=np.float64) for w in pdf["window"]])
         y = pdf["target"].to_numpy(dtype=np.float64)
         n_train = int(0.8 * len(y))
@@ -315,7 +322,7 @@ def reconstruction_errors(inputs: DataFrame, weights: DataFrame, key: str = S.KE
 
     def score(rows: pd.DataFrame, w: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or w.empty:
-            return pd.DataFrame({key: [], "date": [], "reconstruction_error": []})
+            return empty_frame([key, "date", "reconstruction_error"])
         a = rows[xcols].to_numpy(dtype=np.float64)
         x = a
         for i in range(LAYERS):
