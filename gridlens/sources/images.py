@@ -139,25 +139,35 @@ def prepare_images(images: DataFrame, decoder: Callable[[bytes], np.ndarray] | N
                       F.col("_p.pixels").alias("pixels"), F.col("_p.error").alias("error"))
 
 
-def score_pixels(prepared: DataFrame, model: Callable[[np.ndarray], np.ndarray], batch_size: int = 64) -> DataFrame:
-    """Score prepared images with a caller's binary classifier.
+_MODELS: dict = {}
 
-    ``model`` maps a (n, side, side, 3) float array to n scores; it is built
-    once per Python worker by Spark's batch inference wrapper. Images without
-    pixels, and model failures, are marked ``failed``.
-    """
-    from pyspark.ml.functions import predict_batch_udf
 
-    def make_predict():
-        def predict(batch: np.ndarray) -> np.ndarray:
-            n = batch.shape[0]
-            x = batch.reshape(n, SIDE, SIDE, 3)
-            return np.asarray(model(x), dtype=np.float64).reshape(n)
-        return predict
+def score_pixels(prepared: DataFrame, model_factory: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                 batch_size: int = 64, side: int = SIDE) -> DataFrame:
+    """Score prepared images with a caller's binary classifier.
 
+    ``model_factory()`` builds the model once per Python worker; the model
+    maps an (n, side, side, 3) float array to n scores. Images without pixels
+    and batches the model fails on are marked ``failed`` with a null score.
+    """
     ship_package(prepared.sparkSession)
-    scorer = predict_batch_udf(make_predict, return_type=T.DoubleType(), batch_size=batch_size,
-                               input_tensor_shapes=[[SIDE * SIDE * 3]])
-    ok = F.col("pixels").isNotNull()
-    scored = prepared.withColumn("score", F.when(ok, scorer(F.when(ok, F.col("pixels")))))
-    return scored.withColumn("failed", F.col("score").isNull())
+    name = getattr(model_factory, "__qualname__", repr(model_factory))
+
+    @F.pandas_udf(T.DoubleType())
+    def score(pixels: pd.Series) -> pd.Series:
+        model = _MODELS.get(name)
+        if model is None:
+            model = _MODELS[name] = model_factory()
+        out = pd.Series([None] * len(pixels), dtype=object)
+        idx = [i for i, p in enumerate(pixels) if p is not None]
+        for s in range(0, len(idx), batch_size):
+            part = idx[s:s + batch_size]
+            x = np.stack([np.asarray(pixels.iloc[i], dtype=np.float32) for i in part]).reshape(len(part), side, side, 3)
+            try:
+                out.iloc[part] = np.asarray(model(x), dtype=np.float64).reshape(len(part)).tolist()
+            except Exception:
+                pass
+        return out.astype("float64")
+
+    scored = prepared.withColumn("score", score(F.col("pixels")))
+    return scored.withColumn("failed", F.col("score").isNull() | F.isnan("score"))
