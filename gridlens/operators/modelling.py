@@ -40,14 +40,19 @@ def _keys(key):
 
 
 def by_key(df: DataFrame, key) -> DataFrame:
-    """Hash-partition on the key into the session's shuffle partition count.
+    """Hash-partition on the key for a CPU-heavy grouped fit.
 
-    Model fits are CPU-heavy and their inputs small, so adaptive execution
-    would merge them into very few tasks; an explicit partition count keeps
-    one fit per key spread over all cores. It is the shuffle the grouping
-    needs anyway.
+    Fit inputs are small in bytes, so adaptive execution would merge their
+    shuffle into very few tasks. An explicit partition count is left alone,
+    but only if it differs from the default one: a repartition equal to an
+    exchange already below it is dropped as redundant. So the count is twice
+    the cores, moved off the shuffle default when the two coincide.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(2 * spark.sparkContext.defaultParallelism, 2)
+    if n == default:
+        n += 1
     return df.repartition(n, *_keys(key))
 
 
@@ -62,24 +67,40 @@ def _key_value(pdf: pd.DataFrame, key):
 
 # ---- isolation forest ------------------------------------------------------
 
-def isolation_scored(df: DataFrame, key=S.KEY, order=S.ORDER, value=S.VALUE, n_trees: int = 100,
-                     max_samples: int = 256, seed: int = SEED) -> DataFrame:
-    """Add ``score``: the isolation-forest score of ``value`` within its key."""
+def isolation_flags(values: np.ndarray, share: float, rng: np.random.Generator, n_trees: int = 100,
+                    max_samples: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and flags: strictly above the exact, linearly interpolated (1 - share) percentile."""
+    scores = isolation_scores(values, n_trees, max_samples, rng)
+    if len(scores) == 0:
+        return scores, np.zeros(0, dtype=bool)
+    return scores, scores > np.percentile(scores, 100.0 * (1.0 - share))
+
+
+def isolation_anomalies(df: DataFrame, share: float = 0.05, key=S.KEY, order=S.ORDER, value=S.VALUE,
+                        n_trees: int = 100, seed: int = SEED) -> DataFrame:
+    """Add ``score`` and ``is_anomaly``: about ``share`` of each key's rows flagged as most isolated."""
     orders = [order] if isinstance(order, str) else list(order)
     cols = list(dict.fromkeys(_keys(key) + orders + [value]))
     base = df.select(*cols)
-    schema = T.StructType(base.schema.fields + [T.StructField("score", T.DoubleType())])
+    schema = T.StructType(base.schema.fields + [T.StructField("score", T.DoubleType()),
+                                                T.StructField("is_anomaly", T.BooleanType())])
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(orders, kind="stable").reset_index(drop=True)
         rng = key_rng(seed, _key_value(pdf, key))
-        pdf["score"] = isolation_scores(pdf[value].to_numpy(dtype=np.float64), n_trees, max_samples, rng)
+        pdf["score"], pdf["is_anomaly"] = isolation_flags(pdf[value].to_numpy(dtype=np.float64), share, rng, n_trees)
         return pdf
 
     ship_package(base.sparkSession)
     return by_key(base, key).groupBy(*_keys(key)).applyInPandas(score, schema)
 
 
+def isolation_scored(df: DataFrame, key=S.KEY, order=S.ORDER, value=S.VALUE, n_trees: int = 100,
+                     seed: int = SEED) -> DataFrame:
+    """The isolation-forest score of ``value`` within its key."""
+    return isolation_anomalies(df, 0.05, key, order, value, n_trees, seed).drop("is_anomaly")
+
+
 def flag_top_share(scored: DataFrame, share: float, key=S.KEY, col: str = "score",
                    flag: str = "is_anomaly") -> DataFrame:
     """Flag rows strictly above the key's exact, interpolated (1 - share) percentile."""
@@ -87,12 +108,6 @@ def flag_top_share(scored: DataFrame, share: float, key=S.KEY, col: str = "score
     return scored.withColumn("_thr", thr).withColumn(flag, F.col(col) > F.col("_thr")).drop("_thr")
 
 
-def isolation_anomalies(daily: DataFrame, share: float = 0.05, key=S.KEY, order=S.ORDER, value=S.VALUE,
-                        n_trees: int = 100, seed: int = SEED) -> DataFrame:
-    """Flag about ``share`` of each key's rows as the most isolated."""
-    return flag_top_share(isolation_scored(daily, key, order, value, n_trees, seed=seed), share, key)
-
-
 def remove_outliers(daily: DataFrame, share: float = 0.02, key=S.KEY, order=S.ORDER, value=S.VALUE,
                     seed: int = SEED) -> DataFrame:
     """The rows left after dropping the ``share`` most isolated of each key."""
@@ -189,23 +204,27 @@ def boosted_forecast(daily: DataFrame, key: str = S.KEY, steps: int = HORIZON, o
                      seed: int = SEED, n_trees: int = 150) -> DataFrame:
     """Recursive ``steps``-day forecast per key after removing isolated outliers.
 
-    Each step's features come from earlier values (predictions included) and
-    the target day's calendar; the horizon follows the key's last daily date.
+    One pass per key: isolation scores drop the ``outlier_share`` most
+    isolated days, then boosted trees learn from lagged features. Each step's
+    features come from earlier values (predictions included) and the target
+    day's calendar; the horizon follows the key's last daily date.
     """
-    flagged = isolation_anomalies(daily, outlier_share, key, "date", "kwh", seed=seed)
-    base = flagged.select(key, "date", "kwh", "is_anomaly")
+    base = daily.select(key, "date", "kwh")
     schema = T.StructType([daily.schema[key], T.StructField("date", T.DateType()),
                            T.StructField("kwh", T.DoubleType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        last_day = pdf["date"].max()
-        clean = pdf[~pdf["is_anomaly"].astype(bool)]
-        days, vals = forecast_kernel(list(clean["date"]), clean["kwh"].to_numpy(dtype=np.float64), last_day,
-                                     key_rng(seed, pdf[key].iloc[0]), steps, n_trees)
+        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+        k = pdf[key].iloc[0]
+        rng = key_rng(seed, k)
+        values = pdf["kwh"].to_numpy(dtype=np.float64)
+        _, outlier = isolation_flags(values, outlier_share, key_rng(seed, (k,)))
+        keep = ~outlier
+        days, vals = forecast_kernel(list(pdf["date"][keep]), values[keep], pdf["date"].iloc[-1],
+                                     rng, steps, n_trees)
         if not days:
             return empty_frame([key, "date", "kwh"])
-        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(days), "date": days, "kwh": vals})
+        return pd.DataFrame({key: [k] * len(days), "date": days, "kwh": vals})
 
     ship_package(base.sparkSession)
     return by_key(base, key).groupBy(key).applyInPandas(run, schema)
