@@ -78,6 +78,28 @@ SELECT reading_id, meter_id, ts, kwh FROM clean
 WHERE ts >= TIMESTAMP '{FILTER_DAY} 00:00:00' AND ts < TIMESTAMP '{FILTER_DAY} 00:00:00' + INTERVAL 1 DAY"""
 
 
+READING_QUALITY_SQL = DAILY_CTE + """,
+per_id AS (SELECT reading_id, any_value(meter_id) AS meter_id, any_value(reason) AS reason, any_value(ts) AS ts,
+                  any_value(received_at) AS received_at, count(*) AS copies FROM validated GROUP BY reading_id),
+corr AS (SELECT meter_id, sum(c - 1) AS n_corrections FROM (
+           SELECT meter_id, ts, count(*) AS c FROM per_id WHERE reason IS NULL GROUP BY meter_id, ts) GROUP BY meter_id),
+pm AS (SELECT meter_id, sum(copies) AS n_rows, count(*) AS n_readings,
+              count(*) FILTER (WHERE reason IS NULL) AS n_clean,
+              count(*) FILTER (WHERE reason = 'no_meter') AS n_no_meter,
+              count(*) FILTER (WHERE reason = 'bad_timestamp') AS n_bad_timestamp,
+              count(*) FILTER (WHERE reason = 'bad_value') AS n_bad_value,
+              count(*) FILTER (WHERE reason IS NULL AND received_at > ts + INTERVAL 24 HOUR) AS n_late
+       FROM per_id GROUP BY meter_id)
+SELECT pm.meter_id, n_rows, n_readings, n_rows - n_readings AS n_redelivered, n_clean, n_no_meter,
+       n_bad_timestamp, n_bad_value, CAST(coalesce(n_corrections, 0) AS BIGINT) AS n_corrections, n_late
+FROM pm LEFT JOIN corr ON pm.meter_id IS NOT DISTINCT FROM corr.meter_id"""
+
+
+def reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingestion health per meter: copies, rejects by reason, corrections, late arrivals."""
+    return mx.reading_quality(exports(spark, data_dir))
+
+
 def ingest_meter_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, typed, duplicate-free readings of the raw export rows."""
     return clean(spark, data_dir)

@@ -78,6 +78,38 @@ def reading_rejects(exports: DataFrame) -> DataFrame:
              .dropDuplicates(["reading_id"]))
 
 
+def reading_quality(exports: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Ingestion health per meter (null meter included as its own row).
+
+    Counts raw rows, distinct readings, re-delivered copies, clean readings,
+    rejects by reason, corrections (extra readings of the same meter and
+    instant) and clean readings received more than ``late_after_hours`` after
+    they were taken. Everything is a partial aggregate: first per reading id,
+    then per meter and instant, then per meter.
+    """
+    v = validate_exports(exports)
+    per_id = (v.groupBy("reading_id")
+               .agg(F.first("meter_id").alias("meter_id"), F.first("reason").alias("reason"),
+                    F.first("ts").alias("ts"), F.first("received_at").alias("received_at"),
+                    F.count(F.lit(1)).alias("copies")))
+    clean = F.col("reason").isNull()
+    late = clean & (F.col("received_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours)))
+    per_meter = (per_id.groupBy("meter_id")
+                 .agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_readings"),
+                      F.count_if(clean).alias("n_clean"),
+                      F.count_if(F.col("reason") == "no_meter").alias("n_no_meter"),
+                      F.count_if(F.col("reason") == "bad_timestamp").alias("n_bad_timestamp"),
+                      F.count_if(F.col("reason") == "bad_value").alias("n_bad_value"),
+                      F.count_if(late).alias("n_late")))
+    corrections = (per_id.where(clean).groupBy("meter_id", "ts").count()
+                   .groupBy("meter_id").agg(F.sum(F.col("count") - 1).alias("n_corrections")))
+    j = per_meter.join(corrections, per_meter["meter_id"].eqNullSafe(corrections["meter_id"]), "left")
+    return j.select(per_meter["meter_id"], "n_rows", "n_readings",
+                    (F.col("n_rows") - F.col("n_readings")).alias("n_redelivered"), "n_clean", "n_no_meter",
+                    "n_bad_timestamp", "n_bad_value",
+                    F.coalesce(F.col("n_corrections"), F.lit(0)).cast("bigint").alias("n_corrections"), "n_late")
+
+
 def readings_of_day(readings: DataFrame, day: str, ts_col: str = "ts") -> DataFrame:
     """Readings with ``ts`` in the half-open range [day 00:00, day+1 00:00)."""
     start = F.to_timestamp_ntz(F.lit(day))

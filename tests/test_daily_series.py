@@ -11,6 +11,7 @@ from gridlens.plans import daily_series as P
 CASES = [
     (P.ingest_meter_exports, P.CLEAN_READINGS_SQL),
     (P.reading_rejects, P.READING_REJECTS_SQL),
+    (P.reading_quality, P.READING_QUALITY_SQL),
     (P.daily_totals_job, P.DAILY_TOTALS_SQL),
     (P.readings_of_day, P.READINGS_OF_DAY_SQL),
     (P.rolling_mean, P.ROLLING_MEAN_SQL),
