@@ -30,20 +30,24 @@ EXPORT_SCHEMA = T.StructType([
 
 DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# Day-first date and time joined by one space: dd/mm/yyyy HH:MM:SS.
+STAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 CLEAN_COLUMNS = ["reading_id", "meter_id", "ts", "kwh", "source_file", "line_no", "received_at"]
 REJECT_COLUMNS = ["reading_id", "reason", "source_file", "line_no", "raw_value"]
 
 
 def export_timestamp(date_text: Column, time_text: Column) -> Column:
-    """Zone-less timestamp of a day-first date and a time, null when invalid."""
-    day = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(date_text, "dd/MM/yyyy"))
-    ok = day.isNotNull() & time_text.rlike(TIME_PATTERN)
-    return F.when(ok, F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.substring(time_text, 1, 2).cast("int"),
-        F.substring(time_text, 4, 2).cast("int"),
-        F.substring(time_text, 7, 2).cast("decimal(10,6)")))
+    """Zone-less timestamp of a day-first date and a time, null when invalid.
+
+    One pattern check on the joined text, then the parts are read by
+    position; ``try_make_timestamp_ntz`` rejects impossible calendar dates.
+    """
+    stamp = F.concat(date_text, F.lit(" "), time_text)
+    part = lambda start, n: F.substring(stamp, start, n).cast("int")
+    return F.when(stamp.rlike(STAMP_PATTERN), F.try_make_timestamp_ntz(
+        part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2),
+        F.substring(stamp, 18, 2).cast("decimal(10,6)")))
 
 
 def validate_exports(exports: DataFrame) -> DataFrame:
@@ -59,23 +63,27 @@ def validate_exports(exports: DataFrame) -> DataFrame:
                          .when(F.col("kwh").isNull(), F.lit("bad_value"))))
 
 
-def clean_readings(exports: DataFrame) -> DataFrame:
-    """Valid readings, one per ``reading_id``.
+def distinct_exports(exports: DataFrame) -> DataFrame:
+    """One raw row per ``reading_id`` (copies are identical).
 
-    Copies of a reading are identical, so any one survives. The dedupe shuffles
-    on ``reading_id``, which spreads evenly even when one meter holds a large
-    share of all rows.
+    The dedupe shuffles on ``reading_id``, which spreads evenly even when one
+    meter holds a large share of all rows, and runs partially before the
+    shuffle. Parsing after it happens once per reading, in every partition.
     """
-    v = validate_exports(exports).where(F.col("reason").isNull())
-    return v.select(*CLEAN_COLUMNS).dropDuplicates(["reading_id"])
+    return exports.dropDuplicates(["reading_id"])
+
+
+def clean_readings(exports: DataFrame) -> DataFrame:
+    """Valid readings, one per ``reading_id``."""
+    v = validate_exports(distinct_exports(exports.select(*[f.name for f in EXPORT_SCHEMA.fields])))
+    return v.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def reading_rejects(exports: DataFrame) -> DataFrame:
     """Invalid rows, one per ``reading_id``, with the first failing check."""
-    v = validate_exports(exports).where(F.col("reason").isNotNull())
-    return (v.select("reading_id", "reason", "source_file", "line_no",
-                     F.col("global_active_power").alias("raw_value"))
-             .dropDuplicates(["reading_id"]))
+    v = validate_exports(distinct_exports(exports.select(*[f.name for f in EXPORT_SCHEMA.fields])))
+    return (v.where(F.col("reason").isNotNull())
+             .select("reading_id", "reason", "source_file", "line_no", F.col("global_active_power").alias("raw_value")))
 
 
 def reading_quality(exports: DataFrame, late_after_hours: int = 24) -> DataFrame:
@@ -84,14 +92,12 @@ def reading_quality(exports: DataFrame, late_after_hours: int = 24) -> DataFrame
     Counts raw rows, distinct readings, re-delivered copies, clean readings,
     rejects by reason, corrections (extra readings of the same meter and
     instant) and clean readings received more than ``late_after_hours`` after
-    they were taken. Everything is a partial aggregate: first per reading id,
-    then per meter and instant, then per meter.
+    they were taken. Everything is a partial aggregate: first per reading id
+    (copies counted and one row kept, both shuffled on the id), then per meter
+    and instant, then per meter.
     """
-    v = validate_exports(exports)
-    per_id = (v.groupBy("reading_id")
-               .agg(F.first("meter_id").alias("meter_id"), F.first("reason").alias("reason"),
-                    F.first("ts").alias("ts"), F.first("received_at").alias("received_at"),
-                    F.count(F.lit(1)).alias("copies")))
+    copies = exports.groupBy("reading_id").agg(F.count(F.lit(1)).alias("copies"))
+    per_id = validate_exports(distinct_exports(exports)).join(copies, "reading_id")
     clean = F.col("reason").isNull()
     late = clean & (F.col("received_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours)))
     per_meter = (per_id.groupBy("meter_id")
