@@ -193,7 +193,7 @@ def forecast_kernel(dates: list[dt.date], values: np.ndarray, last_day: dt.date,
     out_days, out_vals = [], []
     for s in range(1, steps + 1):
         day = last_day + dt.timedelta(days=s)
-        v = float(model.predict(np.array([_lagged_row(np.array(hist), day)]))[0])
+        v = float(model.predict_one(_lagged_row(np.array(hist), day)))
         hist.append(v)
         out_days.append(day)
         out_vals.append(v)
