@@ -7,20 +7,32 @@ import numpy as np
 
 
 class Adam:
+    """Adam over all parameters at once: they become views into one flat buffer,
+    so a step is a handful of vector operations whatever the layer count."""
+
     def __init__(self, params: dict, lr: float = 1e-3, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7):
-        self.p, self.lr, self.b1, self.b2, self.eps = params, lr, b1, b2, eps
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+        self.keys = list(params)
+        self.flat = np.concatenate([params[k].ravel() for k in self.keys])
+        off = 0
+        for k in self.keys:
+            size, shape = params[k].size, params[k].shape
+            params[k] = self.flat[off:off + size].reshape(shape)
+            off += size
+        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+        self.m = np.zeros_like(self.flat)
+        self.v = np.zeros_like(self.flat)
         self.t = 0
 
     def step(self, grads: dict) -> None:
+        g = np.concatenate([grads[k].ravel() for k in self.keys])
         self.t += 1
-        for k, g in grads.items():
-            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
-            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
-            mh = self.m[k] / (1 - self.b1 ** self.t)
-            vh = self.v[k] / (1 - self.b2 ** self.t)
-            self.p[k] -= self.lr * mh / (np.sqrt(vh) + self.eps)
+        self.m *= self.b1
+        self.m += (1 - self.b1) * g
+        self.v *= self.b2
+        self.v += (1 - self.b2) * g * g
+        mh = self.m / (1 - self.b1 ** self.t)
+        vh = self.v / (1 - self.b2 ** self.t)
+        self.flat -= self.lr * mh / (np.sqrt(vh) + self.eps)
 
 
 def glorot(rng, fan_in: int, fan_out: int) -> np.ndarray:
@@ -160,7 +172,7 @@ class Autoencoder:
         n_val = int(len(x) * val_share)
         train, val = (x[:-n_val], x[-n_val:]) if n_val else (x, x[:0])
         opt = Adam(self.p, lr)
-        best, best_p, waited, ran = np.inf, {k: v.copy() for k, v in self.p.items()}, 0, 0
+        best, best_flat, waited, ran = np.inf, opt.flat.copy(), 0, 0
         for _ in range(epochs):
             ran += 1
             order = rng.permutation(len(train))
@@ -168,11 +180,11 @@ class Autoencoder:
                 opt.step(self._grads(train[order[s:s + batch]]))
             score = self.loss(val) if len(val) else self.loss(train)
             if score < best:
-                best, best_p, waited = score, {k: v.copy() for k, v in self.p.items()}, 0
+                best, waited = score, 0
+                best_flat[...] = opt.flat
             else:
                 waited += 1
                 if waited >= patience:
                     break
-        for k in self.p:
-            self.p[k][...] = best_p[k]
+        opt.flat[...] = best_flat
         return {"epochs": ran, "best_loss": float(best)}
