@@ -37,10 +37,9 @@ def _first(source: str):
 def day_rollup(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per meter and day present in actuals or dated forecasts.
 
-    Actuals and forecasts are tagged and unioned, then grouped once; the
-    shuffle is on ``meter_id`` alone, so later per-meter windows and groupings
-    reuse it. A meter's rows are bounded by its days times the overlapping
-    runs per day.
+    Actuals and forecasts are tagged and unioned, then grouped once, with a
+    partial aggregate before the shuffle on (meter, day), so a meter with a
+    large share of forecast rows spreads over many tasks.
     """
     actual = daily.select("meter_id", "date", F.col("kwh").alias("actual"),
                           F.lit(None).cast("string").alias("source"),
@@ -51,7 +50,7 @@ def day_rollup(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
                    .select("meter_id", "date", F.lit(None).cast("double").alias("actual"),
                            "source", F.col("total_active_pow").alias("fvalue"),
                            F.col("written_at").cast("timestamp_ntz").alias("written_at"), "row_id"))
-    tagged = actual.unionByName(fc).repartition("meter_id")
+    tagged = actual.unionByName(fc)
     return (tagged.groupBy("meter_id", "date")
                   .agg(F.sum("actual").alias("_actual"),
                        F.count("actual").alias("_n_actual"),

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import parse_decimal, strip_space
+from gridlens.operators.ranking import row_number_within
 
 # Characters removed from lines and headers: byte-order mark and zero-width
 # space, non-joiner and joiner.
@@ -128,18 +129,19 @@ def upload_readings(lines: DataFrame) -> DataFrame:
     """Readings of accepted files: ``file_id, line_no, ts, kwh``.
 
     Files without a date column number their data lines from 2023-01-01, one
-    day per line, before invalid values are dropped; that numbering is a
-    window over the file's lines in order.
+    day per line, before invalid values are dropped; the numbering spreads a
+    large file over several tasks.
     """
     data, _ = parsed_lines(lines)
     ok = upload_status(lines).where(F.col("status") == "ok").select("file_id")
-    w = Window.partitionBy("file_id").orderBy("line_no")
-    synth = F.to_timestamp_ntz(F.date_add(F.lit(SYNTHETIC_START), (F.row_number().over(w) - 1).cast("int")))
-    ts = F.when(F.col("date_idx") > 0, F.col("parsed_ts")).otherwise(synth)
-    return (data.join(ok, "file_id", "left_semi")
-                .withColumn("ts", ts)
-                .where(F.col("kwh").isNotNull())
-                .select("file_id", "line_no", "ts", "kwh"))
+    accepted = data.join(ok, "file_id", "left_semi")
+    dated = accepted.where(F.col("date_idx") > 0).withColumn("ts", F.col("parsed_ts"))
+    undated = row_number_within(accepted.where(F.col("date_idx") == 0), "file_id", [F.col("line_no")], "_k")
+    undated = undated.withColumn(
+        "ts", F.to_timestamp_ntz(F.date_add(F.lit(SYNTHETIC_START), (F.col("_k") - 1).cast("int"))))
+    cols = ["file_id", "line_no", "ts", "kwh"]
+    return (dated.select(*cols).unionByName(undated.select(*cols))
+                 .where(F.col("kwh").isNotNull()))
 
 
 def select_named_series(lines: DataFrame, date_name: str = "date", value_name: str = "total_active_pow") -> DataFrame:
@@ -162,5 +164,5 @@ def select_named_series(lines: DataFrame, date_name: str = "date", value_name: s
                 .withColumn("value_text", _cell(F.col("_c"), F.col("vi"))))
     bad = data.where(F.col("date").isNull()).select("file_id").distinct()
     good = data.join(bad, "file_id", "left_anti")
-    w = Window.partitionBy("file_id").orderBy("date", "line_no")
-    return good.select("file_id", F.row_number().over(w).cast("int").alias("position"), "line_no", "date", "value_text")
+    ranked = row_number_within(good, "file_id", [F.col("date"), F.col("line_no")], "position")
+    return ranked.select("file_id", F.col("position").cast("int"), "line_no", "date", "value_text")
