@@ -23,5 +23,7 @@ def row_number_within(df: DataFrame, key: str, order: list[Column], name: str =
     counts = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = local.join(offsets, ["_part", key])
-    return joined.withColumn(name, F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset")
+    o = offsets.withColumnRenamed(key, "_okey").withColumnRenamed("_part", "_opart")
+    joined = local.join(o, (F.col("_part") == F.col("_opart")) & F.col(key).eqNullSafe(F.col("_okey")))
+    return (joined.withColumn(name, F.col("_local") + F.col("_offset"))
+                  .drop("_part", "_opart", "_okey", "_local", "_offset"))
