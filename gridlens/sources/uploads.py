@@ -31,6 +31,22 @@ DATE_WORD = "date"
 SYNTHETIC_START = dt.date(2023, 1, 1)
 
 
+def read_upload_files(spark, path: str) -> DataFrame:
+    """Uploaded files on disk as one row per text line, like the ``upload_lines`` table.
+
+    Each file is read whole (an upload is bounded in size), split on line
+    breaks and numbered from 1; ``file_id`` is a stable hash of the path and
+    ``uploaded_at`` the file's modification time.
+    """
+    files = (spark.read.text(path, wholetext=True)
+                  .select(F.col("_metadata.file_path").alias("file_name"),
+                          F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+                          F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1).alias("_lines")))
+    return files.select(F.abs(F.xxhash64("file_name")).alias("file_id"), "file_name",
+                        F.posexplode("_lines").alias("_pos", "line"), "uploaded_at").select(
+        "file_id", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "uploaded_at")
+
+
 def cleaned_lines(lines: DataFrame) -> DataFrame:
     """Lines with invisible characters removed, empty ones dropped, plus the separator."""
     sep = F.when(F.lower(F.col("file_name")).endswith(".txt"), F.lit(";")).otherwise(F.lit(","))

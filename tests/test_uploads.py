@@ -55,3 +55,15 @@ def test_detection_rules(spark):
     # Undated lines are numbered before invalid values are dropped.
     assert got[(3, 2)][0] == dt.datetime(2023, 1, 1) and got[(3, 4)][0] == dt.datetime(2023, 1, 3)
     assert (3, 3) not in got and not any(k[0] in (4, 5) for k in got)
+
+
+def test_files_on_disk_read_like_the_lines_table(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("Date;Time;Global_active_power\r\n01/02/2024;00:00:00;1.5\r\n".encode())
+    (tmp_path / "b.csv").write_text("kwh\n2\n3\n")
+    lines = U.read_upload_files(spark, str(tmp_path))
+    by_name = {}
+    for r in lines.collect():
+        by_name.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
+    assert sorted(by_name["a.txt"])[:2] == [(1, "Date;Time;Global_active_power"), (2, "01/02/2024;00:00:00;1.5")]
+    got = sorted((r.ts, r.kwh) for r in U.upload_readings(lines).collect())
+    assert (dt.datetime(2024, 2, 1), 1.5) in got and (dt.datetime(2023, 1, 2), 3.0) in got
