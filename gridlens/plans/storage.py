@@ -62,6 +62,22 @@ def merge_source_rows(stored: DataFrame, new: DataFrame, source: str) -> DataFra
     return others.unionByName(kept).unionByName(new.select(*stored.columns))
 
 
+def store_sequence_forecast(spark: SparkSession, data_dir: str, forecasts_path: str) -> DataFrame:
+    """Replace the LSTM rows of every meter that got a new forecast; others stay.
+
+    Meters with too little history get no forecast, so their stored rows are
+    untouched. The table is replaced through a staged copy.
+    """
+    from gridlens.operators import modelling as M
+    new = M.sequence_forecast(DS.daily(spark, data_dir)).select(
+        F.lit(None).cast("bigint").alias("row_id"), "meter_id", "date",
+        F.col("kwh").alias("total_active_pow"), "source",
+        F.current_timestamp().cast("timestamp_ntz").alias("written_at"))
+    stored = spark.read.parquet(forecasts_path).select(*FC.FORECAST_COLUMNS)
+    replace_table(merge_source_rows(stored, new, FC.SEQUENCE), forecasts_path)
+    return spark.read.parquet(forecasts_path)
+
+
 def dedupe_forecast_table(spark: SparkSession, path: str) -> DataFrame:
     """Remove repeated boosted rows from the stored table; return removed and remaining counts."""
     stored = spark.read.parquet(path)

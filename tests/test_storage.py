@@ -96,3 +96,40 @@ def test_forecast_status_and_store(spark, small_dir):
     assert all(abs(r.predicted_cost - 0.15 * r.predicted_consumption) < 1e-9 for r in costs)
     status = {r.status for r in ST.forecast_status(spark, small_dir, fc).collect()}
     assert "ok" in status
+
+
+def test_sequence_forecast_replaces_only_its_meters(spark, small_dir):
+    from gridlens.operators import modelling as M
+    path = f"{_tmp()}/forecasts"
+    stored = FT.forecast_rows(spark, small_dir)
+    stored.write.parquet(path)
+    after = ST.store_sequence_forecast(spark, small_dir, path)
+    new = M.sequence_forecast(DS.daily(spark, small_dir))
+    renewed = {r.meter_id for r in new.select("meter_id").distinct().collect()}
+    keep = stored.where((F.col("source") != "LSTM") | ~F.col("meter_id").isin(list(renewed)))
+    assert after.count() == keep.count() + new.count()
+    assert after.where("source = 'XGBoost'").count() == stored.where("source = 'XGBoost'").count()
+
+
+def test_upload_analysis_table_and_summaries(spark, small_dir):
+    from gridlens.plans import models as MP
+    path = f"{_tmp()}/analysis"
+    lines = spark.read.parquet(os.path.join(small_dir, "upload_lines.parquet"))
+    out = MP.store_upload_analysis(spark, lines, path).collect()
+    stored = spark.read.parquet(path)
+    assert stored.columns == MP.ANALYSIS_COLUMNS and stored.count() > 0
+    files = {r.file_id for r in stored.select("file_id").distinct().collect()}
+    for r in out:
+        if r.status == "ok" and r.file_id in files:
+            assert r.summary.startswith("Energy summary:\n- Mean: ") and "Next month (fitted): " in r.summary
+        else:
+            assert r.summary is None
+
+
+def test_knowledge_index_stored(spark, small_dir):
+    from gridlens.plans import guidance as GP
+    path = f"{_tmp()}/index"
+    stored = GP.store_knowledge_index(spark, small_dir, path)
+    rows = stored.collect()
+    assert rows and all(len(r.embedding) == 512 for r in rows)
+    assert all(abs(sum(x * x for x in r.embedding) - 1) < 1e-4 for r in rows if any(r.embedding))
