@@ -33,6 +33,7 @@ def test_matches_sql_odd(spark, odd_dir, job, sql):
 
 
 def _png(rgb: np.ndarray) -> bytes:
+    """A made-up RGB image encoded as PNG for the test."""
     h, w, _ = rgb.shape
     raw = b"".join(b"\x00" + rgb[y].tobytes() for y in range(h))
 

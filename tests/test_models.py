@@ -17,6 +17,7 @@ START = dt.date(2024, 1, 1)
 
 
 def weekly(n: int, base: float = 1000.0, seed: int = 0) -> list[float]:
+    """A made-up daily series with low weekends and small noise."""
     rng = np.random.default_rng(seed)
     days = [START + dt.timedelta(days=i) for i in range(n)]
     return [base * (0.5 if d.weekday() >= 5 else 1.0) * (1 + 0.02 * rng.standard_normal()) for d in days]

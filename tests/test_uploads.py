@@ -34,6 +34,8 @@ def _lines(spark, files):
 
 
 def test_detection_rules(spark):
+    # Made-up upload files with deliberately dirty cells: byte-order mark, comma
+    # decimal, "?", a blank line and an impossible date.
     files = [
         (1, "a.TXT", ["\ufeffDate;Time;Global_active_power", "01/02/2024;00:00:00;1.5", "02/02/2024;00:00:00;1,5", ""]),
         (2, "b.csv", ["Date,Reactive_power,kwh", "2024-02-01,3,4"]),
@@ -58,6 +60,7 @@ def test_detection_rules(spark):
 
 
 def test_files_on_disk_read_like_the_lines_table(spark, tmp_path):
+    # Made-up files written for the test.
     (tmp_path / "a.txt").write_bytes("Date;Time;Global_active_power\r\n01/02/2024;00:00:00;1.5\r\n".encode())
     (tmp_path / "b.csv").write_text("kwh\n2\n3\n")
     lines = U.read_upload_files(spark, str(tmp_path))
