@@ -109,6 +109,11 @@ def run_daily_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_
     later call with the same folders continues where this one stopped.
     """
     exports = export_stream(spark, source, max_files_per_trigger)
+    if thresholds is not None:
+        # Written once, so micro-batches join a stored table instead of
+        # recomputing every meter's history.
+        thresholds.write.mode("overwrite").parquet(f"{out_dir}/thresholds")
+        thresholds = spark.read.parquet(f"{out_dir}/thresholds")
     sink = ChangeLogSink(f"{out_dir}/totals", f"{out_dir}/alerts" if thresholds is not None else None, thresholds)
     totals_q = (totals_stream(clean_stream(exports)).writeStream.outputMode("update")
                 .foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/totals")
