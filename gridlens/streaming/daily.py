@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import labels
-from gridlens.operators import series as S
 from gridlens.sources.meter_exports import EXPORT_SCHEMA, validate_exports
 
 DEDUPE_DELAY = "2 days"
