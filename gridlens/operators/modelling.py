@@ -357,13 +357,38 @@ def reconstruction_errors(inputs: DataFrame, weights: DataFrame, key: str = S.KE
 
 def reconstruction_anomalies(daily: DataFrame, key: str = S.KEY, share: float = 0.05, seed: int = SEED,
                              weights: DataFrame | None = None) -> DataFrame:
-    """Flag rows whose reconstruction error is above the key's 95th percentile."""
+    """Flag rows whose reconstruction error is above the key's 95th percentile.
+
+    With stored ``weights`` the rows are scored against them and the
+    threshold is an exact window percentile. Without, each key's model is
+    trained and applied in the same pass (the fit is identical to
+    ``autoencoder_fit``), and the percentile is taken there too.
+    """
     inputs = autoencoder_inputs(daily, key)
-    w = weights if weights is not None else autoencoder_fit(daily, key, seed)
-    errs = reconstruction_errors(inputs, w, key)
-    thr = F.percentile("reconstruction_error", 1.0 - share).over(S.whole(key))
-    return (errs.withColumn("threshold", thr)
-                .withColumn("is_anomaly", F.col("reconstruction_error") > F.col("threshold")))
+    if weights is not None:
+        errs = reconstruction_errors(inputs, weights, key)
+        thr = F.percentile("reconstruction_error", 1.0 - share).over(S.whole(key))
+        return (errs.withColumn("threshold", thr)
+                    .withColumn("is_anomaly", F.col("reconstruction_error") > F.col("threshold")))
+    xcols = [f"x_{c}" for c in AE_FEATURES]
+    base = inputs.select(key, "date", *xcols)
+    schema = T.StructType([daily.schema[key], T.StructField("date", T.DateType()),
+                           T.StructField("reconstruction_error", T.DoubleType()),
+                           T.StructField("threshold", T.DoubleType()), T.StructField("is_anomaly", T.BooleanType())])
+
+    def fit_and_score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        x = pdf[xcols].to_numpy(dtype=np.float64)
+        rng = key_rng(seed, pdf[key].iloc[0])
+        model = Autoencoder(x.shape[1], rng=rng)
+        model.fit(x, 100, 16, 1e-3, 0.1, 10, rng)
+        err = np.mean((model.reconstruct(x) - x) ** 2, axis=1)
+        thr = float(np.percentile(err, 100.0 * (1.0 - share)))
+        return pd.DataFrame({key: pdf[key].to_numpy(), "date": pdf["date"].to_numpy(),
+                             "reconstruction_error": err, "threshold": thr, "is_anomaly": err > thr})
+
+    ship_package(base.sparkSession)
+    return by_key(base, key).groupBy(key).applyInPandas(fit_and_score, schema)
 
 
 # ---- trend and seasonality -------------------------------------------------

@@ -153,3 +153,13 @@ def test_autoencoder_gradients_match_finite_differences():
     grads = m._grads(x)
     for k in ("w0", "b1", "w3"):
         assert np.allclose(grads[k], _numeric_grad(lambda: m.loss(x), m.p[k]), atol=1e-6)
+
+
+def test_reconstruction_with_stored_weights_equals_one_pass(fleet):
+    one = {(r.meter_id, r.date): (r.reconstruction_error, r.is_anomaly)
+           for r in M.reconstruction_anomalies(fleet).collect()}
+    stored = M.autoencoder_fit(fleet)
+    two = {(r.meter_id, r.date): (r.reconstruction_error, r.is_anomaly)
+           for r in M.reconstruction_anomalies(fleet, weights=stored).collect()}
+    assert one.keys() == two.keys()
+    assert all(math.isclose(one[k][0], two[k][0], rel_tol=1e-9, abs_tol=1e-12) and one[k][1] == two[k][1] for k in one)
