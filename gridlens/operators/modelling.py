@@ -45,12 +45,13 @@ def by_key(df: DataFrame, key) -> DataFrame:
     Fit inputs are small in bytes, so adaptive execution would merge their
     shuffle into very few tasks. An explicit partition count is left alone,
     but only if it differs from the default one: a repartition equal to an
-    exchange already below it is dropped as redundant. So the count is twice
-    the cores, moved off the shuffle default when the two coincide.
+    exchange already below it is dropped as redundant. So the count is four
+    times the cores, moved off the shuffle default when the two coincide. Four
+    tasks per core let uneven fits pack well.
     """
     spark = df.sparkSession
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = max(2 * spark.sparkContext.defaultParallelism, 2)
+    n = max(4 * spark.sparkContext.defaultParallelism, 2)
     if n == default:
         n += 1
     return df.repartition(n, *_keys(key))
