@@ -355,6 +355,19 @@ SELECT meter_id, pct AS trend_pct,
        WHEN pct IS NULL AND old_n > 0 AND old = 0 AND rec > 0 THEN 'up' ELSE 'stable' END AS trend_label
 FROM (SELECT *, CASE WHEN old_n > 0 AND old <> 0 THEN 100 * (rec - old) / old END AS pct FROM agg)"""
 
+METER_COVERAGE_SQL = DAILY_CTE + """,
+per AS (
+  SELECT d.meter_id, min(d.date) AS first_day, max(d.date) AS last_day, count(*) AS n_days,
+         sum(d.n_readings) AS n_readings,
+         count(*) FILTER (WHERE m.installed_on IS NULL OR d.date < m.installed_on
+                          OR d.date > m.decommissioned_on) AS n_days_out_of_service
+  FROM daily d LEFT JOIN meters m USING (meter_id) GROUP BY d.meter_id)
+SELECT coalesce(m.meter_id, p.meter_id) AS meter_id, m.meter_id IS NOT NULL AS in_registry,
+       m.installed_on, m.decommissioned_on, p.first_day, p.last_day,
+       coalesce(p.n_days, 0) AS n_days, coalesce(p.n_days_out_of_service, 0) AS n_days_out_of_service,
+       CAST(coalesce(p.n_readings, 0) AS BIGINT) AS n_readings
+FROM meters m FULL OUTER JOIN per p ON m.meter_id = p.meter_id"""
+
 PROGRESSIVE_TARIFF_SQL = DAILY_CTE + """
 SELECT meter_id, date, kwh, net, net * 0.19 AS vat, net * 1.19 AS gross FROM (
   SELECT meter_id, date, kwh,
@@ -378,6 +391,11 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.weekly_trend(daily(spark, data_dir))
 
 
+def meter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: registry service dates, reporting days and days reported out of service."""
+    return profiles.meter_coverage(daily(spark, data_dir), load(spark, data_dir, "meters"))
+
+
 def progressive_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily total priced under the six-band progressive tariff with VAT."""
     d = daily(spark, data_dir)

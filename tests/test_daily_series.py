@@ -35,6 +35,7 @@ CASES = [
     (P.load_profile, P.LOAD_PROFILE_SQL),
     (P.weekly_trend, P.WEEKLY_TREND_SQL),
     (P.progressive_tariff, P.PROGRESSIVE_TARIFF_SQL),
+    (P.meter_coverage, P.METER_COVERAGE_SQL),
 ]
 
 
