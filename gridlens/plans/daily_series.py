@@ -27,6 +27,7 @@ def exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings of the stored export table."""
     return mx.clean_readings(exports(spark, data_dir))
 
 
@@ -205,41 +206,50 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous day's value and the difference for each meter's daily series."""
     return S.lag_diff(daily(spark, data_dir)).select("meter_id", "date", "kwh", "lag_1", "diff_1")
 
 
 def smooth_centered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centred three-row mean of each daily series, edges filled from neighbours."""
     return S.smooth_centered(daily(spark, data_dir)).select("meter_id", "date", "kwh", "smoothed")
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily values scaled to [0, 1] per meter, with the bounds kept for inversion."""
     return S.minmax_scale(daily(spark, data_dir)).select(
         "meter_id", "date", "kwh", "scaled", "min_kwh", "max_kwh")
 
 
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of 14 consecutive daily values with the next value as target."""
     return S.sliding_sequences(daily(spark, data_dir), 14).select("meter_id", "date", "window", "target")
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training flags for the 80/20 and 90/10 time-ordered splits."""
     return S.chronological_split(daily(spark, data_dir)).select(
         "meter_id", "date", "row_no", "n", "train_80", "train_90")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday (Monday 0), month and weekend flag of every daily row."""
     return calendar.with_calendar(daily(spark, data_dir)).select(
         "meter_id", "date", "weekday", "month", "is_weekend")
 
 
 def seasonal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sine and cosine of the day of year of every daily row."""
     return calendar.with_season(daily(spark, data_dir)).select("meter_id", "date", "sin_doy", "cos_doy")
 
 
 def drop_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows whose lag and rolling features are complete, per feature set."""
     return S.drop_warmup(daily(spark, data_dir)).select("feature_set", "meter_id", "date", "kwh")
 
 
 def horizon_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 days after each meter's last daily date."""
     return S.horizon_dates(daily(spark, data_dir), 30)
 
 
@@ -257,6 +267,7 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's 100 most recent daily rows, newest first."""
     return S.latest_rows(daily(spark, data_dir), 100).select(
         "meter_id", F.col("rank").cast("int"), "date", "kwh")
 
@@ -319,15 +330,18 @@ def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: points scanned, mean, threshold and flagged counts of the recent-window scan."""
     return anomalies.anomaly_stats(daily(spark, data_dir))
 
 
 def anomaly_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deviation, severity and display band of every sigma-flagged day."""
     return anomalies.anomaly_severity(daily(spark, data_dir)).select(
         "meter_id", "date", "kwh", "deviation_pct", "severity", "band")
 
 
 def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: flagged day count and the first five flagged days."""
     return anomalies.anomaly_digest(anomalies.sigma_anomalies(daily(spark, data_dir)))
 
 
@@ -384,10 +398,12 @@ def consumption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: total, peak, mean and the share of days at or below the mean."""
     return profiles.load_profile(daily(spark, data_dir))
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: change of the latest week's mean over the week before, labelled."""
     return profiles.weekly_trend(daily(spark, data_dir))
 
 

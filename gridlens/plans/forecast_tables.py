@@ -16,6 +16,7 @@ LIST_AS_OF = "2025-06-30"
 
 
 def forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecast rows of every model run."""
     return load(spark, data_dir, "forecast_rows")
 
 
@@ -244,6 +245,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actuals aligned with stored forecasts per meter and spine day."""
     return FC.align_daily(daily(spark, data_dir), forecast_rows(spark, data_dir))
 
 
@@ -253,18 +255,22 @@ def align_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted forecast per spine day with gaps filled from the next, else the previous known value."""
     return FC.fill_missing(aligned(spark, data_dir))
 
 
 def day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and spine day: actual, first LSTM and first boosted value, rounded for display."""
     return FC.day_lookup(daily(spark, data_dir), forecast_rows(spark, data_dir))
 
 
 def day_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and day: difference and accuracy of the boosted forecast against the actual."""
     return FC.day_error(day_lookup(spark, data_dir))
 
 
 def consumption_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour band of each day's actual and which of actual and forecast are present."""
     return FC.consumption_band(aligned(spark, data_dir))
 
 
@@ -273,18 +279,22 @@ def _metrics(spark, data_dir):
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: 100 minus the mean relative error of boosted forecasts, floored at 0."""
     return _metrics(spark, data_dir).select("meter_id", F.col("n_acc_days").alias("n_days"), "accuracy_pct")
 
 
 def forecast_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: mean absolute error of boosted forecasts against actuals."""
     return _metrics(spark, data_dir).select("meter_id", F.col("n_paired").alias("n_days"), "deviation_kwh")
 
 
 def forecast_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: per-day precision scores clipped at 0, averaged over all paired days."""
     return _metrics(spark, data_dir).select("meter_id", F.col("n_paired").alias("n_days"), "precision_pct")
 
 
 def forecast_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: boosted forecast total priced flat and under the progressive tariff."""
     return FC.forecast_cost_summary(forecast_rows(spark, data_dir))
 
 
@@ -342,18 +352,22 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast energy per meter and model; the boosted total adds published forecasts."""
     return FC.forecast_totals(forecast_rows(spark, data_dir), load(spark, data_dir, "published_forecasts"))
 
 
 def count_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: stored forecast rows, and those above 5000 kWh."""
     return FC.count_over_limit(forecast_rows(spark, data_dir))
 
 
 def flat_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat-rate cost of every dated boosted forecast row."""
     return FC.flat_cost_rows(forecast_rows(spark, data_dir))
 
 
 def list_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and model, the first 30 forecasts from 30 days before the as-of date."""
     return FC.list_forecasts(forecast_rows(spark, data_dir), LIST_AS_OF)
 
 
@@ -365,27 +379,33 @@ def read_forecast_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rows without repeated boosted rows (the lowest row id per meter and day stays)."""
     return FC.dedupe_forecasts(forecast_rows(spark, data_dir))
 
 
 def replace_source_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rows with the boosted model's rows replaced per meter by its deduplicated dated rows."""
     result, _ = FC.replace_source(forecast_rows(spark, data_dir), FC.BOOSTED)
     return result
 
 
 def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table after publishing the latest boosted forecasts over each meter's date range."""
     return FC.publish_boosted(load(spark, data_dir, "published_forecasts"), forecast_rows(spark, data_dir))
 
 
 def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every publishing batch from its status log."""
     return batches.batch_status(load(spark, data_dir, "batch_events"))
 
 
 def recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's five latest completed batches."""
     return batches.recent_completed(batch_status(spark, data_dir), 5).withColumn("rank", F.col("rank").cast("int"))
 
 
 def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: its three latest forecast rows, then its two latest completed batches."""
     return batches.activity_feed(forecast_rows(spark, data_dir), batch_status(spark, data_dir)).withColumn(
         "position", F.col("position").cast("int"))
 

@@ -32,6 +32,7 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted fit of every meter with its features."""
     return M.boosted_fit(daily(spark, data_dir))
 
 
@@ -41,6 +42,7 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_tail_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: the sum of its last 30 fitted values, reported as next month's figure."""
     return M.fitted_tail_total(fitted(spark, data_dir)).select("meter_id", "n_rows", "fitted_total")
 
 
@@ -50,6 +52,7 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_flat_cost(forecast: DataFrame, source: str = "XGBoost") -> DataFrame:
+    """Add the flat-rate cost of each forecast day and the source name."""
     return forecast.select("meter_id", "date", "kwh", tariff.flat_cost(F.col("kwh")).alias("predicted_cost"),
                            F.lit(source).alias("source"))
 
@@ -70,11 +73,13 @@ def autoencoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconstruction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose autoencoder reconstruction error is above the meter's 95th percentile."""
     return M.reconstruction_anomalies(daily(spark, data_dir)).select(
         "meter_id", "date", "reconstruction_error", "threshold", "is_anomaly")
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter: trend-times-seasonality fit of the smoothed series plus 30 days, with an 80% interval."""
     return M.seasonal_forecast(daily(spark, data_dir))
 
 
@@ -141,6 +146,7 @@ def analyzed_uploads(lines: DataFrame, seed: int = M.SEED) -> DataFrame:
 
 
 def analyze_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row features, isolation flags and boosted fits of every uploaded file."""
     return analyzed_uploads(load(spark, data_dir, "upload_lines"))
 
 

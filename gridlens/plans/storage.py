@@ -145,4 +145,5 @@ def store_inspections(spark: SparkSession, data_dir: str, path: str) -> DataFram
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path``."""
     return path_exists(spark, path)

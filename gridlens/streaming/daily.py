@@ -39,15 +39,18 @@ def _deduped(rows: DataFrame, delay: str) -> DataFrame:
 
 
 def clean_stream(exports: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Valid readings of an export stream, re-delivered copies dropped."""
     return _deduped(validate_exports(exports).where(F.col("reason").isNull()), delay)
 
 
 def reject_stream(exports: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Invalid rows of an export stream with their first failing check."""
     bad = _deduped(validate_exports(exports).where(F.col("reason").isNotNull()), delay)
     return bad.select("reading_id", "reason", "source_file", "line_no", F.col("global_active_power").alias("raw_value"))
 
 
 def totals_stream(clean: DataFrame) -> DataFrame:
+    """Running sum and count per meter and reading day."""
     return (clean.groupBy("meter_id", F.to_date("ts").alias("date"))
                  .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings")))
 
@@ -128,15 +131,18 @@ def run_daily_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest daily totals from the change log."""
     log = spark.read.parquet(f"{out_dir}/totals")
     return latest(log, ["meter_id", "date"]).select("meter_id", "date", "kwh", "n_readings")
 
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Meter-days whose latest total is above the threshold."""
     log = spark.read.parquet(f"{out_dir}/alerts")
     return (latest(log, ["meter_id", "date"]).where("above")
             .select("meter_id", "date", "kwh", "threshold", "deviation_pct", "severity"))
 
 
 def current_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined rows written by the stream, one per reading id."""
     return spark.read.parquet(f"{out_dir}/rejects").dropDuplicates(["reading_id"])
