@@ -144,6 +144,57 @@ def accuracy_metrics(aligned: DataFrame) -> DataFrame:
          .otherwise(z).alias("precision_pct"))
 
 
+def fleet_metrics(aligned: DataFrame, trend_days: int = 7) -> DataFrame:
+    """Every dashboard figure per meter from the aligned table in one pass.
+
+    One window over the meter gives the mean of its actuals and the recency
+    rank of each actual day; one grouping, on the same partitioning, then
+    computes the load profile, forecast accuracy, weekly trend and boosted
+    forecast total.
+    """
+    from gridlens.operators.profiles import trend_label
+    a, b = F.col("has_actual"), F.col("has_boosted")
+    r, p = F.col("actual_kwh"), F.col("boosted_kwh")
+    act = F.when(a, r)
+    wp = Window.partitionBy("meter_id")
+    recency = Window.partitionBy("meter_id").orderBy(a.desc(), F.col("date").desc())
+    x = (aligned.withColumn("_mean", F.avg(act).over(wp))
+                .withColumn("_flat", F.max(act).over(wp) == F.min(act).over(wp))
+                .withColumn("_rn", F.row_number().over(recency)))
+    recent = a & (F.col("_rn") <= trend_days)
+    older = a & (F.col("_rn") > trend_days) & (F.col("_rn") <= 2 * trend_days)
+    paired = a & b
+    used = paired & (r != 0)
+    z = F.lit(0.0)
+    g = (x.groupBy("meter_id")
+          .agg(F.count_if(a).alias("_n"), F.sum(act).alias("_total"), F.max(act).alias("peak_kwh"),
+               F.avg(act).alias("mean_kwh"),
+               F.count_if(a & (F.col("_flat") | (r <= F.col("_mean")))).alias("_low"),
+               F.count_if(used).alias("_n_acc"), F.avg(F.when(used, F.abs(r - p) / r)).alias("_rel"),
+               F.count_if(paired).alias("_n_paired"), F.avg(F.when(paired, F.abs(r - p))).alias("_dev"),
+               F.sum(F.when(paired & (r > 0), F.greatest(z, F.lit(100.0) * (F.lit(1.0) - F.abs(r - p) / r))))
+                .alias("_score"),
+               F.avg(F.when(recent, r)).alias("_recent"), F.avg(F.when(older, r)).alias("_older"),
+               F.count_if(older).alias("_older_n"), F.sum(F.when(b, p)).alias("_ftotal")))
+    pct = F.when((F.col("_older_n") > 0) & (F.col("_older") != 0),
+                 F.lit(100.0) * (F.col("_recent") - F.col("_older")) / F.col("_older"))
+    total = F.coalesce(F.col("_ftotal"), z)
+    t = tariff.progressive_tariff(total)
+    return (g.withColumn("trend_pct", pct)
+             .select("meter_id", F.coalesce(F.col("_total"), z).alias("actual_total"), "peak_kwh", "mean_kwh",
+                     F.when(F.col("_n") > 0, F.lit(100.0) * F.col("_low") / F.col("_n")).alias("efficiency_pct"),
+                     F.when(F.col("_n_acc") > 0, F.greatest(z, F.lit(100.0) - F.lit(100.0) * F.col("_rel")))
+                      .otherwise(z).alias("accuracy_pct"),
+                     F.coalesce(F.col("_dev"), z).alias("deviation_kwh"),
+                     F.when(F.col("_n_paired") > 0, F.coalesce(F.col("_score"), z) / F.col("_n_paired"))
+                      .otherwise(z).alias("precision_pct"),
+                     "trend_pct",
+                     trend_label(F.col("trend_pct"), F.col("_older_n"), F.col("_older"), F.col("_recent"))
+                      .alias("trend_label"),
+                     total.alias("forecast_total"), t["net"].alias("tariff_net"), t["vat"].alias("tariff_vat"),
+                     t["gross"].alias("tariff_gross")))
+
+
 def boosted_by_day(forecasts: DataFrame) -> DataFrame:
     """The latest boosted forecast per meter and date (dated rows only)."""
     b = forecasts.where((F.col("source") == BOOSTED) & F.col("date").isNotNull())

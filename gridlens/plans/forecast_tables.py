@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import tariff
-from gridlens.operators import anomalies, batches, profiles
+from gridlens.operators import anomalies, batches
 from gridlens.operators import forecasts as FC
 from gridlens.plans.daily_series import DAILY_CTE, daily
 from gridlens.sources.tables import load
@@ -301,30 +301,9 @@ def forecast_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per meter: load profile, forecast accuracy, weekly trend, tariffed forecast total.
 
-    Every part is a per-meter aggregate hash-partitioned on ``meter_id``, so
-    the joins that assemble the row add no shuffle of their own.
+    Computed in one pass over the aligned actuals and forecasts.
     """
-    d = daily(spark, data_dir)
-    fr = forecast_rows(spark, data_dir)
-    al = FC.align_daily(d, fr)
-    seen = al.select("meter_id").distinct()
-    lp = profiles.load_profile(d)
-    acc = FC.accuracy_metrics(al).select("meter_id", "accuracy_pct", "deviation_kwh", "precision_pct")
-    tr = profiles.weekly_trend(d)
-    cost = FC.forecast_cost_summary(fr).select("meter_id", "forecast_total")
-    j = (seen.join(lp, "meter_id", "left").join(acc, "meter_id", "left")
-             .join(tr, "meter_id", "left").join(cost, "meter_id", "left"))
-    z = F.lit(0.0)
-    total = F.coalesce(F.col("forecast_total"), z)
-    t = tariff.progressive_tariff(total)
-    return j.select(
-        "meter_id", F.coalesce("actual_total", z).alias("actual_total"), "peak_kwh", "mean_kwh",
-        "efficiency_pct", F.coalesce("accuracy_pct", z).alias("accuracy_pct"),
-        F.coalesce("deviation_kwh", z).alias("deviation_kwh"),
-        F.coalesce("precision_pct", z).alias("precision_pct"), "trend_pct",
-        F.coalesce("trend_label", F.lit("stable")).alias("trend_label"),
-        total.alias("forecast_total"), t["net"].alias("tariff_net"), t["vat"].alias("tariff_vat"),
-        t["gross"].alias("tariff_gross"))
+    return FC.fleet_metrics(aligned(spark, data_dir))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
