@@ -125,7 +125,10 @@ def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def upload_status(lines: DataFrame) -> DataFrame:
     """One status row per file: detected columns, acceptance and counts."""
-    data, heads = parsed_lines(lines)
+    return _status(*parsed_lines(lines))
+
+
+def _status(data: DataFrame, heads: DataFrame) -> DataFrame:
     counts = (data.groupBy("file_id")
                   .agg(F.count_if((F.col("date_idx") > 0) & F.col("parsed_ts").isNull()).alias("_bad_dates"),
                        F.count_if(F.col("kwh").isNotNull()).alias("_good_values")))
@@ -148,8 +151,8 @@ def upload_readings(lines: DataFrame) -> DataFrame:
     day per line, before invalid values are dropped; the numbering spreads a
     large file over several tasks.
     """
-    data, _ = parsed_lines(lines)
-    ok = upload_status(lines).where(F.col("status") == "ok").select("file_id")
+    data, heads = parsed_lines(lines)
+    ok = _status(data, heads).where(F.col("status") == "ok").select("file_id")
     accepted = data.join(ok, "file_id", "left_semi")
     dated = accepted.where(F.col("date_idx") > 0).withColumn("ts", F.col("parsed_ts"))
     undated = row_number_within(accepted.where(F.col("date_idx") == 0), "file_id", [F.col("line_no")], "_k")
