@@ -14,6 +14,7 @@ from gridlens.operators import prompts as PR
 from gridlens.operators import retrieval as R
 from gridlens.plans.daily_series import daily
 from gridlens.plans.guidance import vector_table
+from gridlens.session import materialize
 from gridlens.sources import uploads as U
 from gridlens.sources.tables import load, replace_table
 
@@ -97,8 +98,12 @@ def summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advisory_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per meter prompt: its summary and the 3 most similar guidance chunks."""
-    s = summaries(daily(spark, data_dir))
+    """Per meter prompt: its summary and the 3 most similar guidance chunks.
+
+    The summaries (which include a boosted fit per meter) are computed once
+    and checkpointed, because retrieval reads its queries more than once.
+    """
+    s = materialize(summaries(daily(spark, data_dir)))
     hits = R.retrieve(s.select(F.col("meter_id").alias("query_id"), F.col("summary").alias("query")),
                       vector_table(spark, data_dir), RETRIEVE_K)
     ctx = R.build_context(hits).withColumnRenamed("query_id", "meter_id")
@@ -107,8 +112,11 @@ def advisory_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_prompts(flags: DataFrame, table: DataFrame, keys: DataFrame, k: int = RETRIEVE_K) -> DataFrame:
-    """Per key: the first flagged rows as text, guidance retrieved with that text, the prompt."""
-    listing = PR.anomaly_listing(flags.where("is_anomaly"))
+    """Per key: the first flagged rows as text, guidance retrieved with that text, the prompt.
+
+    The listing is checkpointed once, since retrieval reads it more than once.
+    """
+    listing = materialize(PR.anomaly_listing(flags.where("is_anomaly")))
     hits = R.retrieve(listing.select(F.col("meter_id").alias("query_id"), F.col("listing").alias("query")), table, k)
     ctx = R.build_context(hits).withColumnRenamed("query_id", "meter_id")
     j = keys.join(listing, "meter_id", "left").join(ctx, "meter_id", "left")

@@ -86,3 +86,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(out)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where an expensive result (model fits, for instance) is read by
+    several later actions. The checkpoint lives under the session's shared
+    checkpoint directory, so it survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)
