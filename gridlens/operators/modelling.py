@@ -134,17 +134,22 @@ def fit_features(df: DataFrame, key=S.KEY, order=S.ORDER, value=S.VALUE, date_co
 
 def boosted_fit(df: DataFrame, key=S.KEY, order=S.ORDER, value=S.VALUE, date_col: str = "date",
                 n_trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int = SEED,
-                extra_cols=()) -> DataFrame:
+                extra_cols=(), flag_share: float | None = None) -> DataFrame:
     """Fit boosted trees per key on the training rows and score every row.
 
     The features include the target (lag_1 + diff_1 equals it), so this is a
-    fit of the series, not a forecast.
+    fit of the series, not a forecast. With ``flag_share`` the same pass adds
+    ``is_anomaly``: the isolation flags of the kept rows, as
+    ``isolation_anomalies`` would give them.
     """
     orders = [order] if isinstance(order, str) else list(order)
     feats = fit_features(df, key, order, value, date_col)
     cols = list(dict.fromkeys(_keys(key) + orders + [date_col, value] + list(extra_cols) + FIT_FEATURES + ["train"]))
     base = feats.select(*cols)
-    schema = T.StructType(base.schema.fields + [T.StructField("prediction", T.DoubleType())])
+    extra = [T.StructField("prediction", T.DoubleType())]
+    if flag_share is not None:
+        extra.append(T.StructField("is_anomaly", T.BooleanType()))
+    schema = T.StructType(base.schema.fields + extra)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(orders, kind="stable").reset_index(drop=True)
@@ -155,6 +160,8 @@ def boosted_fit(df: DataFrame, key=S.KEY, order=S.ORDER, value=S.VALUE, date_col
             tr = np.ones(len(pdf), dtype=bool)
         model = fit_boosted(x[tr], y[tr], n_trees, depth, rate, rng=key_rng(seed, _key_value(pdf, key)))
         pdf["prediction"] = model.predict(x)
+        if flag_share is not None:
+            pdf["is_anomaly"] = isolation_flags(y, flag_share, key_rng(seed, _key_value(pdf, key)))[1]
         return pdf
 
     ship_package(base.sparkSession)

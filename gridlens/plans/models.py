@@ -144,13 +144,12 @@ ANALYSIS_COLUMNS = ["file_id", "line_no", "ts", "kwh", "weekday", "is_weekend",
 
 def analyzed_uploads(lines: DataFrame, seed: int = M.SEED) -> DataFrame:
     """Per uploaded file, rows (not days) in (ts, line_no) order with row features,
-    isolation flags (5%) and a boosted fit trained on the first 80% of kept rows."""
+    isolation flags (5%) and a boosted fit trained on the first 80% of kept rows,
+    both from one pass per file."""
     readings = U.upload_readings(lines)
-    order = ["ts", "line_no"]
-    fit = M.boosted_fit(readings, key="file_id", order=order, value="kwh", date_col="ts", seed=seed)
-    flags = M.isolation_anomalies(fit.select("file_id", "line_no", "ts", "kwh"), 0.05, "file_id", order, "kwh",
-                                  seed=seed).select("file_id", "line_no", "is_anomaly")
-    return fit.join(flags, ["file_id", "line_no"]).select(*ANALYSIS_COLUMNS)
+    fit = M.boosted_fit(readings, key="file_id", order=["ts", "line_no"], value="kwh", date_col="ts", seed=seed,
+                        flag_share=0.05)
+    return fit.select(*ANALYSIS_COLUMNS)
 
 
 def analyze_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,3 +163,10 @@ def test_reconstruction_with_stored_weights_equals_one_pass(fleet):
            for r in M.reconstruction_anomalies(fleet, weights=stored).collect()}
     assert one.keys() == two.keys()
     assert all(math.isclose(one[k][0], two[k][0], rel_tol=1e-9, abs_tol=1e-12) and one[k][1] == two[k][1] for k in one)
+
+
+def test_fit_pass_flags_equal_standalone_isolation(fleet):
+    both = {(r.meter_id, r.date): r.is_anomaly for r in M.boosted_fit(fleet, flag_share=0.05).collect()}
+    kept = M.boosted_fit(fleet).select("meter_id", "date", "kwh")
+    alone = {(r.meter_id, r.date): r.is_anomaly for r in M.isolation_anomalies(kept, 0.05).collect()}
+    assert both == alone
