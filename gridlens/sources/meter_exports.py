@@ -128,14 +128,20 @@ def ingest_exports(exports: DataFrame, clean_path: str, rejects_path: str) -> di
 
     Running it again, or after a stop, writes no reading twice: rows whose
     ``reading_id`` is already stored are removed by an anti join before the
-    append, and each append is one committed Spark job.
+    append, and each append is one committed Spark job. Clean readings are
+    stored partitioned by reading ``day``; a copy always has its original's
+    day, so the anti join only reads the stored days the new rows touch (a
+    list bounded by the calendar).
     """
     spark = exports.sparkSession
-    out = {}
-    for path, rows in ((clean_path, clean_readings(exports)), (rejects_path, reading_rejects(exports))):
-        if path_exists(spark, path):
-            seen = spark.read.parquet(path).select("reading_id")
-            rows = rows.join(seen, "reading_id", "left_anti")
-        rows.write.mode("append").parquet(path)
-        out[path] = path
-    return out
+    clean = clean_readings(exports).withColumn("day", F.to_date("ts"))
+    if path_exists(spark, clean_path):
+        days = [r["day"] for r in clean.select("day").distinct().collect()]
+        seen = spark.read.parquet(clean_path).where(F.col("day").isin(days)).select("day", "reading_id")
+        clean = clean.join(seen, ["day", "reading_id"], "left_anti")
+    clean.write.mode("append").partitionBy("day").parquet(clean_path)
+    rejects = reading_rejects(exports)
+    if path_exists(spark, rejects_path):
+        rejects = rejects.join(spark.read.parquet(rejects_path).select("reading_id"), "reading_id", "left_anti")
+    rejects.write.mode("append").parquet(rejects_path)
+    return {"clean": clean_path, "rejects": rejects_path}

@@ -23,7 +23,9 @@ def test_ingest_twice_writes_each_reading_once(spark, odd_dir):
     out = _tmp()
     ST.ingest_exports(spark, odd_dir, f"{out}/clean", f"{out}/rejects")
     ST.ingest_exports(spark, odd_dir, f"{out}/clean", f"{out}/rejects")
-    clean = spark.read.parquet(f"{out}/clean")
+    stored = spark.read.parquet(f"{out}/clean")
+    assert "day" in stored.columns
+    clean = stored.drop("day")
     assert_same_rows(clean, odd_dir, DS.CLEAN_READINGS_SQL)
     assert_same_rows(spark.read.parquet(f"{out}/rejects"), odd_dir, DS.READING_REJECTS_SQL)
 
@@ -133,3 +135,14 @@ def test_knowledge_index_stored(spark, small_dir):
     rows = stored.collect()
     assert rows and all(len(r.embedding) == 512 for r in rows)
     assert all(abs(sum(x * x for x in r.embedding) - 1) < 1e-4 for r in rows if any(r.embedding))
+
+
+def test_resume_after_a_partial_run(spark, odd_dir):
+    from gridlens.sources import meter_exports as mx
+    out = _tmp()
+    exports = DS.exports(spark, odd_dir)
+    first = exports.where(F.col("reading_id") % 2 == 0)
+    mx.ingest_exports(first, f"{out}/clean", f"{out}/rejects")
+    mx.ingest_exports(exports, f"{out}/clean", f"{out}/rejects")
+    assert_same_rows(spark.read.parquet(f"{out}/clean").drop("day"), odd_dir, DS.CLEAN_READINGS_SQL)
+    assert_same_rows(spark.read.parquet(f"{out}/rejects"), odd_dir, DS.READING_REJECTS_SQL)
