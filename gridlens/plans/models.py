@@ -105,7 +105,7 @@ def advisory_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = materialize(summaries(daily(spark, data_dir)))
     hits = R.retrieve(s.select(F.col("meter_id").alias("query_id"), F.col("summary").alias("query")),
-                      vector_table(spark, data_dir), RETRIEVE_K)
+                      materialize(vector_table(spark, data_dir)), RETRIEVE_K)
     ctx = R.build_context(hits).withColumnRenamed("query_id", "meter_id")
     j = s.join(ctx, "meter_id", "left")
     return j.select("meter_id", "summary", "context", PR.advisory_prompt(F.col("summary"), F.col("context")).alias("prompt"))
@@ -128,7 +128,7 @@ def anomaly_report_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter anomaly report prompt from its autoencoder flags and retrieved guidance."""
     d = daily(spark, data_dir)
     flags = M.reconstruction_anomalies(d)
-    return report_prompts(flags, vector_table(spark, data_dir), d.select("meter_id").distinct())
+    return report_prompts(flags, materialize(vector_table(spark, data_dir)), d.select("meter_id").distinct())
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, generator_factory, timeout_s: float = PR.REPORT_TIMEOUT_S) -> DataFrame:
