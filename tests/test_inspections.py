@@ -72,3 +72,15 @@ def test_radius_match_is_exact_with_few_pivots(spark, small_dir):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0]
+
+
+def test_nearest_neighbours_with_text_ids_and_mixed_lengths(spark):
+    from gridlens.operators import vectors as V
+    # Made-up vectors: two lengths, a duplicate, a null element and a null vector.
+    rows = [("a", [0.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 2.0]), ("d", [0.0, 0.0]),
+            ("e", [1.0, 1.0, 1.0]), ("f", [1.0, 1.0, 2.0]), ("g", [None, 1.0]), ("h", None)]
+    df = spark.createDataFrame(rows, "vec_id string, embedding array<float>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.distance) for r in V.nearest_neighbours(df, 2, n_pivots=2).collect()}
+    assert got[("a", 1)] == ("d", 0.0) and got[("a", 2)] == ("b", 1.0)
+    assert got[("e", 1)] == ("f", 1.0) and ("e", 2) not in got
+    assert not any(q in ("g", "h") for q, _ in got)
