@@ -170,3 +170,11 @@ def test_fit_pass_flags_equal_standalone_isolation(fleet):
     kept = M.boosted_fit(fleet).select("meter_id", "date", "kwh")
     alone = {(r.meter_id, r.date): r.is_anomaly for r in M.isolation_anomalies(kept, 0.05).collect()}
     assert both == alone
+
+
+def test_fitted_tail_total_is_close_to_the_actual_tail(fleet):
+    fitted = M.boosted_fit(fleet).where("meter_id = 2")
+    tail = M.fitted_tail_total(fitted).first()
+    last = sorted(fitted.collect(), key=lambda r: r.date)[-30:]
+    actual = sum(r.kwh for r in last)
+    assert tail.n_rows == 30 and abs(tail.fitted_total - actual) <= 0.2 * abs(actual)
