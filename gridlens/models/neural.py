@@ -22,9 +22,17 @@ class Adam:
         self.m = np.zeros_like(self.flat)
         self.v = np.zeros_like(self.flat)
         self.t = 0
+        # Gradients can be written straight into views of one buffer.
+        self.grad = np.zeros_like(self.flat)
+        self.grads, off = {}, 0
+        for k in self.keys:
+            size, shape = params[k].size, params[k].shape
+            self.grads[k] = self.grad[off:off + size].reshape(shape)
+            off += size
 
-    def step(self, grads: dict) -> None:
-        g = np.concatenate([grads[k].ravel() for k in self.keys])
+    def step(self, grads: dict | None = None) -> None:
+        """One update; with no argument the gradients are read from ``self.grads``."""
+        g = self.grad if grads is None else np.concatenate([grads[k].ravel() for k in self.keys])
         self.t += 1
         self.m *= self.b1
         self.m += (1 - self.b1) * g
@@ -151,14 +159,14 @@ class Autoencoder:
     def loss(self, x: np.ndarray) -> float:
         return float(np.mean((self.reconstruct(x) - x) ** 2)) if len(x) else float("nan")
 
-    def _grads(self, x):
+    def _grads(self, x, out: dict | None = None):
         acts = self._forward(x)
         n, d = x.shape
         delta = (2.0 / (n * d)) * (acts[-1] - x)
-        grads = {}
+        grads = out if out is not None else {k: np.empty_like(v) for k, v in self.p.items()}
         for k in reversed(range(4)):
-            grads[f"w{k}"] = acts[k].T @ delta
-            grads[f"b{k}"] = delta.sum(axis=0)
+            np.matmul(acts[k].T, delta, out=grads[f"w{k}"])
+            np.sum(delta, axis=0, out=grads[f"b{k}"])
             if k > 0:
                 delta = (delta @ self.p[f"w{k}"].T) * (acts[k] > 0)
         return grads
@@ -177,7 +185,8 @@ class Autoencoder:
             ran += 1
             order = rng.permutation(len(train))
             for s in range(0, len(train), batch):
-                opt.step(self._grads(train[order[s:s + batch]]))
+                self._grads(train[order[s:s + batch]], out=opt.grads)
+                opt.step()
             score = self.loss(val) if len(val) else self.loss(train)
             if score < best:
                 best, waited = score, 0
