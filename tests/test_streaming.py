@@ -41,3 +41,19 @@ def test_restart_from_checkpoint_counts_each_reading_once(spark, small_dir):
     assert_same_rows(SD.current_totals(spark, f"{work}/out"), small_dir, P.STREAM_DAILY_TOTALS_SQL)
     rejects = SD.current_rejects(spark, f"{work}/out")
     assert rejects.count() == rejects.select("reading_id").distinct().count()
+
+
+def test_alerts_after_restart_equal_batch(spark, small_dir):
+    from gridlens.plans.daily_series import daily
+    from gridlens.sources.tables import load
+    src = spark.read.parquet(os.path.join(small_dir, "meter_readings.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-alerts-")
+    landing = os.path.join(work, "landing")
+    thresholds = SD.alert_thresholds(daily(spark, small_dir), load(spark, small_dir, "meters"))
+    ordered = src.orderBy("received_at", "reading_id")
+    first = ordered.limit(src.count() // 3)
+    first.coalesce(1).write.parquet(os.path.join(landing, "part1"))
+    SD.run_daily_stream(spark, landing + "/*", f"{work}/out", f"{work}/ckpt", thresholds)
+    ordered.subtract(first).coalesce(1).write.parquet(os.path.join(landing, "part2"))
+    SD.run_daily_stream(spark, landing + "/*", f"{work}/out", f"{work}/ckpt", thresholds)
+    assert_same_rows(SD.current_alerts(spark, f"{work}/out"), small_dir, P.STREAM_ALERTS_SQL)
