@@ -25,16 +25,19 @@ def deviation_pct(value: Column, mean: Column) -> Column:
 
 
 def severity(value: Column, threshold: Column, factor: float = HIGH_FACTOR) -> Column:
+    """'High' above ``factor`` times the threshold, else 'Medium'."""
     return F.when(value > F.lit(factor) * threshold, F.lit("High")).otherwise(F.lit("Medium"))
 
 
 def display_band(dev_pct: Column) -> Column:
+    """'danger' above 50 %, 'warning' above 25 %, else 'info'."""
     return (F.when(dev_pct > DANGER_PCT, F.lit("danger"))
              .when(dev_pct > WARNING_PCT, F.lit("warning"))
              .otherwise(F.lit("info")))
 
 
 def consumption_band(actual: Column, peak: float = PEAK_KWH, high: float = HIGH_KWH) -> Column:
+    """'peak' above 1000 kWh, 'high' above 500 kWh, else 'normal'."""
     return (F.when(actual > peak, F.lit("peak"))
              .when(actual > high, F.lit("high"))
              .otherwise(F.lit("normal")))

@@ -104,12 +104,14 @@ def day_lookup(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def day_error(lookup: DataFrame) -> DataFrame:
+    """Difference and accuracy of the rounded boosted value against the rounded actual, per day."""
     e = labels.day_error(F.col("actual"), F.col("boosted"))
     return lookup.select("meter_id", "date", e["difference"].alias("difference"),
                          e["accuracy_pct"].alias("accuracy_pct"))
 
 
 def consumption_band(aligned: DataFrame) -> DataFrame:
+    """Colour band of each day's actual and which of actual and boosted forecast are positive."""
     r, p = F.col("actual_kwh"), F.col("boosted_kwh")
     return aligned.select("meter_id", "date", labels.consumption_band(r).alias("band"),
                           labels.presence(r, p).alias("presence"))
@@ -234,12 +236,14 @@ def forecast_totals(forecasts: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def count_over_limit(forecasts: DataFrame, limit: float = OVER_LIMIT_KWH) -> DataFrame:
+    """Per meter: forecast rows, and those strictly above ``limit`` kWh (nulls never count)."""
     return (forecasts.groupBy("meter_id")
                      .agg(F.count(F.lit(1)).alias("n_rows"),
                           F.count_if(F.col("total_active_pow") > limit).alias("n_over")))
 
 
 def flat_cost_rows(forecasts: DataFrame, rate: float = tariff.FLAT_RATE) -> DataFrame:
+    """Flat-rate cost of every dated boosted forecast row, with its date as text."""
     b = forecasts.where((F.col("source") == BOOSTED) & F.col("date").isNotNull())
     return b.select("row_id", "meter_id", F.date_format("date", "yyyy-MM-dd").alias("date_text"),
                     tariff.flat_cost(F.col("total_active_pow"), rate).alias("predicted_cost"),
@@ -261,6 +265,7 @@ def list_forecasts(forecasts: DataFrame, as_of: str, days_back: int = 30, n: int
 
 def read_source(forecasts: DataFrame, source: str,
                 columns=("row_id", "meter_id", "date", "total_active_pow")) -> DataFrame:
+    """One model's rows, with an equality filter and a projection the scan can use."""
     return forecasts.where(F.col("source") == source).select(*columns)
 
 
@@ -282,6 +287,7 @@ def dedupe_boosted(forecasts: DataFrame) -> DataFrame:
 
 
 def dedupe_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Forecast rows without the repeated boosted rows flagged by ``dedupe_boosted``."""
     return dedupe_boosted(forecasts).where(~F.col("is_repeat")).select(*FORECAST_COLUMNS)
 
 

@@ -25,15 +25,18 @@ def _orders(order) -> list:
 
 
 def ordered(key=KEY, order=ORDER):
+    """Window over the key ordered by ``order``."""
     return Window.partitionBy(*_keys(key)).orderBy(*_orders(order))
 
 
 def reverse_ordered(key=KEY, order=ORDER):
+    """Window over the key ordered by ``order`` descending."""
     cols = [F.col(o).desc() if isinstance(o, str) else o.desc() for o in _orders(order)]
     return Window.partitionBy(*_keys(key)).orderBy(*cols)
 
 
 def whole(key=KEY):
+    """Window over all rows of the key."""
     return Window.partitionBy(*_keys(key))
 
 
@@ -94,6 +97,7 @@ def minmax_scale(df: DataFrame, key=KEY, value=VALUE, out: str = "scaled",
 
 
 def unscale(scaled: Column, lo: Column, hi: Column) -> Column:
+    """Invert ``minmax_scale`` with the stored bounds."""
     return lo + scaled * (hi - lo)
 
 

@@ -14,6 +14,7 @@ from gridlens.session import shared_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet folder of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -41,10 +42,12 @@ def read_table(spark: SparkSession, path: str, where: dict | Column | None = Non
 
 
 def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path``."""
     df.write.mode("append").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
