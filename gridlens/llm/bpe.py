@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Longest piece merged in padded matrices; a longer one is merged alone.
 MATRIX_WIDTH = 256
 # Pieces whose ids a worker remembers before it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _NONE = np.int64(1) << 40
 
 
@@ -176,9 +176,6 @@ class Codec:
         ids_of = self.known.__getitem__
         return [np.fromiter(chain.from_iterable(map(ids_of, p)), np.int32) for p in pieces]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 _CODECS: dict[str, Codec] = {}
 
@@ -218,11 +215,15 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", out_col: str
 def decode(ids: Column, spark, rank_file: str) -> Column:
     """The bytes that a column of token ids stands for; null gives null, an unknown id fails."""
     ship_package(spark)
-    ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
+    tokens = spark.sparkContext.broadcast({rank: token for token, rank in read_ranks(rank_file).items()})
 
     @F.arrow_udf("binary")
     def run(column: pa.Array) -> pa.Array:
-        codec = _codec(ranks, rank_file, SPLIT_PATTERN)
-        return pa.array((None if x is None else codec.decode(x) for x in column.to_pylist()), pa.binary())
+        token = tokens.value.__getitem__
+        texts = []
+        for start in range(0, len(column), 64):  # few texts' ids are Python objects at once
+            part = column.slice(start, 64).to_pylist()
+            texts.extend(None if x is None else b"".join(map(token, x)) for x in part)
+        return pa.array(texts, pa.binary())
 
     return run(ids)
