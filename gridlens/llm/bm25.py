@@ -118,24 +118,20 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, shard: int = 8192, as
 
     def run(stored: pa.Table, wanted: pa.Table) -> pa.Table:
         stored = stored.sort_by("id")
-        known: dict[bytes, int] = {}
-        weights: list[float] = []
-        questions = []
-        for terms in wanted.column("terms").to_pylist():
-            numbers = []
-            for t in terms:
-                number = known.setdefault(t["word"], len(known))
-                if number == len(weights):
-                    weights.append(t["idf"])
-                numbers.append(number)
-            questions.append(np.array(numbers, np.int64))
+        terms = wanted.column("terms").combine_chunks()
+        ends = np.cumsum([0, *terms.value_lengths().to_pylist()])
+        words = terms.flatten().field("word").dictionary_encode()
+        known = dict(zip(words.dictionary.to_pylist(), range(len(words.dictionary))))
+        numbers = words.indices.to_numpy().astype(np.int64)
+        weights = np.zeros(len(known))
+        weights[numbers] = terms.flatten().field("idf").to_numpy()
         lists = [np.fromiter(map(known.get, w := (x.as_py() or b"").lower().split(), repeat(-1)), np.int64, len(w))
                  for x in stored.column("text")]
         ids = stored.column("id").to_numpy()
-        index = Index(lists, len(known), np.array(weights), mean)
+        index = Index(lists, len(known), weights, mean)
         out: list[tuple] = []
-        for query, numbers in zip(wanted.column("id").to_pylist(), questions):
-            found, scores = index.search(numbers, k + 1)
+        for i, query in enumerate(wanted.column("id").to_pylist()):
+            found, scores = index.search(numbers[ends[i]:ends[i + 1]], k + 1)
             own = ids[found] != query
             out.append((np.full(own.sum(), query), ids[found][own], scores[own]))
         columns = [np.concatenate([np.zeros(0, kind), *(o[i] for o in out)]) for i, kind in enumerate((np.int64, np.int64, float))]

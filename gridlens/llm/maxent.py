@@ -188,6 +188,23 @@ def _round(docs: DataFrame, shared, rate: float) -> list[np.ndarray]:
     return parts
 
 
+def _commonest(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest frequency that keeps them at ``most`` or fewer.
+
+    Frequencies are compared in sixteenths of a power of two, so that the driver
+    sees a few hundred sums instead of sorted words from every task.
+    """
+    level = F.floor(16 * F.log2("n"))
+    sums = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    held, least = 0, 1 << 20
+    for row in sums:
+        held += row["count"]
+        if held > most:
+            break
+        least = row["level"]
+    return counts.where(level >= least)
+
+
 def score(docs: DataFrame, learn_from: Column, frequent: int = 150_000, rounds: int = 2, rate: float = 0.3,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows that ``learn_from`` picks.
@@ -215,7 +232,7 @@ def score(docs: DataFrame, learn_from: Column, frequent: int = 150_000, rounds:
     ends = train.count()
     spelled = (F.crc32(F.substring("word", 1, 3)) % SPELLED).cast("int")
     counts = materialize(counted_words(train).withColumn("spelled", spelled))
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = _commonest(counts, frequent).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     words = [END, *map(bytes, top["word"])]
     many = np.concatenate([[ends], top["n"].to_numpy(np.int64)]).astype(np.int64)
     inner = pd.DataFrame({"s": top["spelled"], "n": top["n"]})[: CLASSES * SLOTS - 1].groupby("s")["n"].agg(["sum", "count"])
