@@ -157,7 +157,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 
     runs = spark.createDataFrame(plan[plan["slots"] > 0][["shard", "place", "first", "slots", "blocks"]],
                                  "shard int, place long, first long, slots long, blocks long")
-    slots = runs.repartition(F.col("place"), F.col("shard")).mapInPandas(
+    slots = runs.repartition(shards, "place", "shard").mapInPandas(
         fill, "shard int, place long, slot long, pass int, block long")
     # The words of the last partial pass that lie before a slot follow from the
     # slots before it; only the source's last, shorter block needs its own place.
