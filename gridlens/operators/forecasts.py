@@ -23,14 +23,14 @@ OVER_LIMIT_KWH = 5000.0
 
 def _latest(source: str):
     """Value of the source's row with the latest written_at, ties to the highest row_id."""
-    is_src = F.col("source") == source
+    is_src = F.col("source").eqNullSafe(F.lit(source))
     return F.max_by(F.when(is_src, F.col("fvalue")),
                     F.when(is_src, F.struct(F.col("written_at"), F.col("row_id"))))
 
 
 def _first(source: str):
     """Value of the source's row with the lowest row_id."""
-    is_src = F.col("source") == source
+    is_src = F.col("source").eqNullSafe(F.lit(source))
     return F.min_by(F.when(is_src, F.col("fvalue")), F.when(is_src, F.col("row_id")))
 
 
@@ -307,7 +307,7 @@ def replace_source(forecasts: DataFrame, source: str) -> tuple[DataFrame, DataFr
     too) is removed and the new rows added; other sources and meters stay.
     Returns the resulting table and per meter the rows removed and added.
     """
-    is_src = F.col("source") == source
+    is_src = F.col("source").eqNullSafe(F.lit(source))
     new = (forecasts.where(is_src & F.col("date").isNotNull())
                     .withColumn("_first", F.min("row_id").over(Window.partitionBy("meter_id", "date")))
                     .where(F.col("row_id") == F.col("_first")).select(*FORECAST_COLUMNS))
@@ -329,10 +329,16 @@ def replace_source(forecasts: DataFrame, source: str) -> tuple[DataFrame, DataFr
 PUBLISHED_COLUMNS = ["meter_id", "date", "model_version", "prediction_value", "confidence"]
 
 
-def publish_boosted(published: DataFrame, forecasts: DataFrame,
-                    version: str = PUBLISHED_VERSION,
+def publish_boosted(published: DataFrame, forecasts: DataFrame, version: str = PUBLISHED_VERSION,
                     confidence: float = PUBLISHED_CONFIDENCE) -> DataFrame:
-    """Publish the latest boosted forecasts over each meter's new date range.
+    """The published forecasts after publishing the latest boosted ones."""
+    kept, added = published_parts(published, forecasts, version, confidence)
+    return kept.select(*PUBLISHED_COLUMNS).unionByName(added)
+
+
+def published_parts(published: DataFrame, forecasts: DataFrame, version: str = PUBLISHED_VERSION,
+                    confidence: float = PUBLISHED_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay, with all their columns, and the new ones.
 
     Per meter, stored rows of any version from its first to its last new date
     are removed (a range anti join on per-meter bounds); the new rows are
@@ -348,4 +354,4 @@ def publish_boosted(published: DataFrame, forecasts: DataFrame,
     added = new.select("meter_id", "date", F.lit(version).alias("model_version"),
                        F.col("kwh").alias("prediction_value"),
                        F.lit(confidence).alias("confidence"))
-    return keep.select(*PUBLISHED_COLUMNS).unionByName(added)
+    return keep, added

@@ -396,14 +396,25 @@ def reconstruction_anomalies(daily: DataFrame, key: str = S.KEY, share: float =
                              "reconstruction_error": err, "threshold": thr, "is_anomaly": err > thr})
 
     ship_package(base.sparkSession)
-    return by_key(base, key).groupBy(key).applyInPandas(fit_and_score, schema)
+    scored = by_key(base, key).groupBy(key).applyInPandas(fit_and_score, schema)
+    return scored.unionByName(_short_series(daily, key).select(
+        key, "date", *[F.lit(None).cast("double").alias(c) for c in ("reconstruction_error", "threshold")],
+        F.lit(False).alias("is_anomaly")))
+
+
+def _short_series(daily: DataFrame, key: str) -> DataFrame:
+    """Rows of keys with fewer than three days, which have no smoothed value to fit."""
+    return daily.withColumn("_days", F.count(F.lit(1)).over(S.whole(key))).where("_days < 3")
 
 
 # ---- trend and seasonality -------------------------------------------------
 
 def seasonal_forecast(daily: DataFrame, key: str = S.KEY, steps: int = HORIZON) -> DataFrame:
     """History plus ``steps`` future days of a trend-times-seasonality fit of the
-    smoothed series, with an 80% interval."""
+    smoothed series, with an 80% interval.
+
+    Keys with fewer than three days keep their dates, without values.
+    """
     sm = S.smooth_centered(daily, key).where(F.col("smoothed").isNotNull()).select(key, "date", "smoothed")
     schema = T.StructType([daily.schema[key], T.StructField("ds", T.DateType()),
                            T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
@@ -422,4 +433,10 @@ def seasonal_forecast(daily: DataFrame, key: str = S.KEY, steps: int = HORIZON)
                              "yhat_lower": lo, "yhat_upper": hi})
 
     ship_package(sm.sparkSession)
-    return by_key(sm, key).groupBy(key).applyInPandas(run, schema)
+    fitted = by_key(sm, key).groupBy(key).applyInPandas(run, schema)
+    short = _short_series(daily, key)
+    ahead = short.groupBy(key).agg(F.max("date").alias("_last")).select(
+        key, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", steps))).alias("ds"))
+    dates = short.select(key, F.col("date").alias("ds")).unionByName(ahead)
+    return fitted.unionByName(dates.select(key, "ds", *[F.lit(None).cast("double").alias(c)
+                                                        for c in ("yhat", "yhat_lower", "yhat_upper")]))

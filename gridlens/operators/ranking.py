@@ -1,11 +1,11 @@
 """Exact row numbers within keys that may be very large.
 
 A plain window numbers a key's rows in one task, so a key holding a third of
-the table makes one task do a third of the work. Here rows are
-range-partitioned on (key, order), which spreads a large key over several
-partitions in order, numbered locally within each (partition, key), and
-shifted by the counts of the same key in earlier partitions. The counts table
-has at most one row per (partition, key).
+the table makes one task do a third of the work. Here every row names the
+bucket it belongs to, a value computed from the row alone that rises with the
+wanted order. Rows are numbered inside (key, bucket) and shifted by the counts
+of the key's earlier buckets, so the result never depends on how the rows
+happen to be partitioned.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def row_number_within(df: DataFrame, key: str, order: list[Column], name: str = "row_no",
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1.. within ``key`` following ``order`` (which must break ties)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(n, F.col(key), *order).withColumn("_part", F.spark_partition_id())
-    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)))
-    counts = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    o = offsets.withColumnRenamed(key, "_okey").withColumnRenamed("_part", "_opart")
-    joined = local.join(o, (F.col("_part") == F.col("_opart")) & F.col(key).eqNullSafe(F.col("_okey")))
+def row_number_within(df: DataFrame, key: str, bucket: Column, order: list[Column], name: str = "row_no") -> DataFrame:
+    """Add ``name``: 1.. within ``key`` following ``order`` (which must break ties).
+
+    ``bucket`` must never fall along ``order``.
+    """
+    marked = df.withColumn("_bucket", bucket)
+    local = marked.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
+    earlier = Window.partitionBy("_okey").orderBy("_obucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (marked.groupBy(F.col(key).alias("_okey"), F.col("_bucket").alias("_obucket")).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    joined = local.join(offsets, F.col(key).eqNullSafe(F.col("_okey")) & F.col("_bucket").eqNullSafe(F.col("_obucket")))
     return (joined.withColumn(name, F.col("_local") + F.col("_offset"))
-                  .drop("_part", "_opart", "_okey", "_local", "_offset"))
+                  .drop("_bucket", "_obucket", "_okey", "_local", "_offset"))

@@ -117,8 +117,14 @@ def daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_of_day(spark: SparkSession, data_dir: str, day: str = FILTER_DAY) -> DataFrame:
-    """Clean readings of one whole calendar day, fleet-wide."""
-    return mx.readings_of_day(clean(spark, data_dir), day).select("reading_id", "meter_id", "ts", "kwh")
+    """Clean readings of one whole calendar day, fleet-wide.
+
+    Copies of a reading are identical, so the day is filtered by its text first:
+    the filter reaches the scan and only that day is shuffled.
+    """
+    text = "/".join(reversed(day[:10].split("-")))
+    rows = exports(spark, data_dir).where(F.col("date_text") == text)
+    return mx.readings_of_day(mx.clean_readings(rows), day).select("reading_id", "meter_id", "ts", "kwh")
 
 
 # ---- window features -------------------------------------------------------

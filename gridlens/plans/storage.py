@@ -18,6 +18,7 @@ from gridlens.operators import forecasts as FC
 from gridlens.operators import inspections as I
 from gridlens.plans import daily_series as DS
 from gridlens.plans import forecast_tables as FT
+from gridlens.session import materialize
 from gridlens.sources import meter_exports as mx
 from gridlens.sources.tables import (assert_unique, load, path_exists, replace_partitions,
                                      replace_table)
@@ -57,8 +58,9 @@ def replace_source_forecasts(spark: SparkSession, path: str, report_path: str,
 def merge_source_rows(stored: DataFrame, new: DataFrame, source: str) -> DataFrame:
     """Stored rows with the source's rows of every meter in ``new`` replaced by ``new``."""
     meters = new.select("meter_id").distinct()
-    others = stored.where(F.col("source") != source)
-    kept = stored.where(F.col("source") == source).join(meters, "meter_id", "left_anti")
+    own = F.col("source").eqNullSafe(F.lit(source))
+    others = stored.where(~own)
+    kept = stored.where(own).join(meters, "meter_id", "left_anti")
     return others.unionByName(kept).unionByName(new.select(*stored.columns))
 
 
@@ -69,11 +71,12 @@ def store_sequence_forecast(spark: SparkSession, data_dir: str, forecasts_path:
     untouched. The table is replaced through a staged copy.
     """
     from gridlens.operators import modelling as M
-    new = M.sequence_forecast(DS.daily(spark, data_dir)).select(
-        F.lit(None).cast("bigint").alias("row_id"), "meter_id", "date",
+    stored = spark.read.parquet(forecasts_path).select(*FC.FORECAST_COLUMNS)
+    last = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
+    new = materialize(M.sequence_forecast(DS.daily(spark, data_dir))).select(
+        (F.monotonically_increasing_id() + last + 1).alias("row_id"), "meter_id", "date",
         F.col("kwh").alias("total_active_pow"), "source",
         F.current_timestamp().cast("timestamp_ntz").alias("written_at"))
-    stored = spark.read.parquet(forecasts_path).select(*FC.FORECAST_COLUMNS)
     replace_table(merge_source_rows(stored, new, FC.SEQUENCE), forecasts_path)
     return spark.read.parquet(forecasts_path)
 
@@ -106,7 +109,7 @@ def publish_forecasts(spark: SparkSession, published_path: str, forecasts: DataF
     B.batch_event(spark, batch_id, meter_id, "PENDING", total, created).write.mode("append").parquet(batches_path)
     try:
         published = spark.read.parquet(published_path)
-        result = FC.publish_boosted(published, forecasts)
+        result = _published(published, forecasts)
         assert_unique(result, ["meter_id", "date", "model_version"])
         replace_table(result, published_path)
     except Exception:
@@ -116,14 +119,33 @@ def publish_forecasts(spark: SparkSession, published_path: str, forecasts: DataF
     return batch_id
 
 
+def _published(published: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The published table with all its columns; new rows get new ids and the current time."""
+    kept, added = FC.published_parts(published, forecasts)
+    if "id" in published.columns:
+        last = published.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        added = materialize(added).withColumn("id", F.monotonically_increasing_id() + last + 1)
+    now = F.current_timestamp().cast("timestamp_ntz")
+    added = added.withColumns({c: now for c in ("created_at", "updated_at") if c in published.columns})
+    return kept.unionByName(added, allowMissingColumns=True)
+
+
 def store_forecasts(forecast: DataFrame, forecasts_path: str, costs_path: str, source: str) -> None:
-    """Replace this source's rows in the forecast and cost tables (partitioned by source)."""
+    """Replace this source's rows of every forecast meter in the forecast and cost tables.
+
+    Both are partitioned by source. Meters without a new forecast keep their rows.
+    """
+    forecast = materialize(forecast)
     fc = forecast.select("meter_id", "date", F.col("kwh").alias("total_active_pow"), F.lit(source).alias("source"))
     costs = forecast.select("meter_id", F.date_format("date", "yyyy-MM-dd").alias("date"),
                             F.col("predicted_cost"), F.col("kwh").alias("predicted_consumption"),
                             F.lit(source).alias("source"))
-    replace_partitions(fc, forecasts_path, ["source"])
-    replace_partitions(costs, costs_path, ["source"])
+    for rows, path in ((fc, forecasts_path), (costs, costs_path)):
+        if path_exists(forecast.sparkSession, path):
+            stored = forecast.sparkSession.read.parquet(path).where(F.col("source") == source)
+            rows = rows.unionByName(stored.join(rows.select("meter_id").distinct(), "meter_id", "left_anti"),
+                                    allowMissingColumns=True)
+        replace_partitions(rows, path, ["source"])
 
 
 def forecast_status(spark: SparkSession, data_dir: str, forecast: DataFrame) -> DataFrame:
@@ -142,8 +164,3 @@ def store_inspections(spark: SparkSession, data_dir: str, path: str) -> DataFram
     merged = I.apply_actions(load(spark, data_dir, "inspections"), load(spark, data_dir, "inspection_actions"))
     replace_table(merged, path)
     return spark.read.parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists at ``path``."""
-    return path_exists(spark, path)

@@ -30,7 +30,7 @@ def extract_pages(files: DataFrame, extractor: Callable[[bytes], list[str]], id_
             for doc_id, content in zip(pdf[id_col], pdf[content_col]):
                 try:
                     pages = extractor(bytes(content) if content is not None else b"")
-                    rows += [(doc_id, i + 1, p, None) for i, p in enumerate(pages)]
+                    rows += [(doc_id, i + 1, p, None) for i, p in enumerate(pages)] or [(doc_id, 0, None, None)]
                 except Exception as exc:
                     rows.append((doc_id, 0, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=["doc_id", "page", "text", "error"])

@@ -28,10 +28,10 @@ EXPORT_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
-DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Day-first date and time joined by one space: dd/mm/yyyy HH:MM:SS.
-STAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+STAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 CLEAN_COLUMNS = ["reading_id", "meter_id", "ts", "kwh", "source_file", "line_no", "received_at"]
 REJECT_COLUMNS = ["reading_id", "reason", "source_file", "line_no", "raw_value"]
@@ -137,11 +137,11 @@ def ingest_exports(exports: DataFrame, clean_path: str, rejects_path: str) -> di
     clean = clean_readings(exports).withColumn("day", F.to_date("ts"))
     if path_exists(spark, clean_path):
         days = [r["day"] for r in clean.select("day").distinct().collect()]
-        seen = spark.read.parquet(clean_path).where(F.col("day").isin(days)).select("day", "reading_id")
+        seen = spark.read.schema(clean.schema).parquet(clean_path).where(F.col("day").isin(days)).select("day", "reading_id")
         clean = clean.join(seen, ["day", "reading_id"], "left_anti")
     clean.write.mode("append").partitionBy("day").parquet(clean_path)
     rejects = reading_rejects(exports)
     if path_exists(spark, rejects_path):
-        rejects = rejects.join(spark.read.parquet(rejects_path).select("reading_id"), "reading_id", "left_anti")
+        rejects = rejects.join(spark.read.schema(rejects.schema).parquet(rejects_path).select("reading_id"), "reading_id", "left_anti")
     rejects.write.mode("append").parquet(rejects_path)
     return {"clean": clean_path, "rejects": rejects_path}

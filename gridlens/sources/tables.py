@@ -7,6 +7,8 @@ job never overwrites a path it is still reading.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,35 +56,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``path`` with ``df`` through a staged copy.
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which the table at ``path`` is partitioned; none if it does not exist."""
+    names: list[str] = []
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while fs.exists(at):
+        at = next((s.getPath() for s in fs.listStatus(at) if s.isDirectory() and "=" in s.getPath().getName()), None)
+        if at is None:
+            break
+        names.append(at.getName().split("=")[0])
+    return names
+
+
+def _staged(df: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Hand ``write`` a complete copy of ``df``, and remove the copy once it is written.
 
-    ``df`` may read ``path`` itself: it is materialised in a fresh staging
-    folder under the shared checkpoint directory before the target is
-    overwritten. Returns the staging folder.
+    ``df`` may read the table that ``write`` overwrites. Should writing fail, the
+    copy stays and the error names its folder, so no row is lost.
     """
     spark = df.sparkSession
     staging = shared_dir(spark, "staging")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    return staging
+    df.write.parquet(staging)
+    try:
+        write(spark.read.schema(df.schema).parquet(staging))
+    except Exception as error:
+        error.add_note(f"the complete new rows are kept in {staging}")
+        raise
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` with ``df``, which may read it, through a staged copy.
+
+    Without ``partition_by`` the table keeps the partitioning it has.
+    """
+    by = partition_columns(df.sparkSession, path) if partition_by is None else partition_by
+    _staged(df, lambda staged: staged.write.mode("overwrite").partitionBy(*by).parquet(path))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
-    spark = df.sparkSession
-    staging = shared_dir(spark, "staging")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by).parquet(path))
+    _staged(df, lambda staged: staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by).parquet(path))
 
 
 def assert_unique(df: DataFrame, keys: list[str]) -> None:

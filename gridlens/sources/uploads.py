@@ -90,8 +90,8 @@ def _ts(year, month, day, hour=None, minute=None, sec=None) -> Column:
 def parse_upload_date(cell: Column) -> Column:
     """yyyy-mm-dd, yyyy-mm-dd HH:MM[:SS] or dd/mm/yyyy as a zone-less timestamp, else null."""
     c = strip_space(cell)
-    iso = r"^(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):([0-5]\d)(:([0-5]\d))?)?$"
-    dmy = r"^(\d{2})/(\d{2})/(\d{4})$"
+    iso = r"^(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):([0-5]\d)(:([0-5]\d))?)?\z"
+    dmy = r"^(\d{2})/(\d{2})/(\d{4})\z"
     g = lambda p, i: F.regexp_extract(c, p, i)
     has_time = g(iso, 4) != ""
     has_sec = g(iso, 7) != ""
@@ -155,7 +155,8 @@ def upload_readings(lines: DataFrame) -> DataFrame:
     ok = _status(data, heads).where(F.col("status") == "ok").select("file_id")
     accepted = data.join(ok, "file_id", "left_semi")
     dated = accepted.where(F.col("date_idx") > 0).withColumn("ts", F.col("parsed_ts"))
-    undated = row_number_within(accepted.where(F.col("date_idx") == 0), "file_id", [F.col("line_no")], "_k")
+    undated = row_number_within(accepted.where(F.col("date_idx") == 0), "file_id",
+                                F.floor(F.col("line_no") / 10_000), [F.col("line_no")], "_k")
     undated = undated.withColumn(
         "ts", F.to_timestamp_ntz(F.date_add(F.lit(SYNTHETIC_START), (F.col("_k") - 1).cast("int"))))
     cols = ["file_id", "line_no", "ts", "kwh"]
@@ -183,5 +184,5 @@ def select_named_series(lines: DataFrame, date_name: str = "date", value_name: s
                 .withColumn("value_text", _cell(F.col("_c"), F.col("vi"))))
     bad = data.where(F.col("date").isNull()).select("file_id").distinct()
     good = data.join(bad, "file_id", "left_anti")
-    ranked = row_number_within(good, "file_id", [F.col("date"), F.col("line_no")], "position")
+    ranked = row_number_within(good, "file_id", F.to_date("date"), [F.col("date"), F.col("line_no")], "position")
     return ranked.select("file_id", F.col("position").cast("int"), "line_no", "date", "value_text")

@@ -1,17 +1,13 @@
 """Structured Streaming: daily totals and alerts kept current as exports arrive.
 
-Raw export rows stream in with the batch validation rules. Copies of a
-reading share its ``reading_id`` and its arrival time, so duplicates are
-dropped with ``dropDuplicatesWithinWatermark`` on the arrival time: state
-for an id lives only as long as the watermark delay, however long the stream
-runs. Rows arrive in arrival order within that delay.
-
-Totals are a stateful aggregation per meter and reading day without a
-watermark on the reading time, so readings that come in weeks late still
-count. Every micro-batch writes the totals it changed into a folder named by
-its batch id, overwriting that folder if the batch is replayed after a
-failure; the current table is the latest value per key. That makes restarts
-from the checkpoint exactly-once in effect.
+Raw export rows stream in with the batch validation rules. Every micro-batch
+stores its new readings by reading day, leaving out ids already stored for that
+day, and then sums the meter-days it touched again from the stored readings. So
+copies count once and late rows always count, in whatever order files arrive and
+however late, and no state grows with the stream. Each micro-batch writes into
+folders named by its batch id and overwrites them if it is replayed after a
+failure; the current table is the latest value per key. That makes restarts from
+the checkpoint exactly-once in effect.
 """
 
 from __future__ import annotations
@@ -20,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import labels
-from gridlens.sources.meter_exports import EXPORT_SCHEMA, validate_exports
-
-DEDUPE_DELAY = "2 days"
+from gridlens.sources.meter_exports import EXPORT_SCHEMA, clean_readings, reading_rejects
+from gridlens.sources.tables import path_exists
 
+READINGS = "reading_id long, meter_id long, kwh double, batch long, day date"
 
 def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw export rows read as a stream of Parquet files with the fixed schema."""
@@ -33,39 +29,19 @@ def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _deduped(rows: DataFrame, delay: str) -> DataFrame:
-    arrival = rows.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return arrival.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["reading_id"])
-
-
-def clean_stream(exports: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Valid readings of an export stream, re-delivered copies dropped."""
-    return _deduped(validate_exports(exports).where(F.col("reason").isNull()), delay)
-
-
-def reject_stream(exports: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Invalid rows of an export stream with their first failing check."""
-    bad = _deduped(validate_exports(exports).where(F.col("reason").isNotNull()), delay)
-    return bad.select("reading_id", "reason", "source_file", "line_no", F.col("global_active_power").alias("raw_value"))
-
-
-def totals_stream(clean: DataFrame) -> DataFrame:
-    """Running sum and count per meter and reading day."""
-    return (clean.groupBy("meter_id", F.to_date("ts").alias("date"))
-                 .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings")))
-
-
 def alert_thresholds(daily: DataFrame, meters: DataFrame | None) -> DataFrame:
     """Per meter: its configured daily limit, else mean + 2 sample deviations of its history."""
     st = (daily.groupBy("meter_id")
                .agg(F.avg("kwh").alias("mean"), F.coalesce(F.stddev_samp("kwh"), F.lit(0.0)).alias("sd")))
     if meters is not None:
-        st = st.join(meters.select("meter_id", "alert_limit_kwh"), "meter_id", "left")
+        # Also meters without history, whose limit holds from their first day.
+        st = st.join(meters.select("meter_id", "alert_limit_kwh"), "meter_id", "full")
     else:
         st = st.withColumn("alert_limit_kwh", F.lit(None).cast("double"))
     computed = F.col("mean") + F.lit(2.0) * F.col("sd")
-    return st.select("meter_id", "mean", F.coalesce("alert_limit_kwh", computed).alias("threshold"),
-                     (F.col("alert_limit_kwh").isNull() & (F.col("sd") == 0)).alias("_flat"))
+    flat = F.coalesce(F.col("alert_limit_kwh").isNull() & (F.col("sd") == 0), F.lit(False))
+    return (st.select("meter_id", "mean", F.coalesce("alert_limit_kwh", computed).alias("threshold"), flat.alias("_flat"))
+            .where(F.col("threshold").isNotNull()))
 
 
 def alert_rows(totals: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -78,20 +54,40 @@ def alert_rows(totals: DataFrame, thresholds: DataFrame) -> DataFrame:
                     above.alias("above"))
 
 
-class ChangeLogSink:
-    """foreachBatch writer of a micro-batch's changed rows, idempotent per batch id."""
+class ExportSink:
+    """foreachBatch writer of readings, rejects, changed totals and alerts, idempotent per batch id."""
 
-    def __init__(self, totals_path: str, alerts_path: str | None = None, thresholds: DataFrame | None = None):
-        self.totals_path = totals_path
-        self.alerts_path = alerts_path
+    def __init__(self, out_dir: str, thresholds: DataFrame | None = None):
+        self.out_dir = out_dir
         self.thresholds = thresholds
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.totals_path}/batch={batch_id}")
-        if self.alerts_path and self.thresholds is not None:
-            alert_rows(changed, self.thresholds).withColumn("batch_id", F.lit(batch_id)).write.mode(
-                "overwrite").parquet(f"{self.alerts_path}/batch={batch_id}")
+    def _write(self, rows: DataFrame, table: str, batch_id: int, *by: str) -> None:
+        rows.write.mode("overwrite").partitionBy(*by).parquet(f"{self.out_dir}/{table}/batch={batch_id}")
+
+    def __call__(self, exports: DataFrame, batch_id: int) -> None:
+        spark = exports.sparkSession
+        self._write(reading_rejects(exports), "rejects", batch_id)
+        clean = clean_readings(exports).select("reading_id", "meter_id", "kwh", F.to_date("ts").alias("day"))
+        # Only the days of this batch are read again; their number is bounded by the calendar.
+        days = [r["day"] for r in clean.select("day").distinct().collect()]
+        path = f"{self.out_dir}/readings"
+        if path_exists(spark, path):
+            clean = clean.join(self._stored(spark, path, days).where(F.col("batch") < batch_id)
+                               .select("day", "reading_id"), ["day", "reading_id"], "left_anti")
+        self._write(clean, "readings", batch_id, "day")
+        stored = self._stored(spark, path, days).where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select("meter_id", "day").distinct()
+        changed = (stored.join(touched, ["meter_id", "day"], "left_semi").groupBy("meter_id", F.col("day").alias("date"))
+                   .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings"))
+                   .withColumn("batch_id", F.lit(batch_id)))
+        self._write(changed, "totals", batch_id)
+        if self.thresholds is not None:
+            totals = spark.read.schema(changed.schema).parquet(f"{self.out_dir}/totals/batch={batch_id}")
+            self._write(alert_rows(totals, self.thresholds).withColumn("batch_id", F.lit(batch_id)), "alerts", batch_id)
+
+    @staticmethod
+    def _stored(spark: SparkSession, path: str, days: list) -> DataFrame:
+        return spark.read.schema(READINGS).parquet(path).where(F.col("day").isin(days))
 
 
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,29 +101,23 @@ def run_daily_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_
                      timeout_s: float | None = None) -> None:
     """Process everything available in ``source`` and stop (``availableNow``).
 
-    Writes the totals change log under ``out_dir/totals``, the alerts change
+    Keeps the readings under ``out_dir/readings``, writes the totals change log under ``out_dir/totals``, the alerts change
     log under ``out_dir/alerts`` when thresholds are given, and quarantined
     rows under ``out_dir/rejects``. Progress lives in ``checkpoint_dir``; a
     later call with the same folders continues where this one stopped.
     """
-    exports = export_stream(spark, source, max_files_per_trigger)
     if thresholds is not None:
         # Written once, so micro-batches join a stored table instead of
         # recomputing every meter's history.
         thresholds.write.mode("overwrite").parquet(f"{out_dir}/thresholds")
         thresholds = spark.read.parquet(f"{out_dir}/thresholds")
-    sink = ChangeLogSink(f"{out_dir}/totals", f"{out_dir}/alerts" if thresholds is not None else None, thresholds)
-    totals_q = (totals_stream(clean_stream(exports)).writeStream.outputMode("update")
-                .foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/totals")
-                .trigger(availableNow=True).start())
-    rejects_q = (reject_stream(export_stream(spark, source, max_files_per_trigger)).drop("_arrival")
-                 .writeStream.outputMode("append").format("parquet")
-                 .option("path", f"{out_dir}/rejects").option("checkpointLocation", f"{checkpoint_dir}/rejects")
-                 .trigger(availableNow=True).start())
-    for q in (totals_q, rejects_q):
-        q.awaitTermination(timeout_s)
-        if q.exception():
-            raise q.exception()
+    query = (export_stream(spark, source, max_files_per_trigger).writeStream
+             .foreachBatch(ExportSink(out_dir, thresholds)).option("checkpointLocation", f"{checkpoint_dir}/exports")
+             .trigger(availableNow=True).start())
+    ended = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
+    if not ended:
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} seconds; a later call continues it")
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:

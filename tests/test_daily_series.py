@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from gridlens.plans import daily_series as P
 
 CASES = [

@@ -8,7 +8,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from gridlens.plans import forecast_tables as P
 
 # Display columns rounded from sums whose last bit depends on summation order

@@ -8,7 +8,7 @@ import struct
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from gridlens.plans import inspections as P
 from gridlens.sources import images as IMG
 

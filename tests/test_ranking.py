@@ -1,10 +1,13 @@
-"""Row numbers within keys, spread over partitions, equal a plain window."""
+"""Row numbers within keys, spread over buckets, equal a plain window."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridlens.operators.inspections import inspection_history
 from gridlens.operators.ranking import row_number_within
 
 
@@ -14,7 +17,22 @@ def test_hot_key_numbering_matches_window(spark):
     rows += [(None, 1, 99999)]
     df = spark.createDataFrame(rows, "owner string, t int, id long")
     order = [F.col("t").desc(), F.col("id").desc()]
-    got = {(r.owner, r.id): r.rank for r in row_number_within(df, "owner", order, "rank", partitions=7).collect()}
+    numbered = row_number_within(df, "owner", -F.floor(F.col("t") / 5), order, "rank")
+    got = {(r.owner, r.id): r.rank for r in numbered.collect()}
     want = {(r.owner, r.id): r.rank
             for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("owner").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_no_row_is_lost_at_size(spark):
+    n = 2_000_000
+    rows = spark.range(n).select(
+        "id", F.lit("a.png").alias("image"), F.lit("Good").alias("result_label"), F.lit(0.9).alias("confidence"),
+        F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, pmod(id * 7919, 30000000))").alias("uploaded_at"),
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("u"), F.col("id") % 300)).alias("user_session"))
+    path = tempfile.mkdtemp(prefix="ranks-") + "/history"
+    inspection_history(rows).write.parquet(path)
+    ranks = spark.read.parquet(path).groupBy("owner").agg(
+        F.count("*").alias("n"), F.count_distinct("rank").alias("d"), F.max("rank").alias("m"), F.min("rank").alias("l"))
+    assert ranks.agg(F.sum("n")).first()[0] == n
+    assert ranks.where("n != d or n != m or l != 1").count() == 0

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from gridlens.operators import forecasts as FC
 from gridlens.plans import daily_series as DS
 from gridlens.plans import forecast_tables as FT

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from gridlens.plans import streams as P
 from gridlens.streaming import daily as SD
 

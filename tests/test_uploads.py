@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from gridlens.plans import uploads as P
 from gridlens.sources import uploads as U
 
