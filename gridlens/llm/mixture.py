@@ -185,6 +185,9 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> str:
     words = [m.span() for m in re.finditer(WORD_PATTERN, text)]
     joined: list[list[int]] = []
     for start, stop in spans:
+        start, stop = min(start, len(words)), min(stop, len(words))
+        if start == stop:
+            continue
         if joined and joined[-1][1] == start:
             joined[-1][1] = stop
         else:
@@ -206,12 +209,9 @@ def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_cut(t, [(s["start"], min(s["stop"], s["size"])) for s in p]) for t, p in zip(text, spans)])
+        return pd.Series([_cut(t, [(s["start"], s["stop"]) for s in p]) for t, p in zip(text, spans)])
 
-    size = word_count(F.col(text_col))
     taken = (spans.groupBy(F.col("doc_id").alias("_id"), "pass")
              .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans")))
     joined = docs.join(taken, docs[id_col] == taken["_id"])
-    held = F.transform(F.filter("_spans", lambda s: s["start"] < size),
-                       lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), size.alias("size")))
-    return joined.withColumn(text_col, cut(text_col, held)).select(*docs.columns)
+    return joined.withColumn(text_col, cut(text_col, "_spans")).select(*docs.columns)
