@@ -57,3 +57,15 @@ def test_alerts_after_restart_equal_batch(spark, small_dir):
     ordered.subtract(first).coalesce(1).write.parquet(os.path.join(landing, "part2"))
     SD.run_daily_stream(spark, landing + "/*", f"{work}/out", f"{work}/ckpt", thresholds)
     assert_same_rows(SD.current_alerts(spark, f"{work}/out"), small_dir, P.STREAM_ALERTS_SQL)
+
+
+def test_files_newest_first_with_copies_equal_batch(spark, small_dir):
+    src = spark.read.parquet(os.path.join(small_dir, "meter_readings.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-order-")
+    middle = src.selectExpr("percentile_approx(unix_date(to_date(received_at)), 0.5)").first()[0]
+    late = f"unix_date(to_date(received_at)) >= {middle}"
+    newest, rest = src.where(late), src.where(f"not ({late})").unionByName(src.where(late).limit(40))
+    for i, part in enumerate((newest, rest)):
+        part.coalesce(1).write.parquet(f"{work}/landing/part{i}")
+        SD.run_daily_stream(spark, f"{work}/landing/*", f"{work}/out", f"{work}/ckpt")
+    assert_same_rows(SD.current_totals(spark, f"{work}/out"), small_dir, P.STREAM_DAILY_TOTALS_SQL)
