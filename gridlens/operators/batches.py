@@ -3,36 +3,56 @@
 from __future__ import annotations
 
 import datetime as dt
-import secrets
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from gridlens.operators.ranking import row_number_within
 
 FINAL_STATES = ("COMPLETED", "FAILED")
 BATCH_PREFIX = "xgb_batch_"
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("meter_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("total_predictions", T.IntegerType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-    T.StructField("event_at", T.TimestampNTZType()),
-])
+# Groups in which a run's meters are numbered side by side.
+NUMBER_BUCKETS = 1024
+
+
+def free_second(events: DataFrame | None, now: dt.datetime | None = None) -> dt.datetime:
+    """The first second (UTC, without zone) from ``now`` on in which no logged batch was made."""
+    at = (now or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None, microsecond=0)
+    while events is not None and not events.where(F.col("batch_id").startswith(batch_stem(at))).isEmpty():
+        at += dt.timedelta(seconds=1)
+    return at
 
 
-def new_batch_id(now: dt.datetime | None = None, prefix: str = BATCH_PREFIX) -> str:
-    """Prefix, UTC time as YYYYMMDD_HHMMSS, underscore and 8 random hex digits."""
-    now = now or dt.datetime.now(dt.timezone.utc)
-    return f"{prefix}{now.strftime('%Y%m%d_%H%M%S')}_{secrets.token_hex(4)}"
+def batch_stem(at: dt.datetime) -> str:
+    """What the ids of all batches made in one second start with: prefix, date and time."""
+    return f"{BATCH_PREFIX}{at:%Y%m%d_%H%M%S}_"
 
 
-def batch_event(spark: SparkSession, batch_id: str, meter_id: int | None, status: str,
-                total: int, created_at: dt.datetime) -> DataFrame:
-    """One status event as a DataFrame, ready to append to the log."""
+def plan_batches(new: DataFrame, removed: DataFrame, created_at: dt.datetime) -> DataFrame:
+    """One publishing batch per meter of ``new`` (``meter_id, date``), with the rows it removes counted.
+
+    The last 8 hex digits of a batch id number the run's meters, so no two
+    batches of a run share an id.
+    """
+    meters = (new.groupBy("meter_id").agg(F.count(F.lit(1)).cast("int").alias("total_predictions"),
+                                          F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+                 .withColumn("_run", F.lit(0)))
+    numbered = row_number_within(meters, "_run", F.pmod(F.xxhash64("meter_id"), F.lit(NUMBER_BUCKETS)), [F.col("meter_id")], "_n")
+    gone = removed.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n_removed"))
+    suffix = F.lower(F.lpad(F.hex("_n"), 8, "0"))
+    return (numbered.join(gone, "meter_id", "left")
+                    .select("meter_id", F.concat(F.lit(batch_stem(created_at)), suffix).alias("batch_id"),
+                            "total_predictions", "first_date", "last_date",
+                            F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
+                            F.lit(created_at).cast("timestamp_ntz").alias("created_at")))
+
+
+def batch_events(batches: DataFrame, status: str) -> DataFrame:
+    """One event of ``status`` per batch, ready to append to the log."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return spark.createDataFrame([(batch_id, meter_id, status, total, created_at, now)], EVENT_SCHEMA)
+    return batches.select("batch_id", "meter_id", F.lit(status).alias("status"), "total_predictions", "created_at",
+                          F.lit(now).cast("timestamp_ntz").alias("event_at"))
 
 
 def batch_status(events: DataFrame) -> DataFrame:

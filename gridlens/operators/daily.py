@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.sources.meter_exports import validate_exports
 
-def daily_totals(readings: DataFrame, key: str = "meter_id", ts: str = "ts",
-                 value: str = "kwh") -> DataFrame:
-    """Sum and count of readings per ``key`` and calendar day of ``ts``.
 
-    ``readings`` must hold each reading once (see ``clean_readings``). The
-    aggregate runs partially before its shuffle, so a meter with many readings
-    a day sends one partial row per day and map task, not its raw rows.
-    Days without readings are absent; gaps are not filled.
+def daily_totals(exports: DataFrame) -> DataFrame:
+    """Energy and readings per meter and calendar day, straight from export rows with one shuffle.
+
+    Copies of a reading share its meter and day, so rows placed by these two
+    are freed of copies, parsed and summed where they are. Days without valid
+    readings are absent; gaps are not filled.
     """
-    return (readings
-            .groupBy(F.col(key), F.to_date(F.col(ts)).alias("date"))
-            .agg(F.sum(value).alias("kwh"), F.count(F.lit(1)).alias("n_readings")))
+    rows = (exports.select("reading_id", "meter_id", "date_text", "time_text", "global_active_power")
+                   .where(F.col("meter_id").isNotNull() & F.col("date_text").isNotNull()))
+    once = rows.repartition("meter_id", "date_text").dropDuplicates(["meter_id", "date_text", "reading_id"])
+    return (validate_exports(once).where(F.col("reason").isNull())
+            .groupBy("meter_id", "date_text")
+            .agg(F.min(F.to_date("ts")).alias("date"), F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings"))
+            .select("meter_id", "date", "kwh", "n_readings"))

@@ -217,22 +217,36 @@ def forecast_cost_summary(forecasts: DataFrame) -> DataFrame:
 def forecast_totals(forecasts: DataFrame, published: DataFrame) -> DataFrame:
     """Forecast energy per meter and source; the boosted total adds published rows.
 
-    A meter with published rows but no forecast rows gets a boosted row of its
-    own. Both inputs are aggregated partially before one shuffle.
+    A meter with published rows but no boosted forecast rows gets a boosted row
+    of its own. Both inputs are aggregated partially before one shuffle.
     """
     f = forecasts.select("meter_id", "source", F.col("total_active_pow").alias("v"),
                          F.lit(1).alias("is_row"), F.lit(0).alias("is_pub"))
     p = published.select("meter_id", F.lit(BOOSTED).alias("source"),
                          F.col("prediction_value").alias("v"),
                          F.lit(0).alias("is_row"), F.lit(1).alias("is_pub"))
-    g = (f.unionByName(p).groupBy("meter_id", "source")
-          .agg(F.sum("v").alias("total_kwh"), F.sum("is_row").cast("bigint").alias("n_rows"),
-               F.sum("is_pub").cast("bigint").alias("n_published")))
-    has_rows = forecasts.select("meter_id").distinct().withColumn("_has_rows", F.lit(True))
-    # A boosted row made of published rows alone counts only for meters without forecast rows.
-    return (g.join(has_rows, "meter_id", "left")
-             .where((F.col("n_rows") > 0) | F.col("_has_rows").isNull())
-             .drop("_has_rows"))
+    return (f.unionByName(p).groupBy("meter_id", "source")
+             .agg(F.sum("v").alias("total_kwh"), F.sum("is_row").cast("bigint").alias("n_rows"),
+                  F.sum("is_pub").cast("bigint").alias("n_published")))
+
+
+def error_by_lead(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Error of every stored forecast against the measured day, per source and days ahead.
+
+    ``lead_days`` counts from the day a forecast was written. Forecasts without
+    a date, a finite value or a measured day are left out; runs that repeat a
+    day all count.
+    """
+    f = (forecasts.where(F.abs("total_active_pow") < float("inf"))
+                  .select("meter_id", "date", "source", F.col("total_active_pow").alias("p"),
+                          F.date_diff("date", F.to_date("written_at")).alias("lead_days")))
+    off = F.col("p") - F.col("kwh")
+    return (f.join(daily.select("meter_id", "date", "kwh"), ["meter_id", "date"])
+             .groupBy("source", "lead_days")
+             .agg(F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs(off)).alias("mean_abs_error"),
+                  F.avg(off).alias("bias"), F.sum(F.abs(off)).alias("_off"), F.sum("kwh").alias("_kwh"))
+             .withColumn("error_pct", F.when(F.col("_kwh") > 0, F.lit(100.0) * F.col("_off") / F.col("_kwh")))
+             .drop("_off", "_kwh"))
 
 
 def count_over_limit(forecasts: DataFrame, limit: float = OVER_LIMIT_KWH) -> DataFrame:

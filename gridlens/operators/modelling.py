@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,6 +238,32 @@ def boosted_forecast(daily: DataFrame, key: str = S.KEY, steps: int = HORIZON, o
     return by_key(base, key).groupBy(key).applyInPandas(run, schema)
 
 
+def backtest(daily: DataFrame, key: str = S.KEY, days: int = HORIZON, min_rows: int = 40) -> DataFrame:
+    """The boosted forecast of each key's held-out last ``days`` days beside what was measured.
+
+    Only rows dated at least ``days`` days before the last one are learned
+    from; keys with fewer than ``min_rows`` of them are left out.
+    ``mean_kwh``, the mean of those rows, is the forecast to beat.
+    """
+    last = F.max("date").over(Window.partitionBy(key))
+    marked = daily.select(key, "date", "kwh", (F.col("date") <= F.date_sub(last, days)).alias("_train"))
+    train = marked.where("_train")
+    known = (train.groupBy(key).agg(F.max("date").alias("_last"), F.avg("kwh").alias("mean_kwh"), F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") >= min_rows))
+    forecast = (boosted_forecast(train.join(known.select(key), key, "left_semi").select(key, "date", "kwh"), key, days)
+                .withColumnRenamed("kwh", "forecast_kwh"))
+    return (marked.where("not _train").join(known, key).join(forecast, [key, "date"])
+                  .select(key, "date", F.date_diff("date", "_last").alias("lead_days"),
+                          F.col("kwh").alias("actual_kwh"), "forecast_kwh", "mean_kwh"))
+
+
+def backtest_errors(tested: DataFrame, key: str = S.KEY) -> DataFrame:
+    """Per key: mean absolute error of the forecast and of the plain mean over the held-out days."""
+    off = lambda c: F.avg(F.abs(F.col("actual_kwh") - F.col(c)))
+    return tested.groupBy(key).agg(F.count(F.lit(1)).alias("n_days"), off("forecast_kwh").alias("forecast_error"),
+                                   off("mean_kwh").alias("mean_error"))
+
+
 # ---- recurrent forecast ----------------------------------------------------
 
 WINDOW = 14
@@ -370,14 +396,18 @@ def reconstruction_anomalies(daily: DataFrame, key: str = S.KEY, share: float =
     With stored ``weights`` the rows are scored against them and the
     threshold is an exact window percentile. Without, each key's model is
     trained and applied in the same pass (the fit is identical to
-    ``autoencoder_fit``), and the percentile is taken there too.
+    ``autoencoder_fit``), and the percentile is taken there too. Either way,
+    keys with under three days keep their rows, without an error or a flag.
     """
     inputs = autoencoder_inputs(daily, key)
+    short = _short_series(daily, key).select(
+        key, "date", *[F.lit(None).cast("double").alias(c) for c in ("reconstruction_error", "threshold")],
+        F.lit(False).alias("is_anomaly"))
     if weights is not None:
         errs = reconstruction_errors(inputs, weights, key)
         thr = F.percentile("reconstruction_error", 1.0 - share).over(S.whole(key))
-        return (errs.withColumn("threshold", thr)
-                    .withColumn("is_anomaly", F.col("reconstruction_error") > F.col("threshold")))
+        return (errs.select(key, "date", "reconstruction_error", thr.alias("threshold"))
+                    .withColumn("is_anomaly", F.col("reconstruction_error") > F.col("threshold")).unionByName(short))
     xcols = [f"x_{c}" for c in AE_FEATURES]
     base = inputs.select(key, "date", *xcols)
     schema = T.StructType([daily.schema[key], T.StructField("date", T.DateType()),
@@ -396,10 +426,7 @@ def reconstruction_anomalies(daily: DataFrame, key: str = S.KEY, share: float =
                              "reconstruction_error": err, "threshold": thr, "is_anomaly": err > thr})
 
     ship_package(base.sparkSession)
-    scored = by_key(base, key).groupBy(key).applyInPandas(fit_and_score, schema)
-    return scored.unionByName(_short_series(daily, key).select(
-        key, "date", *[F.lit(None).cast("double").alias(c) for c in ("reconstruction_error", "threshold")],
-        F.lit(False).alias("is_anomaly")))
+    return by_key(base, key).groupBy(key).applyInPandas(fit_and_score, schema).unionByName(short)
 
 
 def _short_series(daily: DataFrame, key: str) -> DataFrame:

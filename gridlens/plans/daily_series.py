@@ -33,7 +33,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series: one row per meter and day with clean readings."""
-    return daily_totals(clean(spark, data_dir))
+    return daily_totals(exports(spark, data_dir))
 
 
 # ---- ingestion -------------------------------------------------------------

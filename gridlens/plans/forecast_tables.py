@@ -155,7 +155,8 @@ LEFT JOIN fx USING (meter_id) LEFT JOIN pb USING (meter_id)"""
 FORECAST_TOTALS_SQL = """
 WITH f AS (SELECT meter_id, source, sum(total_active_pow) AS t, count(*) AS n FROM forecast_rows GROUP BY ALL),
 p AS (SELECT meter_id, sum(prediction_value) AS t, count(*) AS n FROM published_forecasts GROUP BY ALL),
-only_pub AS (SELECT meter_id FROM p WHERE meter_id NOT IN (SELECT meter_id FROM forecast_rows WHERE meter_id IS NOT NULL))
+only_pub AS (SELECT meter_id FROM p WHERE meter_id NOT IN (SELECT meter_id FROM forecast_rows
+                                                          WHERE source = 'XGBoost' AND meter_id IS NOT NULL))
 SELECT f.meter_id, f.source,
        f.t + CASE WHEN f.source = 'XGBoost' THEN coalesce(p.t, 0.0) ELSE 0.0 END AS total_kwh,
        f.n AS n_rows, CASE WHEN f.source = 'XGBoost' THEN coalesce(p.n, 0) ELSE 0 END AS n_published
@@ -163,6 +164,12 @@ FROM f LEFT JOIN p USING (meter_id)
 UNION ALL
 SELECT meter_id, 'XGBoost', p.t, 0, p.n FROM p WHERE meter_id IN (SELECT meter_id FROM only_pub)"""
 
+FORECAST_ERROR_BY_LEAD_SQL = DAILY_CTE + """
+SELECT f.source, f.date - CAST(f.written_at AS DATE) AS lead_days, count(*) AS n_forecasts,
+       avg(abs(f.total_active_pow - d.kwh)) AS mean_abs_error, avg(f.total_active_pow - d.kwh) AS bias,
+       CASE WHEN sum(d.kwh) > 0 THEN 100 * sum(abs(f.total_active_pow - d.kwh)) / sum(d.kwh) END AS error_pct
+FROM forecast_rows f JOIN daily d USING (meter_id, date) WHERE isfinite(f.total_active_pow) GROUP BY ALL"""
+
 COUNT_OVER_LIMIT_SQL = """
 SELECT meter_id, count(*) AS n_rows, count(*) FILTER (WHERE total_active_pow > 5000) AS n_over
 FROM forecast_rows GROUP BY meter_id"""
@@ -335,6 +342,11 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_totals(forecast_rows(spark, data_dir), load(spark, data_dir, "published_forecasts"))
 
 
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the stored forecasts per model and number of days ahead."""
+    return FC.error_by_lead(forecast_rows(spark, data_dir), daily(spark, data_dir))
+
+
 def count_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter: stored forecast rows, and those above 5000 kWh."""
     return FC.count_over_limit(forecast_rows(spark, data_dir))

@@ -63,6 +63,14 @@ def forecast_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_flat_cost(boosted_forecast(spark, data_dir))
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's last 30 days forecast from its earlier history, beside what was measured.
+
+    The daily series is checkpointed, since training and comparison both read it.
+    """
+    return M.backtest(materialize(daily(spark, data_dir)))
+
+
 def sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter LSTM forecast of the 30 days after its last daily date."""
     return M.sequence_forecast(daily(spark, data_dir))

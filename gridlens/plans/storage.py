@@ -8,8 +8,6 @@ batch: PENDING first, COMPLETED only after the write, FAILED on error.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,10 @@ from gridlens.operators import forecasts as FC
 from gridlens.operators import inspections as I
 from gridlens.plans import daily_series as DS
 from gridlens.plans import forecast_tables as FT
-from gridlens.session import materialize
+from gridlens.plans import inspections as IP
+from gridlens.session import materialize, shared_dir
 from gridlens.sources import meter_exports as mx
-from gridlens.sources.tables import (assert_unique, load, path_exists, replace_partitions,
+from gridlens.sources.tables import (append_rows, assert_unique, load, path_exists, replace_partitions,
                                      replace_table)
 
 
@@ -94,29 +93,49 @@ def export_daily_json(spark: SparkSession, data_dir: str, out_path: str) -> None
     FT.export_daily_json(spark, data_dir).select("json").write.mode("overwrite").text(out_path)
 
 
-def publish_forecasts(spark: SparkSession, published_path: str, forecasts: DataFrame, batches_path: str,
-                      meter_id: int | None = None) -> str:
-    """Publish the latest boosted forecasts and log the run; returns the batch id.
+def publish_forecasts(spark: SparkSession, published_path: str, forecasts: DataFrame, batches_path: str) -> DataFrame:
+    """Publish the latest boosted forecasts, logged as one batch per meter; returns the batches.
 
-    The batch logs PENDING first. The new table is checked for unique
-    (meter, date, version) before writing, written staged, and only then is
-    the batch marked COMPLETED; any failure marks it FAILED.
+    Every batch logs PENDING first. The new table is checked for unique
+    (meter, date, version) before writing, written staged, and only then are
+    the batches marked COMPLETED; any failure marks them FAILED.
     """
-    batch_id = B.new_batch_id()
-    created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    new_rows = FC.boosted_by_day(forecasts)
-    total = new_rows.count()
-    B.batch_event(spark, batch_id, meter_id, "PENDING", total, created).write.mode("append").parquet(batches_path)
+    log = spark.read.parquet(batches_path) if path_exists(spark, batches_path) else None
+    published = spark.read.parquet(published_path)
+    kept, added = FC.published_parts(published, forecasts)
+    removed = published.select("meter_id", "date").exceptAll(kept.select("meter_id", "date"))
+    batches = materialize(B.plan_batches(added.where(F.col("meter_id").isNotNull()), removed, B.free_second(log)))
+    append_rows(B.batch_events(batches, "PENDING"), batches_path)
     try:
-        published = spark.read.parquet(published_path)
         result = _published(published, forecasts)
         assert_unique(result, ["meter_id", "date", "model_version"])
         replace_table(result, published_path)
     except Exception:
-        B.batch_event(spark, batch_id, meter_id, "FAILED", total, created).write.mode("append").parquet(batches_path)
+        append_rows(B.batch_events(batches, "FAILED"), batches_path)
         raise
-    B.batch_event(spark, batch_id, meter_id, "COMPLETED", total, created).write.mode("append").parquet(batches_path)
-    return batch_id
+    append_rows(B.batch_events(batches, "COMPLETED"), batches_path)
+    return batches
+
+
+def publish_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored boosted forecasts into a new copy of the published table; the run's batches as logged.
+
+    The batch log is copied as well, so the stored tables stay as they are.
+    """
+    out = shared_dir(spark, "publish")
+    load(spark, data_dir, "published_forecasts").write.parquet(f"{out}/published")
+    load(spark, data_dir, "batch_events").write.parquet(f"{out}/batches")
+    batches = publish_forecasts(spark, f"{out}/published", FT.forecast_rows(spark, data_dir), f"{out}/batches")
+    status = B.batch_status(spark.read.parquet(f"{out}/batches")).select("batch_id", "status")
+    return batches.join(status, "batch_id").select("meter_id", "batch_id", "status", "total_predictions",
+                                                   "first_date", "last_date", "n_removed")
+
+
+def purge_image_files(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the image table to ``path`` without the files that no remaining inspection uses, and return it."""
+    images = load(spark, data_dir, "equipment_images")
+    replace_table(images.join(IP.purge_image_files(spark, data_dir), "path", "left_anti").select(*images.columns), path)
+    return spark.read.parquet(path)
 
 
 def _published(published: DataFrame, forecasts: DataFrame) -> DataFrame:

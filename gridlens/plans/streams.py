@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans.daily_series import DAILY_CTE, DAILY_TOTALS_SQL, daily
 from gridlens.session import shared_dir
-from gridlens.sources.tables import load, table_path
+from gridlens.sources.tables import load, replace_table, table_path
 from gridlens.streaming import daily as SD
 
 
@@ -24,6 +24,13 @@ SELECT d.meter_id, d.date, d.kwh, th.threshold,
 FROM daily d JOIN th USING (meter_id) WHERE d.kwh > th.threshold AND NOT th.flat"""
 
 
+STREAM_METER_STATUS_SQL = DAILY_CTE + """,
+last AS (SELECT meter_id, max(ts) AS last_ts, arg_max(kwh, (ts, received_at, reading_id)) AS last_kwh,
+                max(received_at) AS last_received_at FROM clean GROUP BY meter_id)
+SELECT l.meter_id, l.last_ts, l.last_kwh, d.kwh AS day_kwh, l.last_received_at
+FROM last l JOIN daily d ON d.meter_id = l.meter_id AND d.date = CAST(l.last_ts AS DATE)"""
+
+
 def _source(data_dir: str) -> str:
     # A glob lets the file source watch a single stored Parquet table.
     path = table_path(data_dir, "meter_readings")
@@ -44,3 +51,11 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     SD.run_daily_stream(spark, _source(data_dir), f"{out}/tables", f"{out}/checkpoint", thresholds)
     return SD.current_alerts(spark, f"{out}/tables")
 
+
+
+def stream_meter_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status table of all meters, written once the stream has processed all input."""
+    out = shared_dir(spark, "stream-meter-status")
+    SD.run_daily_stream(spark, _source(data_dir), f"{out}/tables", f"{out}/checkpoint")
+    replace_table(SD.meter_status(spark, f"{out}/tables"), f"{out}/status")
+    return spark.read.parquet(f"{out}/status")

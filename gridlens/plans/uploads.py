@@ -19,7 +19,7 @@ hd AS (SELECT file_id, any_value(file_name) AS file_name, any_value(sep) AS sep,
 det AS (SELECT *, string_split(header, sep) AS names,
           coalesce(list_position(list_transform(string_split(header, sep), lambda x: contains(lower(x), 'date')), true), 0) AS di,
           coalesce(list_position(list_transform(string_split(header, sep),
-                   lambda x: regexp_matches(lower(x), 'consommation|power|energy|conso|kwh|kw')), true), 0) AS vi
+                   lambda x: regexp_matches(lower(x), 'consommation|power|energy|conso|kwh|kw|total_active_pow')), true), 0) AS vi
         FROM hd),
 dl AS (
   SELECT n.file_id, n.line_no, d.di, d.vi,
@@ -77,6 +77,26 @@ SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY date, line
 FROM parsed WHERE file_id NOT IN (SELECT file_id FROM parsed WHERE date IS NULL)"""
 
 
+INGEST_DAYFIRST_FILES_SQL = UPLOAD_CTE + r""",
+cols AS (SELECT file_id, hline, sep, list_position(low, 'date') AS a, coalesce(list_position(low, 'time'), 0) AS t,
+                list_position(list_transform(low, lambda x: trim(x) IN
+                  ('total_active_pow', 'global_active_power', 'power', 'consommation')), true) AS b
+         FROM (SELECT *, list_transform(names, lambda x: lower(x)) AS low FROM det)),
+cut AS (SELECT n.file_id, n.line_no, c.t, trim(string_split(n.t, n.sep)[c.a]) AS d,
+               CASE WHEN c.t > 0 THEN trim(string_split(n.t, n.sep)[c.t]) END AS h, trim(string_split(n.t, n.sep)[c.b]) AS v
+        FROM ne n JOIN cols c USING (file_id) WHERE n.line_no > c.hline AND c.a > 0 AND c.b > 0),
+stamped AS (SELECT *, regexp_replace(CASE WHEN t = 0 THEN d WHEN d <> '' AND h <> '' THEN d || ' ' || h END,
+                                     '^(\d{2})/(\d{2})/(\d{4})', '\3-\2-\1') AS s FROM cut),
+typed AS (SELECT file_id, line_no,
+    CASE WHEN regexp_matches(s, '^\d{4}-\d{2}-\d{2}$') THEN try_strptime(s, '%Y-%m-%d')
+         WHEN regexp_matches(s, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$') THEN try_strptime(s, '%Y-%m-%d %H:%M')
+         WHEN regexp_matches(s, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN try_strptime(s, '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         AND isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END AS kwh
+  FROM stamped)
+SELECT * FROM typed WHERE ts IS NOT NULL AND kwh IS NOT NULL"""
+
+
 def ingest_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of every accepted uploaded file: ``file_id, line_no, ts, kwh``."""
     return U.upload_readings(load(spark, data_dir, "upload_lines"))
@@ -90,3 +110,14 @@ def upload_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date and value cells of files with 'date' and 'total_active_pow' headers, by date."""
     return U.select_named_series(load(spark, data_dir, "upload_lines"))
+
+
+def ingest_dayfirst_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of uploaded meter exports with day-first dates; bad lines are dropped, not whole files."""
+    return U.dayfirst_readings(load(spark, data_dir, "upload_lines"))
+
+
+def dayfirst_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: whether it has the date and value columns of a meter export."""
+    lines = load(spark, data_dir, "upload_lines")
+    return U.dayfirst_headers(U.cleaned_lines(lines)).select("file_id", "file_name", "status")

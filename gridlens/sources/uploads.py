@@ -25,8 +25,10 @@ from gridlens.operators.ranking import row_number_within
 # space, non-joiner and joiner.
 INVISIBLE = "[\ufeff\u200b\u200c\u200d]"
 # Substrings that mark a value column, in order of the header's columns.
-VALUE_WORDS = ["consommation", "power", "energy", "conso", "kwh", "kw"]
+VALUE_WORDS = ["consommation", "power", "energy", "conso", "kwh", "kw", "total_active_pow"]
 DATE_WORD = "date"
+# Whole names of value columns in meter exports with day-first dates.
+EXPORT_VALUE_NAMES = ["total_active_pow", "global_active_power", "power", "consommation"]
 # First day given to the data lines of a file without a date column.
 SYNTHETIC_START = dt.date(2023, 1, 1)
 
@@ -186,3 +188,40 @@ def select_named_series(lines: DataFrame, date_name: str = "date", value_name: s
     good = data.join(bad, "file_id", "left_anti")
     ranked = row_number_within(good, "file_id", F.to_date("date"), [F.col("date"), F.col("line_no")], "position")
     return ranked.select("file_id", F.col("position").cast("int"), "line_no", "date", "value_text")
+
+
+def dayfirst_headers(clean: DataFrame) -> DataFrame:
+    """One row per file: positions of its date, time and value columns, found by their whole names.
+
+    ``status`` is 'no_date_column' or 'no_value_column' for files that lack one, else 'ok'.
+    """
+    heads = file_headers(clean)
+    lowered = F.transform("names", lambda x: F.lower(x))
+    heads = (heads.withColumn("di", F.array_position(lowered, "date"))
+                  .withColumn("ti", F.array_position(lowered, "time"))
+                  .withColumn("vi", _first_index(lowered, lambda x: strip_space(x).isin(EXPORT_VALUE_NAMES))))
+    status = (F.when(F.col("di") == 0, F.lit("no_date_column"))
+               .when(F.col("vi") == 0, F.lit("no_value_column")).otherwise(F.lit("ok")))
+    return heads.select("file_id", "file_name", "header_line", "di", "ti", "vi", status.alias("status"))
+
+
+def dayfirst_timestamp(date_cell: Column, time_cell: Column, has_time: Column) -> Column:
+    """Day-first or ISO date with the time column's time, or with the date cell's own where there is none."""
+    day, time = strip_space(date_cell), strip_space(time_cell)
+    stamp = F.when(~has_time, day).when((day != "") & (time != ""), F.concat(day, F.lit(" "), time))
+    return parse_upload_date(F.regexp_replace(stamp, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1"))
+
+
+def dayfirst_readings(lines: DataFrame) -> DataFrame:
+    """Readings of meter exports with day-first dates: ``file_id, line_no, ts, kwh``.
+
+    A line whose date, time or value is missing or invalid is dropped; the rest of its file stays.
+    """
+    clean = cleaned_lines(lines)
+    heads = dayfirst_headers(clean).where(F.col("status") == "ok").drop("file_name", "status")
+    cells = _split(F.col("text"), F.col("sep"))
+    data = (clean.join(heads, "file_id").where(F.col("line_no") > F.col("header_line")).withColumn("_c", cells))
+    ts = dayfirst_timestamp(_cell(F.col("_c"), F.col("di")), _cell(F.col("_c"), F.col("ti")), F.col("ti") > 0)
+    return (data.select("file_id", "line_no", ts.alias("ts"),
+                        parse_decimal(_cell(F.col("_c"), F.col("vi"))).alias("kwh"))
+                .where(F.col("ts").isNotNull() & F.col("kwh").isNotNull()))

@@ -19,7 +19,9 @@ from gridlens.functions import labels
 from gridlens.sources.meter_exports import EXPORT_SCHEMA, clean_readings, reading_rejects
 from gridlens.sources.tables import path_exists
 
-READINGS = "reading_id long, meter_id long, kwh double, batch long, day date"
+READINGS = ("reading_id long, meter_id long, ts timestamp_ntz, kwh double, received_at timestamp_ntz, "
+            "batch long, day date")
+
 
 def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw export rows read as a stream of Parquet files with the fixed schema."""
@@ -67,7 +69,8 @@ class ExportSink:
     def __call__(self, exports: DataFrame, batch_id: int) -> None:
         spark = exports.sparkSession
         self._write(reading_rejects(exports), "rejects", batch_id)
-        clean = clean_readings(exports).select("reading_id", "meter_id", "kwh", F.to_date("ts").alias("day"))
+        clean = clean_readings(exports).select("reading_id", "meter_id", "ts", "kwh", "received_at",
+                                              F.to_date("ts").alias("day"))
         # Only the days of this batch are read again; their number is bounded by the calendar.
         days = [r["day"] for r in clean.select("day").distinct().collect()]
         path = f"{self.out_dir}/readings"
@@ -78,7 +81,9 @@ class ExportSink:
         stored = self._stored(spark, path, days).where(F.col("batch") <= batch_id)
         touched = stored.where(F.col("batch") == batch_id).select("meter_id", "day").distinct()
         changed = (stored.join(touched, ["meter_id", "day"], "left_semi").groupBy("meter_id", F.col("day").alias("date"))
-                   .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings"))
+                   .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings"), F.max("ts").alias("last_ts"),
+                        F.max_by("kwh", F.struct("ts", "received_at", "reading_id")).alias("last_kwh"),
+                        F.max("received_at").alias("last_received_at"))
                    .withColumn("batch_id", F.lit(batch_id)))
         self._write(changed, "totals", batch_id)
         if self.thresholds is not None:
@@ -136,3 +141,12 @@ def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def current_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined rows written by the stream, one per reading id."""
     return spark.read.parquet(f"{out_dir}/rejects").dropDuplicates(["reading_id"])
+
+
+def meter_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each meter's latest reading, its energy so far that day and the latest arrival of any of its readings."""
+    days = latest(spark.read.parquet(f"{out_dir}/totals"), ["meter_id", "date"])
+    return (days.groupBy("meter_id")
+                .agg(F.max_by(F.struct("last_ts", "last_kwh", F.col("kwh").alias("day_kwh")), "date").alias("_s"),
+                     F.max("last_received_at").alias("last_received_at"))
+                .select("meter_id", "_s.*", "last_received_at"))

@@ -162,7 +162,10 @@ def test_reconstruction_with_stored_weights_equals_one_pass(fleet):
     two = {(r.meter_id, r.date): (r.reconstruction_error, r.is_anomaly)
            for r in M.reconstruction_anomalies(fleet, weights=stored).collect()}
     assert one.keys() == two.keys()
-    assert all(math.isclose(one[k][0], two[k][0], rel_tol=1e-9, abs_tol=1e-12) and one[k][1] == two[k][1] for k in one)
+    for k, (error, flag) in one.items():
+        # Keys with under three days have no error in either way.
+        assert flag == two[k][1] and (error is None) == (two[k][0] is None)
+        assert error is None or math.isclose(error, two[k][0], rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_fit_pass_flags_equal_standalone_isolation(fleet):

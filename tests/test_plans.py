@@ -7,6 +7,7 @@ import pytest
 from gridlens.plans import daily_series as DS
 from gridlens.plans import forecast_tables as FT
 from gridlens.plans import inspections as IP
+from gridlens.plans import settlement as ST
 from gridlens.plans import uploads as UP
 
 RELATIONAL = [DS.ingest_meter_exports, DS.reading_rejects, DS.daily_totals_job, DS.rolling_mean, DS.lag_diff,
@@ -15,7 +16,8 @@ RELATIONAL = [DS.ingest_meter_exports, DS.reading_rejects, DS.daily_totals_job,
               DS.load_profile, DS.weekly_trend, DS.progressive_tariff, FT.align_daily, FT.fill_missing,
               FT.day_lookup, FT.fleet_dashboard, FT.dashboard_kpis, FT.forecast_totals, FT.publish_forecasts,
               FT.replace_source_forecasts, FT.activity_feed, FT.export_daily_json, IP.inspection_history,
-              IP.apply_inspection_actions, UP.ingest_upload_files, UP.select_series]
+              IP.apply_inspection_actions, UP.ingest_upload_files, UP.select_series, UP.ingest_dayfirst_files,
+              ST.settle_readings, ST.monthly_bills, FT.forecast_error_by_lead, IP.purge_image_files]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "ArrowEvalPython",
              "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
 
@@ -26,6 +28,18 @@ def test_relational_plan(spark, small_dir, job):
     assert not [p for p in FORBIDDEN if p in plan]
 
 
+def test_daily_totals_shuffle_once(spark, small_dir):
+    plan = DS.daily_totals_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_outages_gather_only_the_latest_day(spark, small_dir):
+    """One single-partition exchange: partial maxima, one row per task, for the fleet's latest day."""
+    plan = ST.outage_periods(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert [p for p in FORBIDDEN if p in plan] == ["SinglePartition"]
+    assert plan.count("Exchange SinglePartition") == 1 and "partial_max" in plan
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, small_dir):
     plan = DS.recent_anomalies(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan

@@ -65,13 +65,14 @@ def test_dedupe_rewrites_the_table_and_reports(spark, odd_dir):
 def test_publish_logs_the_batch_around_the_write(spark, odd_dir):
     out = _tmp()
     spark.read.parquet(os.path.join(odd_dir, "published_forecasts.parquet")).write.parquet(f"{out}/published")
-    batch_id = ST.publish_forecasts(spark, f"{out}/published", FT.forecast_rows(spark, odd_dir), f"{out}/batches")
+    batches = ST.publish_forecasts(spark, f"{out}/published", FT.forecast_rows(spark, odd_dir), f"{out}/batches")
     result = spark.read.parquet(f"{out}/published").select("meter_id", "date", "model_version",
                                                            "prediction_value", "confidence")
     assert_same_rows(result, odd_dir, FT.PUBLISH_FORECASTS_SQL)
     events = spark.read.parquet(f"{out}/batches").orderBy("event_at").collect()
-    assert [e.status for e in events] == ["PENDING", "COMPLETED"] and events[0].batch_id == batch_id
-    assert batch_id.startswith("xgb_batch_") and len(batch_id.split("_")[-1]) == 8
+    for b in batches.collect():
+        assert [e.status for e in events if e.batch_id == b.batch_id] == ["PENDING", "COMPLETED"]
+        assert b.batch_id.startswith("xgb_batch_") and len(b.batch_id.split("_")[-1]) == 8
 
 
 def test_export_json_lines(spark, small_dir):
