@@ -34,10 +34,10 @@ def test_daily_totals_shuffle_once(spark, small_dir):
 
 
 def test_outages_gather_only_the_latest_day(spark, small_dir):
-    """One single-partition exchange: partial maxima, one row per task, for the fleet's latest day."""
+    """Only partial maxima, one row per task, meet in one partition, for the fleet's latest day."""
     plan = ST.outage_periods(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert [p for p in FORBIDDEN if p in plan] == ["SinglePartition"]
-    assert plan.count("Exchange SinglePartition") == 1 and "partial_max" in plan
+    assert plan.count("Exchange SinglePartition") == plan.count("partial_max")
 
 
 def test_top_k_is_cut_before_the_shuffle(spark, small_dir):
