@@ -17,13 +17,16 @@ from gridlens.session import ship_package
 # Elements that close themselves, that hold no text for readers, that start a
 # block of their own, and that frame a page around its article.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = set("script style noscript template svg math iframe object canvas audio video head title".split())
+SILENT = set("script style noscript template svg math iframe object canvas audio video title select textarea".split())
 RAW = set("script style textarea title noscript iframe".split())
-BLOCKS = set("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer
-form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead
+BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
+form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead
 tr ul""".split())
-FRAME = set("nav footer aside form button select textarea menu dialog".split())
-# Words in a class, id or role that mark menus, notices, adverts and comments.
+FRAME = set("nav footer aside form menu dialog".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Parts of a text, whatever their names, when they stand in an article.
+PASSAGES = set("section p li dt dd blockquote pre figure figcaption tr td th".split())
+# Words in a class, id or role that hint at menus, notices, adverts and comments.
 FRAME_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promoted banner menu nav navbar
 navigation breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent notice popup modal newsletter
 subscribe subscription signup login share sharing social related recommended comment comments discussion disqus replies
@@ -31,7 +34,7 @@ pagination pager toolbar widget copyright complementary contentinfo dialog searc
 # The words that also tell a comment or advert marked up as an article from the page's own.
 ASIDE_WORDS = set("ad advert advertisement comment comments promo related reply sponsored teaser".split())
 # An open element of the set is closed by a start tag of the key.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+_CLOSES = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = set("ul ol dl table td th div section article body main aside nav header footer form blockquote".split())
 
@@ -45,30 +48,37 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden
 class Node:
     """A block element: its parts are texts and further blocks, in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "hint", "in_article", "articles", "plain", "chars", "tags", "link_chars", "link_tags",
+                 "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, hint: int = 0):
+        self.tag, self.parent, self.parts, self.hint = tag, parent, [], hint
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        self.articles = int(tag == "article" and not hint)
+        self.plain = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _framing(tag: str, attrs: str, inside_article: bool) -> bool:
-    """Whether an element frames the page instead of holding its article."""
+def _hint(tag: str, attrs: str, inside_article: bool) -> int:
+    """What hints that a block frames the page: 3 if it is hidden, 2 its tag, 1 its names, 0 nothing."""
+    if tag in HEADINGS or tag in ("html", "head", "body"):
+        return 0
+    if attrs and _HIDDEN.search(attrs):
+        return 3
     if tag in FRAME or tag == "header" and not inside_article:
-        return True
-    if not attrs or tag in ("html", "body"):
-        return False
-    if _HIDDEN.search(attrs):
-        return True
+        return 2
+    if not attrs or inside_article and tag in PASSAGES:
+        return 0
     named = re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attrs)).lower())
-    return not (ASIDE_WORDS if tag in ("article", "main") else FRAME_WORDS).isdisjoint(named)
+    return int(not (ASIDE_WORDS if tag in ("article", "main") else FRAME_WORDS).isdisjoint(named))
 
 
 def parse(page: str) -> Node:
-    """Tree of the blocks of a page, without scripts, styles and framing elements.
+    """Tree of the blocks of a page, without scripts, styles and form controls.
 
-    Inline elements join the text of their block. End tags that are missing are
+    Inline elements join the text of their block. Blocks that may frame the page
+    are kept with a hint, for ``content`` to weigh. End tags that are missing are
     implied by what follows.
     """
     root = node = Node("html", None)
@@ -86,6 +96,8 @@ def parse(page: str) -> Node:
         node.chars += n
         if link:
             node.link_chars += n
+        else:
+            node.plain += n
 
     def close(count: int) -> None:
         nonlocal node, skip, link
@@ -120,14 +132,15 @@ def parse(page: str) -> Node:
                 if tag == "hr":
                     node.parts.append(Node("hr", node))
             continue
-        left_out = tag in SILENT or _framing(tag, m["attrs"], any(t in ("article", "main") for t, _ in open_))
+        left_out = (tag in SILENT or tag == "button" and node.tag not in HEADINGS
+                    or tag not in BLOCKS and bool(_HIDDEN.search(m["attrs"])))
         open_.append((tag, node))
         kinds.append("skip" if left_out else "link" if tag == "a" else "")
         skip, link = skip + left_out, link + (kinds[-1] == "link")
         if kinds[-1] == "link" and not skip:
             node.link_tags += 1
         if tag in BLOCKS and not skip:
-            child = Node(tag, node)
+            child = Node(tag, node, _hint(tag, m["attrs"], any(t in ("article", "main") for t, _ in open_[:-1])))
             node.parts.append(child)
             node = child
         if tag in RAW:
@@ -148,10 +161,21 @@ def _walk(root: Node) -> list[Node]:
 
 
 def measure(root: Node) -> list[Node]:
-    """Fill in the link-adjusted density of every block and the sum of its children's."""
+    """Fill in the link-adjusted density of every block and the sum of its children's.
+
+    A hint is dropped from a block that holds most of the page's unlinked text,
+    unless the page marks up an article elsewhere.
+    Blocks that keep theirs do not count in the blocks around them.
+    """
     nodes = _walk(root)
     for n in reversed(nodes):
         if n.parent:
+            n.parent.plain += n.plain
+            n.parent.articles += n.articles
+    for n in reversed(nodes):
+        if 2 * n.plain > root.plain and (n.in_article or n.articles or not root.articles):
+            n.hint = 0
+        if n.parent and not n.hint:
             for field in ("chars", "link_chars", "link_tags"):
                 setattr(n.parent, field, getattr(n.parent, field) + getattr(n, field))
             n.parent.tags += n.tags + 1
@@ -165,21 +189,26 @@ def measure(root: Node) -> list[Node]:
         odds = n.chars / max(n.link_chars, 1) * tags / links
         n.density = n.chars / tags * (math.log(max(odds, 1.0)) / base if n.link_chars else 1.0)
     for n in nodes:
-        inner = [p for p in n.parts if isinstance(p, Node)]
+        inner = [p for p in n.parts if isinstance(p, Node) and not p.hint]
         own = n.chars - sum(p.chars for p in inner)
         n.total = sum(p.density for p in inner) + max(own, 0)
     return nodes
 
 
-def content(root: Node) -> list[Node]:
-    """The blocks that make up the article, in page order.
+def content(root: Node) -> Node:
+    """The block that holds the article, without the blocks that frame it.
 
     The block with the largest sum leads. The least density on its path up to
     the body is the threshold: the subtree grows to its parent while that keeps
     at least the threshold and adds mostly unlinked text.
     """
     nodes = measure(root)
-    best = max(nodes, key=lambda n: n.total)
+    framed: set[Node] = set()
+    for n in nodes:
+        if n.hint or n.parent in framed:
+            framed.add(n)
+            n.parts = []
+    best = max((n for n in nodes if n not in framed), key=lambda n: n.total, default=root)
     path, n = [], best
     while n:
         path.append(n.density)
@@ -187,7 +216,7 @@ def content(root: Node) -> list[Node]:
     threshold = min(path)
     while (up := best.parent) and up.density >= threshold and 2 * (up.link_chars - best.link_chars) <= up.chars - best.chars:
         best = up
-    return [best]
+    return best
 
 
 def _lines(node: Node) -> Iterator[str]:
@@ -211,7 +240,7 @@ def _lines(node: Node) -> Iterator[str]:
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks in order, one per line; empty if there is none."""
-    return "\n".join(line for node in content(parse(page)) for line in _lines(node))
+    return "\n".join(_lines(content(parse(page))))
 
 
 def extract(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

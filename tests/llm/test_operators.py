@@ -153,6 +153,19 @@ def test_main_text():
     assert html.main_text("plain < text") == "plain < text"
 
 
+LONG = " ".join(["This made-up paragraph is long enough to carry an article."] * 6)
+
+
+def test_main_text_keeps_what_only_a_name_or_form_tag_tells_against():
+    wrapped = f'<div class="has-sidebar"><h1>T</h1><p>{LONG}<p>Short</div><footer>end</footer>'
+    assert html.main_text(wrapped) == f"T\n{LONG}\nShort"
+    assert html.main_text(f"<form><h1>T</h1><p>{LONG}<p>Short</form>") == f"T\n{LONG}\nShort"
+    assert html.main_text(f"<head><title>x</title><body><p>{LONG}") == LONG
+    page = f"""<article><h1>T</h1><p>{LONG}<h2 id="related-work">Related work</h2><p>Some
+    <section id="discussion"><p>More</section></article><div class="ad">{LONG} {LONG} {LONG}</div>"""
+    assert html.main_text(page) == f"T\n{LONG}\nRelated work\nSome\nMore"
+
+
 def test_url_rules(spark):
     rows = [(0, "http://a.COM/x?q"), (1, "https://sub.example.com/en/1#t"), (2, "http://example.net"), (3, None), (4, "nothing"),
             (5, "http://notexample.com/en/")]
