@@ -6,6 +6,7 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,13 +50,13 @@ class Node:
     """A block element: its parts are texts and further blocks, in page order."""
 
     __slots__ = ("tag", "parent", "parts", "hint", "in_article", "articles", "plain", "chars", "tags", "link_chars", "link_tags",
-                 "density", "total")
+                 "heads", "density", "total", "dense")
 
     def __init__(self, tag: str, parent: Node | None, hint: int = 0):
         self.tag, self.parent, self.parts, self.hint = tag, parent, [], hint
         self.in_article = tag == "article" or parent is not None and parent.in_article
         self.articles = int(tag == "article" and not hint)
-        self.plain = 0
+        self.plain = self.heads = self.dense = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -175,8 +176,10 @@ def measure(root: Node) -> list[Node]:
     for n in reversed(nodes):
         if 2 * n.plain > root.plain and (n.in_article or n.articles or not root.articles):
             n.hint = 0
+        if n.tag in HEADINGS:
+            n.heads = n.chars
         if n.parent and not n.hint:
-            for field in ("chars", "link_chars", "link_tags"):
+            for field in ("chars", "link_chars", "link_tags", "heads"):
                 setattr(n.parent, field, getattr(n.parent, field) + getattr(n, field))
             n.parent.tags += n.tags + 1
     body = max(root.chars, 1)
@@ -196,27 +199,59 @@ def measure(root: Node) -> list[Node]:
 
 
 def content(root: Node) -> Node:
-    """The block that holds the article, without the blocks that frame it.
+    """The tree cut down to the blocks that make up the article.
 
-    The block with the largest sum leads. The least density on its path up to
-    the body is the threshold: the subtree grows to its parent while that keeps
-    at least the threshold and adds mostly unlinked text.
+    The block with the largest sum leads, and the least density on its path up to
+    the body is the threshold. Blocks beside that path join if most of their text
+    lies in blocks that reach the threshold; passages of the same article always
+    do, and headings go with the text after them. Inside, only menus of links and
+    blocks with a hint are left out, and these only below the threshold.
     """
     nodes = measure(root)
     framed: set[Node] = set()
     for n in nodes:
         if n.hint or n.parent in framed:
             framed.add(n)
-            n.parts = []
     best = max((n for n in nodes if n not in framed), key=lambda n: n.total, default=root)
     path, n = [], best
     while n:
-        path.append(n.density)
+        path.append(n)
         n = n.parent
-    threshold = min(path)
-    while (up := best.parent) and up.density >= threshold and 2 * (up.link_chars - best.link_chars) <= up.chars - best.chars:
-        best = up
-    return best
+    threshold = min(n.density for n in path)
+    for n in reversed(nodes):
+        if n.density >= threshold:
+            n.dense = n.chars
+        if n.parent and not n.hint:
+            n.parent.dense += n.dense
+
+    def outweighed(n: Node) -> bool:
+        """Whether a block is as dense as the article and too large for its names to tell against it."""
+        return n.hint == 1 and n.tags > 0 and n.density >= best.density and 4 * n.plain >= best.plain
+
+    for below, up in zip(path, path[1:]):
+        kept, leads = [], False  # from the end; whether a heading here would lead to text that is kept
+        for loose, run in groupby(reversed(up.parts), lambda p: isinstance(p, str)):
+            if loose:
+                texts = list(run)
+                if up.in_article or sum(len("".join(t.split())) for t in texts) >= threshold:
+                    kept += texts
+                continue
+            for p in run:
+                if p is below or outweighed(p):
+                    fits = True
+                elif p.hint < 2 and 2 * p.heads > p.chars:
+                    fits = leads
+                else:
+                    fits = not p.hint and (2 * p.dense >= p.chars or up.in_article and p.tag in PASSAGES)
+                if fits:
+                    kept.append(p)
+                leads = fits or leads and not p.hint and 2 * p.link_chars <= p.chars
+        up.parts = kept[::-1]
+    for n in _walk(best)[1:]:
+        menu = n.link_tags > 2 and n.link_chars == n.chars and n.tag not in HEADINGS
+        if n.hint == 3 or (n.hint or menu) and n.density < threshold and not outweighed(n):
+            n.parts = []
+    return root
 
 
 def _lines(node: Node) -> Iterator[str]:

@@ -166,6 +166,14 @@ def test_main_text_keeps_what_only_a_name_or_form_tag_tells_against():
     assert html.main_text(page) == f"T\n{LONG}\nRelated work\nSome\nMore"
 
 
+def test_main_text_leaves_out_thin_blocks_beside_the_article():
+    notice, links = '<div class="gdpr">We store a file on your device.</div>', "<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul>"
+    for tag in ("article", "div"):
+        assert html.main_text(f"{notice}<{tag}><h1>T</h1><p>{LONG}<p>{LONG}{links}</{tag}>") == f"T\n{LONG}\n{LONG}"
+    halves = f"<h1>T</h1><div>by me</div><div><p>{LONG}<p>{LONG}</div><div><p>{LONG}<p>Short</div>{links}"
+    assert html.main_text(halves) == f"T\n{LONG}\n{LONG}\n{LONG}\nShort"
+
+
 def test_url_rules(spark):
     rows = [(0, "http://a.COM/x?q"), (1, "https://sub.example.com/en/1#t"), (2, "http://example.net"), (3, None), (4, "nothing"),
             (5, "http://notexample.com/en/")]
