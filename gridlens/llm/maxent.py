@@ -117,16 +117,17 @@ def _sums(rows: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return out
 
 
-def _learn(p: np.ndarray, target: np.ndarray, weights: np.ndarray, seen: np.ndarray, feature: np.ndarray,
+def _learn(p: np.ndarray, target: np.ndarray, weights: np.ndarray, seen: np.ndarray, features: list[np.ndarray],
            rate: float) -> None:
-    """One gradient step of a batch for one kind of feature; a feature's steps shrink with what it has seen."""
+    """One gradient step of a batch for every kind of feature; a feature's steps shrink with what it has seen."""
     p[np.arange(len(p)), target] -= 1
-    order = np.argsort(feature, kind="stable")
-    rows, first = np.unique(feature[order], return_index=True)
-    step = _sums(p[order], first, np.diff(first, append=len(order)))
-    seen[rows] += np.einsum("ij,ij->i", step, step)
-    step *= (rate / np.sqrt(seen[rows] + 1.0)).astype(np.float32)[:, None]
-    weights[rows] = np.clip(weights[rows] - step, -LARGEST, LARGEST)
+    for feature in features:
+        order = np.argsort(feature, kind="stable")
+        rows, first = np.unique(feature[order], return_index=True)
+        step = _sums(p[order], first, np.diff(first, append=len(order)))
+        seen[rows] += np.einsum("ij,ij->i", step, step)
+        step *= (rate / np.sqrt(seen[rows] + 1.0)).astype(np.float32)[:, None]
+        weights[rows] = np.clip(weights[rows] - step, -LARGEST, LARGEST)
 
 
 def _batches(texts: Iterator[bytes], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
@@ -154,16 +155,15 @@ def _round(docs: DataFrame, shared, rate: float) -> list[np.ndarray]:
         seen_class, seen_word = np.zeros(len(class_weights)), np.zeros(len(word_weights))
         texts = (t for b in small_batches(batches) for t in utf8(b.column(0)))
         tokens = 0
-        for turn, (number, kind, features) in enumerate(_batches(texts, vocabulary)):
+        for number, kind, features in _batches(texts, vocabulary):
             tokens += len(number)
             features = list(features)
-            # Batches update the bigram's and the skip-gram's weights in turn.
-            _learn(_softmax(class_start, class_weights, features), kind, class_weights, seen_class, features[turn % 2], rate)
+            _learn(_softmax(class_start, class_weights, features), kind, class_weights, seen_class, features, rate)
             known = kind < CLASSES
             k, inner = kind[known], [Model.inner(kind[known], f[known]) for f in features]
             if len(k):
                 _learn(_softmax(word_start[k], word_weights, inner), number[known] // CLASSES, word_weights, seen_word,
-                       inner[turn % 2], rate)
+                       inner, rate)
         if tokens:
             task = TaskContext.get().partitionId()
             for layer, (weights, old) in enumerate(((class_weights, parts[1]), (word_weights, parts[3]))):

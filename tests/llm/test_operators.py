@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import ann, bm25, bpe, chat, html, maxent, mixture, simhash, toxicity, urls
 from gridlens.llm.jobs import rank_file
+from gridlens.session import ship_package
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \t\n", "word", "a b", "x" * 3000 + " " + "ab" * 2000, "Äé ñ 漢字   emoji 🙂🙂 it's   123 !!", "a b c " * 4000]
@@ -219,3 +220,13 @@ def test_pipeline_keeps_columns(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, small_dir)
         assert out.columns == docs.columns and out.count()
+
+
+def test_one_batch_trains_both_kinds_of_context(spark):
+    words = {maxent.END: 0, b"a": 1, b"b": 2}
+    none = np.zeros(maxent.SPELLED)
+    vocabulary = maxent.Vocabulary(words, np.array([1, 9, 9]), 19, 3, none, none)
+    shared = spark.sparkContext.broadcast((vocabulary, maxent.Model(vocabulary).parts))
+    ship_package(spark)
+    _, classes, _, _ = maxent._round(spark.createDataFrame([("a b b a " * 5,)], "text string"), shared, 0.3)
+    assert classes[:maxent.CONTEXTS].any() and classes[maxent.CONTEXTS:].any()
