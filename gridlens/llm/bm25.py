@@ -85,7 +85,7 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, shard: int = 8192, as
     of queries times texts, which is the nature of an exhaustive exact search.
 
     Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; ties go to the
-    smaller id. Texts that share no word with a query are not returned, so blank
+    smaller id, and no row of the query's own id is returned. Texts that share no word with a query are not returned, so blank
     and null ones never are. Rows without an id take no part; rows that repeat
     an id are ranked each on its own. An empty table gives an empty result.
     """
@@ -131,7 +131,9 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, shard: int = 8192, as
         index = Index(lists, len(known), weights, mean)
         out: list[tuple] = []
         for i, query in enumerate(wanted.column("id").to_pylist()):
-            found, scores = index.search(numbers[ends[i]:ends[i + 1]], k + 1)
+            # The query's own rows may rank among the best and make no room for others.
+            copies = int(np.searchsorted(ids, query, "right") - np.searchsorted(ids, query))
+            found, scores = index.search(numbers[ends[i]:ends[i + 1]], k + copies)
             own = ids[found] != query
             out.append((np.full(own.sum(), query), ids[found][own], scores[own]))
         columns = [np.concatenate([np.zeros(0, kind), *(o[i] for o in out)]) for i, kind in enumerate((np.int64, np.int64, float))]

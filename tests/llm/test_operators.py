@@ -230,3 +230,10 @@ def test_one_batch_trains_both_kinds_of_context(spark):
     ship_package(spark)
     _, classes, _, _ = maxent._round(spark.createDataFrame([("a b b a " * 5,)], "text string"), shared, 0.3)
     assert classes[:maxent.CONTEXTS].any() and classes[maxent.CONTEXTS:].any()
+
+
+@pytest.mark.parametrize("copies", [2, 15])
+def test_search_fills_all_ranks_when_the_query_repeats(spark, copies):
+    rows = [(1, "red green blue")] * copies + [(10 + i, "red green" + " x" * i) for i in range(12)]
+    best = bm25.search(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1, k=10).collect()
+    assert [r.doc_id for r in sorted(best, key=lambda r: r["rank"])] == list(range(10, 20))
