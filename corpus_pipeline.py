@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import bpe, jobs, mixture, simhash, toxicity
-from gridlens.session import shared_dir
+from gridlens.session import materialize, shared_dir
 from gridlens.sources.tables import load
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key per row, as ids may be null or repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.5; null and blank texts stay."""
     labels = load(spark, data_dir, "labels").where(jobs.fold(F.col("doc_id"), 5) != 0)
@@ -24,17 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of the smallest id of every near-duplicate group.
 
-    Rows that repeat an id and its text become one; documents without an id stay.
+    Rows that repeat an id and its text become one; documents without an id stay,
+    and so do different texts under one id.
     """
-    extra = (simhash.near_duplicates(docs).where("doc_id != component_id")
-             .select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    keyed = _keyed(docs)
+    extra = simhash.near_duplicates(keyed, row_col="_row").where("doc_id != component_id").select("_row")
+    return keyed.join(extra, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The words that the mixture takes: one document per text and pass over its source."""
-    _, spans = mixture.mix(docs)
-    return mixture.mixed_texts(docs, spans).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    keyed = _keyed(docs)
+    _, spans = mixture.mix(keyed, row_col="_row")
+    return mixture.mixed_texts(keyed, spans, row_col="_row").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

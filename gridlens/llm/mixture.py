@@ -92,7 +92,7 @@ def _plan(sources: pd.DataFrame, weights: Sequence[float], share: float, limit:
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, limit: float = 2.0,
         block: int = 256, shards: int = 64, seed: int = 11, id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+        source_col: str = "source", row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Draw a mixture of ``share`` times all words, dealt over the sources by weight.
 
     The texts of a source are laid end to end and cut into blocks of ``block``
@@ -106,7 +106,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     Returns two tables. The first has one row per text: ``doc_id``, ``source``,
     ``size`` in words, ``source_size``, ``target`` and ``taken``, words taken with
     repeats. The second has one row per stretch of a text in a slot: ``shard``,
-    ``slot``, ``pass``, ``doc_id``, ``start`` and ``stop`` (word positions). Equal
+    ``slot``, ``pass``, ``doc_id``, ``start`` and ``stop`` (word positions), and
+    ``row``, the text's value in ``row_col``, if that names a stored row key. Equal
     inputs and seeds give equal mixtures: texts are laid out by id, equal ids by
     text. A null text has size zero; an empty table gives two empty tables.
     """
@@ -114,12 +115,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     ship_package(spark)
     # A text's place in its source: bucket totals first, then running sums inside small buckets.
     sized = materialize(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"),
-                                    word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("h"))
+                                    word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("h"),
+                                    (F.col(row_col).cast("long") if row_col else F.monotonically_increasing_id()).alias("row"))
                         .withColumn("bucket", F.floor(F.coalesce("doc_id", F.lit(0)) / 4096)))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).toPandas()
     if not len(sources):
         return (spark.createDataFrame([], "doc_id long, source string, size long, source_size long, target double, taken long"),
-                spark.createDataFrame([], "shard int, slot long, pass int, doc_id long, start long, stop long"))
+                spark.createDataFrame([], "shard int, slot long, pass int, doc_id long, start long, stop long"
+                                          + (", row long" if row_col else "")))
     plan = _plan(sources, weights, share, limit, block, shards, seed)
     known = spark.createDataFrame(plan.drop_duplicates("place")[
         ["place", "source", "source_size", "target", "take", "blocks"]].astype({"source": object}),
@@ -133,9 +136,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
               .join(offsets.alias("o"), F.col("d.source").eqNullSafe(F.col("o.source"))
                     & (F.col("d.bucket") == F.col("o.bucket")))
               .join(F.broadcast(known).alias("k"), F.col("d.source").eqNullSafe(F.col("k.source")))
-              .select("doc_id", F.col("d.source").alias("source"), "size", "h", "place", "source_size", "target",
+              .select("row", "doc_id", F.col("d.source").alias("source"), "size", "h", "place", "source_size", "target",
                       (F.col("offset") + F.col("inside")).alias("begin")))
-    placed = materialize(placed.withColumn("row", F.monotonically_increasing_id()))
+    placed = materialize(placed)
     pieces = (placed.where("size > 0")
               .withColumn("block", F.explode(F.expr(f"sequence(begin div {block}, (begin + size - 1) div {block})")))
               .select("row", "doc_id", "h", "place", "block",
@@ -177,7 +180,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     taken = spans.groupBy("row").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
     per_doc = (placed.join(taken, "row", "left")
                .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
-    return per_doc, spans.drop("row", "h")
+    return per_doc, spans.drop("h") if row_col else spans.drop("row", "h")
 
 
 def _cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -197,13 +200,14 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> str:
     return "\n".join(text[words[a][0]:words[b - 1][1]] for a, b in joined)
 
 
-def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                row_col: str | None = None) -> DataFrame:
     """The mixture as texts: one row per text and pass over its source, with the columns of ``docs``.
 
     ``spans`` is the second table of ``mix``. A text taken whole is unchanged;
     of others the taken stretches remain, in order, one per line. Texts that
-    the mixture does not take have no row. Every id should occur once in
-    ``docs``; where one repeats, each of its rows is cut alike.
+    the mixture does not take have no row. Where ids are null or repeat, name the
+    ``row_col`` that ``mix`` was given: without it rows are found by their ids.
     """
     ship_package(docs.sparkSession)
 
@@ -211,7 +215,7 @@ def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_cut(t, [(s["start"], s["stop"]) for s in p]) for t, p in zip(text, spans)])
 
-    taken = (spans.groupBy(F.col("doc_id").alias("_id"), "pass")
+    taken = (spans.groupBy(F.col("row" if row_col else "doc_id").alias("_id"), "pass")
              .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans")))
-    joined = docs.join(taken, docs[id_col] == taken["_id"])
+    joined = docs.join(taken, docs[row_col or id_col] == taken["_id"])
     return joined.withColumn(text_col, cut(text_col, "_spans")).select(*docs.columns)

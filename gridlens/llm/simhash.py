@@ -43,16 +43,20 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fp`` of each row's whole text."""
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                 row_col: str | None = None) -> DataFrame:
+    """``doc_id``, the signed 64-bit ``fp`` of each row's whole text and, if named, the row key."""
+    key = [row_col] if row_col else []
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             values = np.array([fingerprint(t, shingle) for t in utf8(batch.column(1))], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values), *batch.columns[2:]],
+                                             names=["doc_id", "fp", *key])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col), *(F.col(c).cast("long") for c in key)).mapInArrow(
+        run, ", ".join(f"`{c}` long" for c in ["doc_id", "fp", *key]))
 
 
 def covering_masks(radius: int = 2) -> list[int]:
@@ -101,7 +105,8 @@ def links(nodes: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
     return pairs.unionByName(stars)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                    row_col: str | None = None) -> DataFrame:
     """Fingerprint and component of every row; fingerprints link at two or fewer differing bits.
 
     Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
@@ -109,12 +114,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     collapsed to one fingerprint before any comparison. Null and blank texts
     have fingerprint zero and link like any other; repeated rows come back as
     often as they came in; a row with a null id gets a row but gives its id to
-    no component. An empty table gives an empty result.
+    no component. Different texts under one id stay apart; ``row_col`` names a
+    stored key that tells such rows apart and is returned too. An empty table
+    gives an empty result.
     """
-    fps = materialize(fingerprints(docs, id_col, text_col, shingle))
-    nodes = materialize(fps.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    roots = components(links(nodes.where("node is not null")))
-    named = (nodes.join(roots, "node", "left")
-             .select("fp", F.coalesce("root", "node").alias("component_id")))
+    fps = materialize(fingerprints(docs, id_col, text_col, shingle, row_col))
+    # Nodes are numbered in the order of their smallest ids, which several may share.
+    nodes = materialize(fps.groupBy("fp").agg(F.min("doc_id").alias("id")).sort("id", "fp")
+                        .withColumn("node", F.monotonically_increasing_id()))
+    roots = components(links(nodes.where("id is not null").select("fp", "node")))
+    first = roots.join(nodes.select(F.col("node").alias("root"), F.col("id").alias("first")), "root").select("node", "first")
+    named = (nodes.join(first, "node", "left")
+             .select("fp", F.coalesce("first", "id").alias("component_id")))
     return (fps.join(named, "fp")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select(*([row_col] if row_col else []), "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))

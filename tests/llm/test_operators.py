@@ -237,3 +237,15 @@ def test_search_fills_all_ranks_when_the_query_repeats(spark, copies):
     rows = [(1, "red green blue")] * copies + [(10 + i, "red green" + " x" * i) for i in range(12)]
     best = bm25.search(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1, k=10).collect()
     assert [r.doc_id for r in sorted(best, key=lambda r: r["rank"])] == list(range(10, 20))
+
+
+def test_pipeline_keeps_texts_without_or_with_repeated_ids(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(900)}" for _ in range(40)) for _ in range(5))
+    rows = [(3, a), (5, a), (5, b), (5, c), (7, c), (None, d), (None, e)]
+    df = spark.createDataFrame([(i, t, None, "s", len(t)) for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == sorted([(3, a), (5, b), (5, c), (0, d), (0, e)])
+    mixed = {(r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, kept, "").collect()}
+    assert {(3, a), (5, b), (5, c), (None, d), (None, e)} <= mixed
