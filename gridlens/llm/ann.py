@@ -125,16 +125,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     size = rows.groupBy(F.size("vec").alias("d")).count().orderBy(F.desc("count"), "d").first()
     if size is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dims, total = size
+    dims = size["d"]
     rows = rows.where(F.size("vec") == dims)
-    split = total / (2 * Hashing(dims).padded * bucket_size)
-    second = 1 if split <= 1 else min(2 * Hashing(dims).padded, 1 << int(np.ceil(np.log2(2 * split))))
-    h = Hashing(dims, tables, probes, second)
 
     by_id = Window.partitionBy("vec").orderBy("vec_id")
     stand_ins = (rows.select("vec", "vec_id").withColumn("r", F.row_number().over(by_id)).where(F.col("r") <= k + 1)
                  .groupBy("vec").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("ids")))
     stand_ins = materialize(stand_ins)
+    total = stand_ins.count()  # what buckets hold: copies are hashed once
+    split = total / (2 * Hashing(dims).padded * bucket_size)
+    second = 1 if split <= 1 else min(2 * Hashing(dims).padded, 1 << int(np.ceil(np.log2(2 * split))))
+    h = Hashing(dims, tables, probes, second)
     asked = materialize(rows.where("q").join(stand_ins.select("vec", "node"), "vec").select("vec_id", "node", "vec"))
     queries = asked.groupBy("node").agg(F.first("vec").alias("vec"))
 

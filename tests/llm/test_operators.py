@@ -232,13 +232,6 @@ def test_one_batch_trains_both_kinds_of_context(spark):
     assert classes[:maxent.CONTEXTS].any() and classes[maxent.CONTEXTS:].any()
 
 
-@pytest.mark.parametrize("copies", [2, 15])
-def test_search_fills_all_ranks_when_the_query_repeats(spark, copies):
-    rows = [(1, "red green blue")] * copies + [(10 + i, "red green" + " x" * i) for i in range(12)]
-    best = bm25.search(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1, k=10).collect()
-    assert [r.doc_id for r in sorted(best, key=lambda r: r["rank"])] == list(range(10, 20))
-
-
 def test_pipeline_keeps_texts_without_or_with_repeated_ids(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     rng = random.Random(8)
@@ -249,3 +242,21 @@ def test_pipeline_keeps_texts_without_or_with_repeated_ids(spark):
     assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == sorted([(3, a), (5, b), (5, c), (0, d), (0, e)])
     mixed = {(r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, kept, "").collect()}
     assert {(3, a), (5, b), (5, c), (None, d), (None, e)} <= mixed
+
+
+@pytest.mark.parametrize("copies", [2, 15])
+def test_search_fills_all_ranks_when_the_query_repeats(spark, copies):
+    rows = [(1, "red green blue")] * copies + [(10 + i, "red green" + " x" * i) for i in range(12)]
+    best = bm25.search(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1, k=10).collect()
+    assert [r.doc_id for r in sorted(best, key=lambda r: r["rank"])] == list(range(10, 20))
+
+
+def test_nearest_is_exact_among_few_vectors_with_many_copies(spark):
+    x = np.random.default_rng(6).normal(size=(300, 64)).round(2)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    copies = df.where("vec_id = 299").select(F.explode(F.sequence(F.lit(1000), F.lit(12000))).alias("vec_id"), "embedding")
+    got = ann.nearest(df.unionByName(copies), F.col("vec_id") < 40, k=5).collect()
+    for q in range(40):
+        scores = x @ x[q]
+        want = sorted(np.concatenate([np.delete(scores, q), np.full(5, scores[299])]))[-5:]
+        assert np.allclose(sorted(r.score for r in got if r.query_id == q), want)
