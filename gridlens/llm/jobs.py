@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import ann, bm25, bpe, chat, html, maxent, mixture, simhash, toxicity, urls
+from gridlens.llm import (ann, bm25, bpe, chat, html, maxent, merkle, mixture, sharding, simhash, toxicity, urls,
+                          whitening)
+from gridlens.llm.numbering import numbered
 from gridlens.sources.tables import load
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -91,3 +93,45 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_windows(conversations: DataFrame) -> DataFrame:
     """Turn and loss digests of every conversation, read back from its training windows."""
     return chat.read_back(chat.format_windows(conversations))
+
+
+def sharded_texts(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Shard and place in it of every document, and the shard it would have with one more.
+
+    The id alone decides the shard; a document without an id goes by its text. The shard
+    added last opens a region of its own, so no document moves between old shards.
+    """
+    docs = load(spark, data_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.col("text_crc32").cast("string")))
+    now = sharding.even_shards(shards)
+    grown = [*now, sharding.Shard(shards, "new", "new")]
+    placed = sharding.place(sharding.place(docs, now, key), grown, key, out_col="grown_shard")
+    return (numbered(placed, "shard", ["doc_id", "text_crc32"])
+            .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
+                    F.col("position").alias("slot"), "grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one row each."""
+    rows, found = whitening.whiten(load(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    explained = F.array(*[F.lit(float(e)) for e in (found.explained if found else [])]).cast("array<double>")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("_i", "whitened"))
+            .select("vec_id", (F.col("_i") + 1).alias("component"), F.lit(found.count if found else 0).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("_i")).alias("explained"),
+                    F.lit(found.identity_error if found else 0.0).alias("identity_error")))
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in the dataset's Merkle tree, checked after a third of all texts were lower-cased."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = merkle.field_digest([*fields, F.translate("text", capitals, capitals.lower())])
+    leaves = load(spark, data_dir, "documents").select(
+        "doc_id", "lang", merkle.field_digest([*fields, F.col("text")]).alias("leaf"), F.when(fold(F.col("doc_id"), 3) == 0, changed).alias("changed"))
+    proofs = merkle.manifest(leaves, "lang", "doc_id", keep=["doc_id", "changed"])
+    siblings = F.array_join(F.transform("path", lambda at: F.concat(at["left"], at["right"])), "")
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          merkle.fold(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -1,0 +1,35 @@
+"""Row numbers inside groups of any size, without gathering a group in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridlens.session import materialize
+
+_INDEX_BITS = 33  # of a monotonically increasing id; the bits above hold the partition
+
+
+def numbered(rows: DataFrame, group: str, order: list[str | Column]) -> DataFrame:
+    """``rows`` with ``position``, from 0 in every ``group`` along ``order``, and the group's ``group_size``.
+
+    Rows are spread by ranges of group and order, so a group that holds most of
+    the table lies in many partitions. A row's place inside its partition comes from the
+    sorted partition itself; only one count per group and partition is added to
+    it. Rows that tie in ``order`` are numbered in any order. ``group`` must not
+    hold nulls. The numbered rows are stored once, so a repeated task cannot
+    number them differently.
+    """
+    keyed = rows.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(group), *order, F.col("_tie")]
+    stored = materialize(keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")
+                         .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", _INDEX_BITS)
+    runs = stored.groupBy(group, part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(group, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                       F.sum("_n").over(whole).alias("group_size"))
+    return (stored.withColumn("_part", part).join(runs, [group, "_part"])
+            .withColumn("position", F.col("_at") - F.col("_first") + F.col("_before"))
+            .drop("_at", "_part", "_first", "_before"))
