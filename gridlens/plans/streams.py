@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans.daily_series import DAILY_CTE, DAILY_TOTALS_SQL, daily
 from gridlens.session import shared_dir
-from gridlens.sources.tables import load, replace_table, table_path
+from gridlens.sources.stored import StoredTable
+from gridlens.sources.tables import load, table_path
 from gridlens.streaming import daily as SD
 
 
@@ -57,5 +58,6 @@ def stream_meter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table of all meters, written once the stream has processed all input."""
     out = shared_dir(spark, "stream-meter-status")
     SD.run_daily_stream(spark, _source(data_dir), f"{out}/tables", f"{out}/checkpoint")
-    replace_table(SD.meter_status(spark, f"{out}/tables"), f"{out}/status")
-    return spark.read.parquet(f"{out}/status")
+    status = StoredTable(spark, f"{out}/status")
+    status.replace(SD.meter_status(spark, f"{out}/tables"))
+    return status.read()

@@ -1,26 +1,30 @@
 """Structured Streaming: daily totals and alerts kept current as exports arrive.
 
-Raw export rows stream in with the batch validation rules. Every micro-batch
-stores its new readings by reading day, leaving out ids already stored for that
-day, and then sums the meter-days it touched again from the stored readings. So
-copies count once and late rows always count, in whatever order files arrive and
-however late, and no state grows with the stream. Each micro-batch writes into
-folders named by its batch id and overwrites them if it is replayed after a
-failure; the current table is the latest value per key. That makes restarts from
-the checkpoint exactly-once in effect.
+Raw export rows stream in with the batch validation rules. Every micro-batch stores
+its new readings by calendar month, leaving out ids already stored for those months,
+and adds what it brings to each meter-day to a log of changes. So copies count once
+and late rows always count, in whatever order files arrive and however late, no state
+grows with the stream, and earlier readings are never summed again. A load adds about
+one file for each month it touches, however many days that is, and small files are
+packed as they gather.
+
+Each table takes a numbered micro-batch once, so one that is replayed after a failure
+changes nothing that it had already written. That makes restarts from the checkpoint
+exactly-once in effect.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import labels
-from gridlens.sources.meter_exports import EXPORT_SCHEMA, clean_readings, reading_rejects
-from gridlens.sources.tables import path_exists
+from gridlens.sources.meter_exports import EXPORT_SCHEMA, REJECT_COLUMNS, distinct_exports, validate_exports
+from gridlens.sources.stored import StoredTable
 
-READINGS = ("reading_id long, meter_id long, ts timestamp_ntz, kwh double, received_at timestamp_ntz, "
-            "batch long, day date")
+# Files of one month, or of the whole change log, that are joined once they have gathered.
+LOOSE_FILES = 16
 
 
 def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,48 +61,65 @@ def alert_rows(totals: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 class ExportSink:
-    """foreachBatch writer of readings, rejects, changed totals and alerts, idempotent per batch id."""
+    """foreachBatch writer of readings, rejects, changes of daily totals and alerts; each takes a batch once."""
 
     def __init__(self, out_dir: str, thresholds: DataFrame | None = None):
         self.out_dir = out_dir
         self.thresholds = thresholds
 
-    def _write(self, rows: DataFrame, table: str, batch_id: int, *by: str) -> None:
-        rows.write.mode("overwrite").partitionBy(*by).parquet(f"{self.out_dir}/{table}/batch={batch_id}")
-
     def __call__(self, exports: DataFrame, batch_id: int) -> None:
         spark = exports.sparkSession
-        self._write(reading_rejects(exports), "rejects", batch_id)
-        clean = clean_readings(exports).select("reading_id", "meter_id", "ts", "kwh", "received_at",
-                                              F.to_date("ts").alias("day"))
-        # Only the days of this batch are read again; their number is bounded by the calendar.
-        days = [r["day"] for r in clean.select("day").distinct().collect()]
-        path = f"{self.out_dir}/readings"
-        if path_exists(spark, path):
-            clean = clean.join(self._stored(spark, path, days).where(F.col("batch") < batch_id)
-                               .select("day", "reading_id"), ["day", "reading_id"], "left_anti")
-        self._write(clean, "readings", batch_id, "day")
-        stored = self._stored(spark, path, days).where(F.col("batch") <= batch_id)
-        touched = stored.where(F.col("batch") == batch_id).select("meter_id", "day").distinct()
-        changed = (stored.join(touched, ["meter_id", "day"], "left_semi").groupBy("meter_id", F.col("day").alias("date"))
-                   .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings"), F.max("ts").alias("last_ts"),
-                        F.max_by("kwh", F.struct("ts", "received_at", "reading_id")).alias("last_kwh"),
-                        F.max("received_at").alias("last_received_at"))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        self._write(changed, "totals", batch_id)
-        if self.thresholds is not None:
-            totals = spark.read.schema(changed.schema).parquet(f"{self.out_dir}/totals/batch={batch_id}")
-            self._write(alert_rows(totals, self.thresholds).withColumn("batch_id", F.lit(batch_id)), "alerts", batch_id)
+        table = lambda name: StoredTable(spark, f"{self.out_dir}/{name}")
+        checked = validate_exports(distinct_exports(exports)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejects = checked.where(F.col("reason").isNotNull()).withColumnRenamed("global_active_power", "raw_value")
+            table("rejects").append(rejects.select(*REJECT_COLUMNS), batch=batch_id)
+            readings = table("readings")
+            if not readings.holds_batch(batch_id):
+                clean = checked.where(F.col("reason").isNull()).select(
+                    "reading_id", "meter_id", "ts", "kwh", "received_at", F.trunc("ts", "month").alias("month"))
+                readings.append(self._unseen(clean, readings), ["month"], batch=batch_id)
+        finally:
+            checked.unpersist()
+        totals = table("totals")
+        if not totals.holds_batch(batch_id):
+            totals.append(day_changes(readings.read(batch_id)), batch=batch_id)
+        if self.thresholds is not None and not (alerts := table("alerts")).holds_batch(batch_id):
+            touched = totals.read(batch_id).select("meter_id", "date").distinct()
+            now = day_totals(totals.read().join(touched, ["meter_id", "date"], "left_semi"))
+            alerts.append(alert_rows(now, self.thresholds).withColumn("batch_id", F.lit(batch_id)), batch=batch_id)
+        for name in ("readings", "totals", "rejects"):
+            table(name).pack(least_files=LOOSE_FILES)
 
     @staticmethod
-    def _stored(spark: SparkSession, path: str, days: list) -> DataFrame:
-        return spark.read.schema(READINGS).parquet(path).where(F.col("day").isin(days))
+    def _unseen(clean: DataFrame, readings: StoredTable) -> DataFrame:
+        """``clean`` without ids stored earlier; a copy has its original's month, so only these months are read."""
+        if not readings.exists():
+            return clean
+        months = [r["month"] for r in clean.select("month").distinct().collect()]
+        stored = readings.read().where(F.col("month").isin(months)).select("month", "reading_id")
+        return clean.join(stored, ["month", "reading_id"], "left_anti")
+
+
+def day_changes(readings: DataFrame) -> DataFrame:
+    """What ``readings`` add to every meter-day: energy, count, the last reading and the last arrival."""
+    return (readings.groupBy("meter_id", F.to_date("ts").alias("date"))
+            .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("n_readings"),
+                 F.max(F.struct("ts", "received_at", "reading_id", "kwh")).alias("last"),
+                 F.max("received_at").alias("last_received_at")))
+
+
+def day_totals(changes: DataFrame) -> DataFrame:
+    """The totals that all changes of a meter-day add up to."""
+    return (changes.groupBy("meter_id", "date")
+            .agg(F.sum("kwh").alias("kwh"), F.sum("n_readings").alias("n_readings"), F.max("last").alias("last"),
+                 F.max("last_received_at").alias("last_received_at")))
 
 
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     """The latest row per key of a change log."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id", "batch")
+    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
 
 def run_daily_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
@@ -106,16 +127,16 @@ def run_daily_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_
                      timeout_s: float | None = None) -> None:
     """Process everything available in ``source`` and stop (``availableNow``).
 
-    Keeps the readings under ``out_dir/readings``, writes the totals change log under ``out_dir/totals``, the alerts change
-    log under ``out_dir/alerts`` when thresholds are given, and quarantined
-    rows under ``out_dir/rejects``. Progress lives in ``checkpoint_dir``; a
+    Keeps four stored tables in ``out_dir``: ``readings``, the changes of daily
+    ``totals``, quarantined ``rejects`` and, when thresholds are given, ``alerts``. Progress lives in ``checkpoint_dir``; a
     later call with the same folders continues where this one stopped.
     """
     if thresholds is not None:
         # Written once, so micro-batches join a stored table instead of
         # recomputing every meter's history.
-        thresholds.write.mode("overwrite").parquet(f"{out_dir}/thresholds")
-        thresholds = spark.read.parquet(f"{out_dir}/thresholds")
+        stored = StoredTable(spark, f"{out_dir}/thresholds")
+        stored.replace(thresholds)
+        thresholds = stored.read()
     query = (export_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(ExportSink(out_dir, thresholds)).option("checkpointLocation", f"{checkpoint_dir}/exports")
              .trigger(availableNow=True).start())
@@ -126,27 +147,27 @@ def run_daily_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest daily totals from the change log."""
-    log = spark.read.parquet(f"{out_dir}/totals")
-    return latest(log, ["meter_id", "date"]).select("meter_id", "date", "kwh", "n_readings")
+    """The latest daily totals."""
+    return day_totals(StoredTable(spark, f"{out_dir}/totals").read()).select("meter_id", "date", "kwh", "n_readings")
 
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Meter-days whose latest total is above the threshold."""
-    log = spark.read.parquet(f"{out_dir}/alerts")
+    log = StoredTable(spark, f"{out_dir}/alerts").read()
     return (latest(log, ["meter_id", "date"]).where("above")
             .select("meter_id", "date", "kwh", "threshold", "deviation_pct", "severity"))
 
 
 def current_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined rows written by the stream, one per reading id."""
-    return spark.read.parquet(f"{out_dir}/rejects").dropDuplicates(["reading_id"])
+    return StoredTable(spark, f"{out_dir}/rejects").read().dropDuplicates(["reading_id"])
 
 
 def meter_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each meter's latest reading, its energy so far that day and the latest arrival of any of its readings."""
-    days = latest(spark.read.parquet(f"{out_dir}/totals"), ["meter_id", "date"])
+    days = day_totals(StoredTable(spark, f"{out_dir}/totals").read())
     return (days.groupBy("meter_id")
-                .agg(F.max_by(F.struct("last_ts", "last_kwh", F.col("kwh").alias("day_kwh")), "date").alias("_s"),
+                .agg(F.max_by(F.struct(F.col("last.ts").alias("last_ts"), F.col("last.kwh").alias("last_kwh"),
+                                       F.col("kwh").alias("day_kwh")), "date").alias("_s"),
                      F.max("last_received_at").alias("last_received_at"))
                 .select("meter_id", "_s.*", "last_received_at"))
