@@ -16,7 +16,8 @@ from gridlens.plans.daily_series import daily
 from gridlens.plans.guidance import vector_table
 from gridlens.session import materialize
 from gridlens.sources import uploads as U
-from gridlens.sources.tables import load, replace_table
+from gridlens.sources.stored import StoredTable
+from gridlens.sources.tables import load
 
 RETRIEVE_K = 3
 
@@ -182,7 +183,6 @@ def store_upload_analysis(spark: SparkSession, lines: DataFrame, table_path: str
     summary.
     """
     analyzed = analyzed_uploads(lines)
-    replace_table(analyzed, table_path)
-    stored = spark.read.parquet(table_path)
+    stored = StoredTable(spark, table_path).replace(analyzed)
     status = U.upload_status(lines).select("file_id", "status")
     return status.join(upload_summaries(stored), "file_id", "left")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridlens.operators import settlement as ST
 from gridlens.plans.daily_series import DAILY_CTE, clean, daily, exports
 from gridlens.sources import meter_exports as mx
-from gridlens.sources.tables import load, replace_table
+from gridlens.sources.stored import StoredTable
+from gridlens.sources.tables import load
 
 SETTLED_CTE = DAILY_CTE + """,
 settled AS (
@@ -49,8 +50,7 @@ def settle_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_settled_readings(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Replace the settled readings table, partitioned by month, and return it as stored."""
     settled = settle_readings(spark, data_dir).withColumn("month", F.trunc("ts", "month"))
-    replace_table(settled, path, partition_by=["month"])
-    return spark.read.parquet(path)
+    return StoredTable(spark, path).replace(settled, ["month"])
 
 
 def monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:

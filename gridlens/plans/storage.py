@@ -1,9 +1,9 @@
 """Jobs that write stored tables.
 
-Every replacement is staged (written to a fresh folder, then copied over the
-target), so no job overwrites a table it is reading. Replacing one source's
-forecasts rewrites only that source's partition. Publishing is logged as a
-batch: PENDING first, COMPLETED only after the write, FAILED on error.
+Every change becomes visible at once, as the table's next version. Replacing one
+source's forecasts rewrites only that source's partition, and publishing only the
+months it touches. Publishing is logged as a batch: PENDING first, COMPLETED only
+after the write, FAILED on error.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from gridlens.plans import forecast_tables as FT
 from gridlens.plans import inspections as IP
 from gridlens.session import materialize, shared_dir
 from gridlens.sources import meter_exports as mx
-from gridlens.sources.tables import (append_rows, assert_unique, load, path_exists, replace_partitions,
-                                     replace_table)
+from gridlens.sources.stored import StoredTable
+from gridlens.sources.tables import assert_unique, load
 
 
 def ingest_exports(spark: SparkSession, data_dir: str, clean_path: str, rejects_path: str) -> None:
@@ -30,13 +30,12 @@ def ingest_exports(spark: SparkSession, data_dir: str, clean_path: str, rejects_
 
 def store_daily_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Replace the fleet's daily feature table as a whole and return it as stored."""
-    replace_table(DS.daily_features(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return StoredTable(spark, path).replace(DS.daily_features(spark, data_dir))
 
 
 def store_source_partitioned(df: DataFrame, path: str) -> None:
     """Write a forecast table partitioned by ``source``."""
-    replace_table(df, path, partition_by=["source"])
+    StoredTable(df.sparkSession, path).replace(df, ["source"])
 
 
 def replace_source_forecasts(spark: SparkSession, path: str, report_path: str,
@@ -45,46 +44,49 @@ def replace_source_forecasts(spark: SparkSession, path: str, report_path: str,
 
     The per-meter report of rows removed and added is written to
     ``report_path`` before the table changes; then only the source's
-    partition is rewritten (dynamic partition overwrite). Returns the report.
+    partition is rewritten. Returns the report.
     """
-    stored = spark.read.parquet(path)
-    result, report = FC.replace_source(stored, source)
-    replace_table(report, report_path)
-    replace_partitions(result.where(F.col("source") == source), path, ["source"])
-    return spark.read.parquet(report_path)
+    result, report = FC.replace_source(StoredTable(spark, path).read(), source)
+    report = StoredTable(spark, report_path).replace(report)
+    _replace_source(spark, path, result.where(F.col("source") == source), source)
+    return report
+
+
+def _replace_source(spark: SparkSession, path: str, rows: DataFrame, source: str) -> None:
+    """Make ``rows`` the only ones of ``source`` in the table at ``path``, which is partitioned by it."""
+    StoredTable(spark, path).replace_partitions(rows, spark.createDataFrame([(source,)], "source string"))
 
 
 def merge_source_rows(stored: DataFrame, new: DataFrame, source: str) -> DataFrame:
-    """Stored rows with the source's rows of every meter in ``new`` replaced by ``new``."""
+    """The source's rows, those of every meter in ``new`` replaced by ``new``."""
     meters = new.select("meter_id").distinct()
     own = F.col("source").eqNullSafe(F.lit(source))
-    others = stored.where(~own)
-    kept = stored.where(own).join(meters, "meter_id", "left_anti")
-    return others.unionByName(kept).unionByName(new.select(*stored.columns))
+    return stored.where(own).join(meters, "meter_id", "left_anti").unionByName(new.select(*stored.columns))
 
 
 def store_sequence_forecast(spark: SparkSession, data_dir: str, forecasts_path: str) -> DataFrame:
     """Replace the LSTM rows of every meter that got a new forecast; others stay.
 
     Meters with too little history get no forecast, so their stored rows are
-    untouched. The table is replaced through a staged copy.
+    untouched; only the LSTM partition of the table is rewritten.
     """
     from gridlens.operators import modelling as M
-    stored = spark.read.parquet(forecasts_path).select(*FC.FORECAST_COLUMNS)
+    stored = StoredTable(spark, forecasts_path).read()
     last = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
     new = materialize(M.sequence_forecast(DS.daily(spark, data_dir))).select(
         (F.monotonically_increasing_id() + last + 1).alias("row_id"), "meter_id", "date",
         F.col("kwh").alias("total_active_pow"), "source",
         F.current_timestamp().cast("timestamp_ntz").alias("written_at"))
-    replace_table(merge_source_rows(stored, new, FC.SEQUENCE), forecasts_path)
-    return spark.read.parquet(forecasts_path)
+    _replace_source(spark, forecasts_path, merge_source_rows(stored, new, FC.SEQUENCE), FC.SEQUENCE)
+    return StoredTable(spark, forecasts_path).read()
 
 
 def dedupe_forecast_table(spark: SparkSession, path: str) -> DataFrame:
     """Remove repeated boosted rows from the stored table; return removed and remaining counts."""
-    stored = spark.read.parquet(path)
+    table = StoredTable(spark, path)
+    stored = table.read()
     report = FC.dedupe_report(stored).collect()
-    replace_table(FC.dedupe_forecasts(stored), path)
+    table.replace(FC.dedupe_forecasts(stored))
     return spark.createDataFrame(report)
 
 
@@ -93,27 +95,43 @@ def export_daily_json(spark: SparkSession, data_dir: str, out_path: str) -> None
     FT.export_daily_json(spark, data_dir).select("json").write.mode("overwrite").text(out_path)
 
 
+def store_published(df: DataFrame, path: str) -> None:
+    """Store a published table at ``path``, partitioned by the ``month`` of its dates."""
+    StoredTable(df.sparkSession, path).replace(df.withColumn("month", F.trunc("date", "month")), ["month"])
+
+
+def _touched_months(forecasts: DataFrame) -> DataFrame:
+    """The months in which publishing ``forecasts`` can remove or add rows: ``month``, one row each."""
+    spans = FC.boosted_by_day(forecasts).groupBy("meter_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))
+    return spans.select(F.explode(months).alias("month")).distinct()
+
+
 def publish_forecasts(spark: SparkSession, published_path: str, forecasts: DataFrame, batches_path: str) -> DataFrame:
     """Publish the latest boosted forecasts, logged as one batch per meter; returns the batches.
 
-    Every batch logs PENDING first. The new table is checked for unique
-    (meter, date, version) before writing, written staged, and only then are
-    the batches marked COMPLETED; any failure marks them FAILED.
+    Every batch logs PENDING first. The new rows are checked for unique
+    (meter, date, version) before the table changes, and only then are
+    the batches marked COMPLETED; any failure marks them FAILED. Only the months
+    from a meter's first to its last new date are read and rewritten.
     """
-    log = spark.read.parquet(batches_path) if path_exists(spark, batches_path) else None
-    published = spark.read.parquet(published_path)
-    kept, added = FC.published_parts(published, forecasts)
-    removed = published.select("meter_id", "date").exceptAll(kept.select("meter_id", "date"))
-    batches = materialize(B.plan_batches(added.where(F.col("meter_id").isNotNull()), removed, B.free_second(log)))
-    append_rows(B.batch_events(batches, "PENDING"), batches_path)
+    table, log = StoredTable(spark, published_path), StoredTable(spark, batches_path)
+    months = materialize(_touched_months(forecasts))
+    published = table.read()
+    here = published.where(F.col("month").isin([r["month"] for r in months.collect()]))
+    kept, added = FC.published_parts(here, forecasts)
+    removed = here.select("meter_id", "date").exceptAll(kept.select("meter_id", "date"))
+    second = B.free_second(log.read() if log.exists() else None)
+    batches = materialize(B.plan_batches(added.where(F.col("meter_id").isNotNull()), removed, second))
+    log.append(B.batch_events(batches, "PENDING"))
     try:
-        result = _published(published, forecasts)
+        result = kept.unionByName(_new_rows(published, added), allowMissingColumns=True)
         assert_unique(result, ["meter_id", "date", "model_version"])
-        replace_table(result, published_path)
+        table.replace_partitions(result, months)
     except Exception:
-        append_rows(B.batch_events(batches, "FAILED"), batches_path)
+        log.append(B.batch_events(batches, "FAILED"))
         raise
-    append_rows(B.batch_events(batches, "COMPLETED"), batches_path)
+    log.append(B.batch_events(batches, "COMPLETED"))
     return batches
 
 
@@ -123,10 +141,11 @@ def publish_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     The batch log is copied as well, so the stored tables stay as they are.
     """
     out = shared_dir(spark, "publish")
-    load(spark, data_dir, "published_forecasts").write.parquet(f"{out}/published")
-    load(spark, data_dir, "batch_events").write.parquet(f"{out}/batches")
+    store_published(load(spark, data_dir, "published_forecasts"), f"{out}/published")
+    log = StoredTable(spark, f"{out}/batches")
+    log.replace(load(spark, data_dir, "batch_events"))
     batches = publish_forecasts(spark, f"{out}/published", FT.forecast_rows(spark, data_dir), f"{out}/batches")
-    status = B.batch_status(spark.read.parquet(f"{out}/batches")).select("batch_id", "status")
+    status = B.batch_status(log.read()).select("batch_id", "status")
     return batches.join(status, "batch_id").select("meter_id", "batch_id", "status", "total_predictions",
                                                    "first_date", "last_date", "n_removed")
 
@@ -134,19 +153,18 @@ def publish_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_image_files(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the image table to ``path`` without the files that no remaining inspection uses, and return it."""
     images = load(spark, data_dir, "equipment_images")
-    replace_table(images.join(IP.purge_image_files(spark, data_dir), "path", "left_anti").select(*images.columns), path)
-    return spark.read.parquet(path)
+    kept = images.join(IP.purge_image_files(spark, data_dir), "path", "left_anti").select(*images.columns)
+    return StoredTable(spark, path).replace(kept)
 
 
-def _published(published: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The published table with all its columns; new rows get new ids and the current time."""
-    kept, added = FC.published_parts(published, forecasts)
+def _new_rows(published: DataFrame, added: DataFrame) -> DataFrame:
+    """``added`` with their month, new ids and the current time, where the published table has these columns."""
     if "id" in published.columns:
         last = published.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         added = materialize(added).withColumn("id", F.monotonically_increasing_id() + last + 1)
     now = F.current_timestamp().cast("timestamp_ntz")
     added = added.withColumns({c: now for c in ("created_at", "updated_at") if c in published.columns})
-    return kept.unionByName(added, allowMissingColumns=True)
+    return added.withColumn("month", F.trunc("date", "month"))
 
 
 def store_forecasts(forecast: DataFrame, forecasts_path: str, costs_path: str, source: str) -> None:
@@ -160,11 +178,11 @@ def store_forecasts(forecast: DataFrame, forecasts_path: str, costs_path: str, s
                             F.col("predicted_cost"), F.col("kwh").alias("predicted_consumption"),
                             F.lit(source).alias("source"))
     for rows, path in ((fc, forecasts_path), (costs, costs_path)):
-        if path_exists(forecast.sparkSession, path):
-            stored = forecast.sparkSession.read.parquet(path).where(F.col("source") == source)
-            rows = rows.unionByName(stored.join(rows.select("meter_id").distinct(), "meter_id", "left_anti"),
-                                    allowMissingColumns=True)
-        replace_partitions(rows, path, ["source"])
+        spark = forecast.sparkSession
+        if (table := StoredTable(spark, path)).exists():
+            _replace_source(spark, path, merge_source_rows(table.read(), rows, source), source)
+        else:
+            table.replace(rows, ["source"])
 
 
 def forecast_status(spark: SparkSession, data_dir: str, forecast: DataFrame) -> DataFrame:
@@ -179,7 +197,30 @@ def forecast_status(spark: SparkSession, data_dir: str, forecast: DataFrame) ->
 
 
 def store_inspections(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the inspections table after all actions, staged, and return it."""
+    """Store the inspections table after all actions and return it."""
     merged = I.apply_actions(load(spark, data_dir, "inspections"), load(spark, data_dir, "inspection_actions"))
-    replace_table(merged, path)
-    return spark.read.parquet(path)
+    return StoredTable(spark, path).replace(merged)
+
+
+def pack_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Join the small files that loads left in the stored readings at ``path``.
+
+    Returns per month of the readings its number of rows, of loads (told apart by
+    the month in which readings were received) and of files before and after.
+    """
+    table = StoredTable(spark, path)
+    before = table.files()
+    table.pack()
+    counts = [(p.removeprefix("month="), before[p]["files"], f["files"]) for p, f in table.files().items()]
+    files = spark.createDataFrame(counts, "month string, files_before long, files_after long")
+    loads = (table.read().groupBy("month", F.trunc("received_at", "month").alias("load")).count()
+             .groupBy("month").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_loads")))
+    return (loads.join(files.withColumn("month", F.col("month").cast("date")), "month")
+            .select("month", "n_rows", "n_loads", "files_before", "files_after"))
+
+
+def stored_sizes(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """For each of ``names`` under ``folder``: whether such a table is stored, and how many rows a reader gets."""
+    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in names}
+    rows = [(name, t.exists(), t.read().count() if t.exists() else None) for name, t in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, is_stored boolean, n_rows long")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.numbers import parse_decimal
-from gridlens.sources.tables import path_exists
+from gridlens.sources.stored import StoredTable
 
 # Every cell of the export as landed; typed columns are parsed from the text.
 EXPORT_SCHEMA = T.StructType([
@@ -123,25 +123,30 @@ def readings_of_day(readings: DataFrame, day: str, ts_col: str = "ts") -> DataFr
     return readings.where((F.col(ts_col) >= start) & (F.col(ts_col) < end))
 
 
-def ingest_exports(exports: DataFrame, clean_path: str, rejects_path: str) -> dict:
-    """Write clean readings and rejects, appending only unseen reading ids.
+def unseen(clean: DataFrame, readings: StoredTable) -> DataFrame:
+    """``clean`` (with its ``month``) without the reading ids that ``readings`` holds.
 
-    Running it again, or after a stop, writes no reading twice: rows whose
-    ``reading_id`` is already stored are removed by an anti join before the
-    append, and each append is one committed Spark job. Clean readings are
-    stored partitioned by reading ``day``; a copy always has its original's
-    day, so the anti join only reads the stored days the new rows touch (a
-    list bounded by the calendar).
+    A copy has its original's month, so only the stored months that the new rows
+    touch are read (a list bounded by the calendar).
+    """
+    if not readings.exists():
+        return clean
+    months = [r["month"] for r in clean.select("month").distinct().collect()]
+    stored = readings.read().where(F.col("month").isin(months)).select("month", "reading_id")
+    return clean.join(stored, ["month", "reading_id"], "left_anti")
+
+
+def ingest_exports(exports: DataFrame, clean_path: str, rejects_path: str) -> None:
+    """Append clean readings, by the ``month`` they were taken in, and rejects to their stored tables.
+
+    Only unseen reading ids are added, so running it again, or after a stop, writes
+    no reading twice. A load adds about one file for each month it touches;
+    ``StoredTable.pack`` joins them.
     """
     spark = exports.sparkSession
-    clean = clean_readings(exports).withColumn("day", F.to_date("ts"))
-    if path_exists(spark, clean_path):
-        days = [r["day"] for r in clean.select("day").distinct().collect()]
-        seen = spark.read.schema(clean.schema).parquet(clean_path).where(F.col("day").isin(days)).select("day", "reading_id")
-        clean = clean.join(seen, ["day", "reading_id"], "left_anti")
-    clean.write.mode("append").partitionBy("day").parquet(clean_path)
+    readings, quarantine = StoredTable(spark, clean_path), StoredTable(spark, rejects_path)
+    readings.append(unseen(clean_readings(exports).withColumn("month", F.trunc("ts", "month")), readings), ["month"])
     rejects = reading_rejects(exports)
-    if path_exists(spark, rejects_path):
-        rejects = rejects.join(spark.read.schema(rejects.schema).parquet(rejects_path).select("reading_id"), "reading_id", "left_anti")
-    rejects.write.mode("append").parquet(rejects_path)
-    return {"clean": clean_path, "rejects": rejects_path}
+    if quarantine.exists():
+        rejects = rejects.join(quarantine.read().select("reading_id"), "reading_id", "left_anti")
+    quarantine.append(rejects)

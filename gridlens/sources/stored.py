@@ -147,12 +147,16 @@ class StoredTable:
         self._publish(old, schema=old.schema or df.schema.jsonValue(), by=by, folders=old.folders + new,
                       batch=old.batch if batch is None else batch)
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace all rows, and the columns. ``df`` may read the table itself."""
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace all rows, and the columns, and return them as stored. ``df`` may read the table itself.
+
+        Without ``partition_by`` the table keeps the partitions it has.
+        """
         old = self._version()
         by = old.by if partition_by is None else list(partition_by)
         new = self._write(df.hint("rebalance", *by) if by else df, by)
         self._publish(old, schema=df.schema.jsonValue(), by=by, folders=new)
+        return self.read()
 
     def replace_partitions(self, df: DataFrame, partitions: DataFrame) -> None:
         """Replace the rows of the partitions that ``partitions`` lists, one row each, with ``df``.

@@ -1,19 +1,10 @@
-"""Reading and writing stored tables.
-
-A table is a Parquet folder. Replacing a table is staged: the new rows are
-written to a fresh folder first and only then copied over the target, so a
-job never overwrites a path it is still reading.
-"""
+"""Reading the Parquet tables that jobs are given. Tables that jobs write are in ``stored``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import shared_dir
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet folder of table ``name`` under ``data_dir``."""
@@ -43,65 +34,6 @@ def read_table(spark: SparkSession, path: str, where: dict | Column | None = Non
     return df
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to the table at ``path``."""
-    df.write.mode("append").parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns by which the table at ``path`` is partitioned; none if it does not exist."""
-    names: list[str] = []
-    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    while fs.exists(at):
-        at = next((s.getPath() for s in fs.listStatus(at) if s.isDirectory() and "=" in s.getPath().getName()), None)
-        if at is None:
-            break
-        names.append(at.getName().split("=")[0])
-    return names
-
-
-def _staged(df: DataFrame, write: Callable[[DataFrame], None]) -> None:
-    """Hand ``write`` a complete copy of ``df``, and remove the copy once it is written.
-
-    ``df`` may read the table that ``write`` overwrites. Should writing fail, the
-    copy stays and the error names its folder, so no row is lost.
-    """
-    spark = df.sparkSession
-    staging = shared_dir(spark, "staging")
-    df.write.parquet(staging)
-    try:
-        write(spark.read.schema(df.schema).parquet(staging))
-    except Exception as error:
-        error.add_note(f"the complete new rows are kept in {staging}")
-        raise
-    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``, which may read it, through a staged copy.
-
-    Without ``partition_by`` the table keeps the partitioning it has.
-    """
-    by = partition_columns(df.sparkSession, path) if partition_by is None else partition_by
-    _staged(df, lambda staged: staged.write.mode("overwrite").partitionBy(*by).parquet(path))
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
-    _staged(df, lambda staged: staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by).parquet(path))
-
-
 def assert_unique(df: DataFrame, keys: list[str]) -> None:
     """Raise when two rows share ``keys``; a partial aggregate, not a collect."""
     dupes = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import labels
-from gridlens.sources.meter_exports import EXPORT_SCHEMA, REJECT_COLUMNS, distinct_exports, validate_exports
+from gridlens.sources.meter_exports import EXPORT_SCHEMA, REJECT_COLUMNS, distinct_exports, unseen, validate_exports
 from gridlens.sources.stored import StoredTable
 
 # Files of one month, or of the whole change log, that are joined once they have gathered.
@@ -78,7 +78,7 @@ class ExportSink:
             if not readings.holds_batch(batch_id):
                 clean = checked.where(F.col("reason").isNull()).select(
                     "reading_id", "meter_id", "ts", "kwh", "received_at", F.trunc("ts", "month").alias("month"))
-                readings.append(self._unseen(clean, readings), ["month"], batch=batch_id)
+                readings.append(unseen(clean, readings), ["month"], batch=batch_id)
         finally:
             checked.unpersist()
         totals = table("totals")
@@ -91,15 +91,6 @@ class ExportSink:
         for name in ("readings", "totals", "rejects"):
             table(name).pack(least_files=LOOSE_FILES)
 
-    @staticmethod
-    def _unseen(clean: DataFrame, readings: StoredTable) -> DataFrame:
-        """``clean`` without ids stored earlier; a copy has its original's month, so only these months are read."""
-        if not readings.exists():
-            return clean
-        months = [r["month"] for r in clean.select("month").distinct().collect()]
-        stored = readings.read().where(F.col("month").isin(months)).select("month", "reading_id")
-        return clean.join(stored, ["month", "reading_id"], "left_anti")
-
 
 def day_changes(readings: DataFrame) -> DataFrame:
     """What ``readings`` add to every meter-day: energy, count, the last reading and the last arrival."""
