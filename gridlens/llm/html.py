@@ -34,6 +34,13 @@ subscribe subscription signup login share sharing social related recommended com
 pagination pager toolbar widget copyright complementary contentinfo dialog search""".split())
 # The words that also tell a comment or advert marked up as an article from the page's own.
 ASIDE_WORDS = set("ad advert advertisement comment comments promo related reply sponsored teaser".split())
+# Whole names that blocks of reader comments and of notices about cookies go by, whatever their size and place.
+_OUTSIDE = re.compile(r"(?:(?:reader|user|post|article)[-_]?)?comments?(?:[-_]?(?:list|area|section|thread|wrapper|container|box|form))?"
+                      r"|disqus(?:[-_]?thread)?|(?:cookies?|gdpr|consent)(?:[-_]?(?:notice|banner|bar|popup|message|consent|overlay))?",
+                      re.I)
+# Headings of link lists that lead away from the article instead of naming its sources.
+ELSEWHERE_WORDS = set("""also comments follow latest more most newest newsletter next popular previous read recommended related share
+sponsored subscribe tags topics trending""".split())
 # An open element of the set is closed by a start tag of the key.
 _CLOSES = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -50,28 +57,33 @@ class Node:
     """A block element: its parts are texts and further blocks, in page order."""
 
     __slots__ = ("tag", "parent", "parts", "hint", "in_article", "articles", "plain", "chars", "tags", "link_chars", "link_tags",
-                 "heads", "density", "total", "dense")
+                 "heads", "titles", "density", "total", "dense")
 
     def __init__(self, tag: str, parent: Node | None, hint: int = 0):
         self.tag, self.parent, self.parts, self.hint = tag, parent, [], hint
         self.in_article = tag == "article" or parent is not None and parent.in_article
         self.articles = int(tag == "article" and not hint)
         self.plain = self.heads = self.dense = 0
+        self.titles = int(tag == "h1")
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 def _hint(tag: str, attrs: str, inside_article: bool) -> int:
-    """What hints that a block frames the page: 3 if it is hidden, 2 its tag, 1 its names, 0 nothing."""
+    """What hints that a block frames the page: 4 if it is named as comments or a notice, 3 if it is hidden,
+    2 its tag, 1 its names, 0 nothing."""
     if tag in HEADINGS or tag in ("html", "head", "body"):
         return 0
     if attrs and _HIDDEN.search(attrs):
         return 3
+    names = ["".join(m) for m in _NAMES.findall(attrs)] if attrs else []
+    if any(_OUTSIDE.fullmatch(name) for m in names for name in m.split()):
+        return 4
     if tag in FRAME or tag == "header" and not inside_article:
         return 2
-    if not attrs or inside_article and tag in PASSAGES:
+    if not names or inside_article and tag in PASSAGES:
         return 0
-    named = re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attrs)).lower())
+    named = re.split(r"[^a-z]+", " ".join(names).lower())
     return int(not (ASIDE_WORDS if tag in ("article", "main") else FRAME_WORDS).isdisjoint(named))
 
 
@@ -165,7 +177,8 @@ def measure(root: Node) -> list[Node]:
     """Fill in the link-adjusted density of every block and the sum of its children's.
 
     A hint is dropped from a block that holds most of the page's unlinked text,
-    unless the page marks up an article elsewhere.
+    unless the page marks up an article elsewhere. Blocks named as comments or
+    notices keep theirs however long they are, unless they hold a page title.
     Blocks that keep theirs do not count in the blocks around them.
     """
     nodes = _walk(root)
@@ -173,8 +186,9 @@ def measure(root: Node) -> list[Node]:
         if n.parent:
             n.parent.plain += n.plain
             n.parent.articles += n.articles
+            n.parent.titles += n.titles
     for n in reversed(nodes):
-        if 2 * n.plain > root.plain and (n.in_article or n.articles or not root.articles):
+        if (n.hint < 4 or n.titles) and 2 * n.plain > root.plain and (n.in_article or n.articles or not root.articles):
             n.hint = 0
         if n.tag in HEADINGS:
             n.heads = n.chars
@@ -198,6 +212,14 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
+def _heading_before(n: Node) -> Node | None:
+    """The heading that stands right before a block."""
+    blocks = [p for p in n.parent.parts if isinstance(p, Node) or p.strip()]
+    at = next(i for i, p in enumerate(blocks) if p is n)
+    last = blocks[at - 1] if at else None
+    return last if isinstance(last, Node) and last.tag in HEADINGS else None
+
+
 def content(root: Node) -> Node:
     """The tree cut down to the blocks that make up the article.
 
@@ -205,7 +227,8 @@ def content(root: Node) -> Node:
     the body is the threshold. Blocks beside that path join if most of their text
     lies in blocks that reach the threshold; passages of the same article always
     do, and headings go with the text after them. Inside, only menus of links and
-    blocks with a hint are left out, and these only below the threshold.
+    blocks with a hint are left out, and these only below the threshold. A list of
+    links under a heading of its own is no menu, unless that heading leads elsewhere.
     """
     nodes = measure(root)
     framed: set[Node] = set()
@@ -249,8 +272,13 @@ def content(root: Node) -> Node:
         up.parts = kept[::-1]
     for n in _walk(best)[1:]:
         menu = n.link_tags > 2 and n.link_chars == n.chars and n.tag not in HEADINGS
-        if n.hint == 3 or (n.hint or menu) and n.density < threshold and not outweighed(n):
+        if n.hint >= 3 or (n.hint or menu) and n.density < threshold and not outweighed(n):
+            before = _heading_before(n) if menu and not n.hint else None
+            if before and ELSEWHERE_WORDS.isdisjoint(re.findall(r"\w+", " ".join(_lines(before)).lower())):
+                continue
             n.parts = []
+            if before:
+                before.parts = []
     return root
 
 
