@@ -104,7 +104,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     vectors if that is more, and ranks what lies there by the exact inner product
     in double precision. Equal vectors are hashed once and
     stand for their ``k`` + 1 smallest ids, all that a result can need, so large
-    groups of copies cost nothing. Buckets beyond ``block`` vectors are cut into
+    groups of copies cost nothing. A query that finds too few distinct vectors this way is
+    compared with all of them, in blocks. Buckets beyond ``block`` vectors are cut into
     blocks that are searched apart.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
@@ -143,17 +144,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     buckets = 2 * h.padded * second
     probed = _hashed(queries, h, min(buckets, max(probes * max(1, second // 2), -(-met * buckets // total))))
     entries = materialize(stored.withColumn("asks", F.lit(False)).unionByName(probed.withColumn("asks", F.lit(True))))
-    sizes = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("asks")) / block).cast("int").alias("stored"),
-        F.ceil(F.count_if("asks") / block).cast("int").alias("asked")).where("stored > 0 and asked > 0")
-    own = F.when(F.col("asks"), F.col("asked")).otherwise(F.col("stored"))
-    other = F.when(F.col("asks"), F.col("stored")).otherwise(F.col("asked"))
-    blocks = (entries.join(sizes, "bucket")
-              .withColumn("mine", F.pmod(F.xxhash64("node"), own).cast("int"))
-              .withColumn("theirs", F.explode(F.sequence(F.lit(0), other - 1)))
-              .select("bucket", "asks", "node", "vec",
-                      F.when(F.col("asks"), F.col("theirs")).otherwise(F.col("mine")).alias("part"),
-                      F.when(F.col("asks"), F.col("mine")).otherwise(F.col("theirs")).alias("ask_part")))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         ask, have = group[group["asks"]], group[~group["asks"]]
@@ -166,8 +156,29 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
                              "node": have["node"].to_numpy()[best.ravel()],
                              "score": np.take_along_axis(scores, best, 1).ravel()})
 
-    found = (blocks.groupBy("bucket", "part", "ask_part").applyInPandas(search, "ask long, node long, score double")
-             .groupBy("ask", "node").agg(F.max("score").alias("score")))
+    def ranked(entries: DataFrame) -> DataFrame:
+        """The best vectors of every bucket for each query that looks into it, found block by block."""
+        sizes = entries.groupBy("bucket").agg(
+            F.ceil(F.count_if(~F.col("asks")) / block).cast("int").alias("stored"),
+            F.ceil(F.count_if("asks") / block).cast("int").alias("asked")).where("stored > 0 and asked > 0")
+        own = F.when(F.col("asks"), F.col("asked")).otherwise(F.col("stored"))
+        other = F.when(F.col("asks"), F.col("stored")).otherwise(F.col("asked"))
+        blocks = (entries.join(sizes, "bucket")
+                  .withColumn("mine", F.pmod(F.xxhash64("node"), own).cast("int"))
+                  .withColumn("theirs", F.explode(F.sequence(F.lit(0), other - 1)))
+                  .select("bucket", "asks", "node", "vec",
+                          F.when(F.col("asks"), F.col("theirs")).otherwise(F.col("mine")).alias("part"),
+                          F.when(F.col("asks"), F.col("mine")).otherwise(F.col("theirs")).alias("ask_part")))
+        return blocks.groupBy("bucket", "part", "ask_part").applyInPandas(search, "ask long, node long, score double")
+
+    found = materialize(ranked(entries).groupBy("ask", "node").agg(F.max("score").alias("score")))
+    # Queries whose buckets held too few vectors, such as outliers beside one dense cluster, see all of them.
+    met = found.groupBy("ask").agg(F.count("*").alias("n"))
+    enough = min(k + 1, total)
+    short = queries.join(met.where(F.col("n") >= enough), F.col("node") == F.col("ask"), "left_anti")
+    everywhere = lambda vectors, asks: vectors.select("node", "vec", F.lit(-1).cast("long").alias("bucket"), F.lit(asks).alias("asks"))
+    rest = ranked(materialize(everywhere(stand_ins, False).unionByName(everywhere(short, True))))
+    found = found.unionByName(rest).groupBy("ask", "node").agg(F.max("score").alias("score"))
     best = Window.partitionBy("ask").orderBy(F.desc("score"), "node")
     near = (found.withColumn("r", F.row_number().over(best)).where(F.col("r") <= k + 1)
             .join(stand_ins.select("node", "ids"), "node")
