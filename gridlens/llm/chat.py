@@ -118,7 +118,7 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         for batch in batches:
             out = []
             for conv, role, text in zip(batch["conv_id"].tolist(), batch["role"], batch["text"]):
-                conv = None if conv is None or conv != conv else int(conv)
+                conv = None if conv is None else int(conv)
                 if now is None or now.conv != conv:
                     if now is not None:
                         out.append(now.close())
@@ -129,12 +129,16 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
             yield _frame([now.close()])
 
     return (rows.repartition("conv_id")
-            .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text").mapInPandas(run, WINDOWS))
+            .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+            .withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(run, WINDOWS))
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["conv_id", "window", "text", "n_tokens", "n_context", "loss"])
-    return frame.astype({"conv_id": "Int64"})
+def _frame(rows: list[tuple], columns: str = "conv_id window text n_tokens n_context loss") -> pd.DataFrame:
+    """A batch of results. Ids pass as exact integers; beside a null, pandas would otherwise make them floats."""
+    names = columns.split()
+    frame = pd.DataFrame([r[1:] for r in rows], columns=names[1:])
+    frame.insert(0, names[0], pd.array([r[0] for r in rows], dtype="Int64"))
+    return frame
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -156,6 +160,8 @@ def read_back(windows: DataFrame) -> DataFrame:
     """
     ship_package(windows.sparkSession)
 
+    names = " ".join(c.split()[0] for c in DIGESTS.split(", "))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, state = None, None
 
@@ -166,7 +172,7 @@ def read_back(windows: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for conv, text, context, spans in zip(batch["conv_id"].tolist(), batch["text"], batch["n_context"], batch["loss"]):
-                conv = None if conv is None or conv != conv else int(conv)
+                conv = None if conv is None else int(conv)
                 if now != (conv,):
                     if now is not None:
                         out.append(result())
@@ -179,14 +185,11 @@ def read_back(windows: DataFrame) -> DataFrame:
                     state[2] += len(learned)
                     state[3].update(learned.encode())
                 state[4] += len(text)
-            yield _digests(out)
+            yield _frame(out, names)
         if now is not None:
-            yield _digests([result()])
+            yield _frame([result()], names)
 
     return (windows.select("conv_id", "window", "text", "n_context", "loss").repartition("conv_id")
-            .sortWithinPartitions("conv_id", "window").mapInPandas(run, DIGESTS))
-
+            .sortWithinPartitions("conv_id", "window").withColumn("conv_id", F.col("conv_id").cast("string"))
+            .mapInPandas(run, DIGESTS))
 
-def _digests(rows: list[tuple]) -> pd.DataFrame:
-    names = [c.split()[0] for c in DIGESTS.split(", ")]
-    return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
