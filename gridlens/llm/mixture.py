@@ -206,7 +206,7 @@ def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_
 
     ``spans`` is the second table of ``mix``. A text taken whole is unchanged;
     of others the taken stretches remain, in order, one per line. Texts that
-    the mixture does not take have no row. Where ids are null or repeat, name the
+    the mixture does not take have no row. Columns may have any name. Where ids are null or repeat, name the
     ``row_col`` that ``mix`` was given: without it rows are found by their ids.
     """
     ship_package(docs.sparkSession)
@@ -215,7 +215,9 @@ def mixed_texts(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_cut(t, [(s["start"], s["stop"]) for s in p]) for t, p in zip(text, spans)])
 
-    taken = (spans.groupBy(F.col("row" if row_col else "doc_id").alias("_id"), "pass")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans")))
-    joined = docs.join(taken, docs[row_col or id_col] == taken["_id"])
-    return joined.withColumn(text_col, cut(text_col, "_spans")).select(*docs.columns)
+    taken = (spans.groupBy(F.col("row" if row_col else "doc_id").alias("id"), "pass")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+    # The columns of ``docs`` travel as one, so that none can clash with those of the spans.
+    whole = docs.select(docs[row_col or id_col].alias("id"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    joined = whole.join(taken, "id")
+    return joined.select(*[(cut(F.col("doc")[c], "spans") if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
