@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import tariff
 from gridlens.operators import anomalies, profiles
+from gridlens.operators import long_series as LS
 from gridlens.operators import modelling as M
 from gridlens.operators import prompts as PR
 from gridlens.operators import retrieval as R
@@ -153,11 +154,9 @@ ANALYSIS_COLUMNS = ["file_id", "line_no", "ts", "kwh", "weekday", "is_weekend",
 
 def analyzed_uploads(lines: DataFrame, seed: int = M.SEED) -> DataFrame:
     """Per uploaded file, rows (not days) in (ts, line_no) order with row features,
-    isolation flags (5%) and a boosted fit trained on the first 80% of kept rows,
-    both from one pass per file."""
-    readings = U.upload_readings(lines)
-    fit = M.boosted_fit(readings, key="file_id", order=["ts", "line_no"], value="kwh", date_col="ts", seed=seed,
-                        flag_share=0.05)
+    isolation flags (5%) and a boosted fit trained on the first 80% of kept rows.
+    Files may be of any length."""
+    fit = LS.analyzed(U.upload_readings(lines), key="file_id", order=["ts", "line_no"], value="kwh", date_col="ts", seed=seed)
     return fit.select(*ANALYSIS_COLUMNS)
 
 

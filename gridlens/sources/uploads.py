@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import parse_decimal, strip_space
 from gridlens.operators.ranking import row_number_within
+from gridlens.session import materialize
 
 # Characters removed from lines and headers: byte-order mark and zero-width
 # space, non-joiner and joiner.
@@ -110,9 +111,9 @@ def _cell(cells: Column, idx: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(data lines with parsed cells, per-file headers)."""
+    """(data lines with parsed cells, per-file headers), both stored, as every job reads them several times."""
     clean = cleaned_lines(lines)
-    heads = file_headers(clean)
+    heads = materialize(file_headers(clean))
     data = (clean.join(heads.select("file_id", "header_line", "date_idx", "value_idx"), "file_id")
                  .where(F.col("line_no") > F.col("header_line")))
     cells = _split(F.col("text"), F.col("sep"))
@@ -121,8 +122,8 @@ def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .withColumn("value_cell", _cell(F.col("_cells"), F.col("value_idx")))
                 .withColumn("parsed_ts", parse_upload_date(F.col("date_cell")))
                 .withColumn("kwh", parse_decimal(F.col("value_cell")))
-                .drop("_cells"))
-    return data, heads
+                .select("file_id", "line_no", "date_idx", "parsed_ts", "kwh"))
+    return materialize(data), heads
 
 
 def upload_status(lines: DataFrame) -> DataFrame:
