@@ -212,18 +212,37 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", out_col: str
     return docs.mapInArrow(run, schema)
 
 
+def _joined(ids: np.ndarray, tokens: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
+    """The bytes of all ``ids`` one after another, and where each id's bytes end."""
+    flat, start, size = tokens
+    lengths = size[ids]
+    if len(ids) and lengths.min() < 0:
+        raise KeyError(f"unknown token id {ids[lengths.argmin()]}")
+    ends = np.cumsum(lengths)
+    at = np.repeat(start[ids] - ends + lengths, lengths)
+    at += np.arange(len(at))
+    return flat[at].tobytes(), ends
+
+
 def decode(ids: Column, spark, rank_file: str) -> Column:
     """The bytes that a column of token ids stands for; null gives null, an unknown id fails."""
     ship_package(spark)
-    tokens = spark.sparkContext.broadcast({rank: token for token, rank in read_ranks(rank_file).items()})
+    ranks = sorted((rank, token) for token, rank in read_ranks(rank_file).items())
+    size = np.full(ranks[-1][0] + 1, -1, np.int64)
+    size[[rank for rank, _ in ranks]] = [len(token) for _, token in ranks]
+    flat = np.frombuffer(b"".join(token for _, token in ranks), np.uint8)
+    tokens = spark.sparkContext.broadcast((flat, np.cumsum(np.maximum(size, 0)) - size, size))
 
     @F.arrow_udf("binary")
     def run(column: pa.Array) -> pa.Array:
-        token = tokens.value.__getitem__
         texts = []
-        for start in range(0, len(column), 64):  # few texts' ids are Python objects at once
-            part = column.slice(start, 64).to_pylist()
-            texts.extend(None if x is None else b"".join(map(token, x)) for x in part)
+        for start in range(0, len(column), 64):  # bounds the positions held at once
+            part = column.slice(start, 64)
+            joined, ends = _joined(part.flatten().to_numpy(), tokens.value)
+            ends = np.append(ends, 0)  # read where no id precedes
+            stops = ends[np.cumsum(part.value_lengths().fill_null(0).to_numpy()) - 1].tolist()
+            texts.extend(joined[a:b] if known else None
+                         for a, b, known in zip([0, *stops], stops, part.is_valid().to_pylist()))
         return pa.array(texts, pa.binary())
 
     return run(ids)

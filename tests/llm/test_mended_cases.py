@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.llm import ann, chat, html, mixture
+from gridlens.llm import ann, bpe, chat, html, mixture
+from gridlens.llm.jobs import rank_file
 
 LONG = " ".join(["This made-up paragraph is long enough to carry an article."] * 6)
 TALK = " ".join(["I never agree with anything that is written here."] * 20)
@@ -61,3 +62,13 @@ def test_extraction_keeps_every_page(spark):
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
     got = {r.page_id: r.text for r in html.extract(df).collect()}
     assert got == {1: f"A & B\n{LONG}", 2: "", 3: ""} and html.extract(df.limit(0)).count() == 0
+
+
+def test_decoding_of_missing_empty_and_unknown_ids(spark):
+    rows = [(0, []), (1, None), (2, [72, 105]), (3, []), (4, [105]), (5, None)] * 30
+    tokens = {i: t for t, i in bpe.read_ranks(rank_file()).items()}
+    df = spark.createDataFrame(rows, "k int, ids array<int>").coalesce(1)
+    for r in df.withColumn("back", bpe.decode(F.col("ids"), spark, rank_file())).collect():
+        assert r.back == (None if r.ids is None else b"".join(tokens[i] for i in r.ids))
+    with pytest.raises(Exception, match="unknown token id|out of bounds"):
+        df.select(bpe.decode(F.array(F.lit(10 ** 7)), spark, rank_file())).collect()
