@@ -7,6 +7,7 @@ import datetime as dt
 from gridlens.operators import modelling, vectors
 from gridlens.plans import daily_series, storage
 from gridlens.sources import documents, meter_exports
+from gridlens.sources.stored import StoredTable
 
 
 def test_day_filter_reaches_the_scan(spark, small_dir):
@@ -39,8 +40,12 @@ def test_vectors_with_nan_take_no_part(spark):
     assert [r.id for r in vectors.usable(df, "v").collect()] == [1]
 
 
-def test_published_table_keeps_its_columns(spark, small_dir):
+def test_published_table_keeps_its_columns(spark, small_dir, tmp_path):
     stored = spark.read.parquet(f"{small_dir}/published_forecasts.parquet")
-    result = storage._published(stored, spark.read.parquet(f"{small_dir}/forecast_rows.parquet"))
-    assert result.columns == stored.columns
+    storage.store_published(stored, f"{tmp_path}/published")
+    storage.publish_forecasts(spark, f"{tmp_path}/published", spark.read.parquet(f"{small_dir}/forecast_rows.parquet"),
+                              f"{tmp_path}/batches")
+    result = StoredTable(spark, f"{tmp_path}/published").read()
+    assert result.columns == [*stored.columns, "month"]
     assert result.select("id").distinct().count() == result.count()
+    assert result.where("created_at is null or updated_at is null").count() == 0
