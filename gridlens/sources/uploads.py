@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import parse_decimal, strip_space
@@ -34,20 +34,26 @@ EXPORT_VALUE_NAMES = ["total_active_pow", "global_active_power", "power", "conso
 SYNTHETIC_START = dt.date(2023, 1, 1)
 
 
-def read_upload_files(spark, path: str) -> DataFrame:
+def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded files on disk as one row per text line, like the ``upload_lines`` table.
 
-    Each file is read whole (an upload is bounded in size), split on line
-    breaks and numbered from 1; ``file_id`` is a stable hash of the path and
-    ``uploaded_at`` the file's modification time.
+    Large files are read in pieces by several tasks. A line's number is its place
+    in its piece plus the lines of the file's earlier pieces, of which there is one
+    small row each. ``file_id`` is a stable hash of the path and ``uploaded_at``
+    the file's modification time. The lines are stored once, so that a repeated task cannot
+    number them differently.
     """
-    files = (spark.read.text(path, wholetext=True)
-                  .select(F.col("_metadata.file_path").alias("file_name"),
-                          F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-                          F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1).alias("_lines")))
-    return files.select(F.abs(F.xxhash64("file_name")).alias("file_id"), "file_name",
-                        F.posexplode("_lines").alias("_pos", "line"), "uploaded_at").select(
-        "file_id", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "uploaded_at")
+    # A task reads the lines of a piece one after the other, so their ids rise by one.
+    read = materialize(spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("piece"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"), F.monotonically_increasing_id().alias("at")))
+    earlier = Window.partitionBy("file_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (read.groupBy("file_name", "piece").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+              .select("file_name", "piece", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return read.join(pieces, ["file_name", "piece"]).select(
+        F.abs(F.xxhash64("file_name")).alias("file_id"), "file_name", (F.col("at") + F.col("shift")).cast("int").alias("line_no"),
+        "line", "uploaded_at")
 
 
 def cleaned_lines(lines: DataFrame) -> DataFrame:

@@ -70,3 +70,20 @@ def test_files_on_disk_read_like_the_lines_table(spark, tmp_path):
     assert sorted(by_name["a.txt"])[:2] == [(1, "Date;Time;Global_active_power"), (2, "01/02/2024;00:00:00;1.5")]
     got = sorted((r.ts, r.kwh) for r in U.upload_readings(lines).collect())
     assert (dt.datetime(2024, 2, 1), 1.5) in got and (dt.datetime(2023, 1, 2), 3.0) in got
+
+
+def test_large_files_are_numbered_across_tasks(spark, tmp_path):
+    # Made-up files of several pieces; line breaks fall anywhere in a piece.
+    texts = {"long.csv": [f"2024-01-01,{'9' * (i % 37)}" for i in range(3000)], "short.csv": ["kwh", "", "2"], "empty.csv": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(x + "\n" for x in lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = U.read_upload_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for name, lines in texts.items():
+        got = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("/" + name))
+        assert got == list(enumerate(lines, 1))
