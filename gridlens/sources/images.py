@@ -1,21 +1,18 @@
-"""Uploaded equipment images: acceptance checks, decoding and resizing.
+"""Uploaded equipment images: acceptance checks, resizing and scoring.
 
 Acceptance looks only at the declared type and the size, before any byte is
-decoded. Decoding is a per-row helper run on Arrow batches; PNG is decoded
-with the standard library, other formats need a caller-supplied decoder.
+decoded. The caller brings the decoder, a function from an image file's bytes to
+an (height, width, 3) uint8 array, and the classifier; both run inside the tasks.
 """
 
 from __future__ import annotations
 
-import struct
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridlens.functions.numbers import strip_space
 from gridlens.session import ship_package
@@ -25,6 +22,8 @@ ALLOWED_TYPES = ["image/jpeg", "image/jpg", "image/png", "image/gif"]
 MAX_BYTES = 10 * 1024 * 1024
 SIDE = 224
 
+Decoder = Callable[[bytes], np.ndarray]
+
 
 def check_images(images: DataFrame) -> DataFrame:
     """Add ``accepted`` and ``reason`` ('bad_type' first, then 'too_large')."""
@@ -35,66 +34,6 @@ def check_images(images: DataFrame) -> DataFrame:
     return images.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
-def _paeth(a, b, c):
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    return a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-
-
-def decode_png(data: bytes) -> np.ndarray:
-    """Decode an 8-bit, non-interlaced PNG to an (h, w, 3) uint8 RGB array."""
-    if not data or data[:8] != b"\x89PNG\r\n\x1a\n":
-        raise ValueError("not a PNG")
-    pos, idat, palette, header = 8, [], None, None
-    while pos + 8 <= len(data):
-        length, kind = struct.unpack(">I4s", data[pos:pos + 8])
-        body = data[pos + 8:pos + 8 + length]
-        if len(body) < length:
-            raise ValueError("truncated PNG")
-        if kind == b"IHDR":
-            header = struct.unpack(">IIBBBBB", body)
-        elif kind == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
-        elif kind == b"IDAT":
-            idat.append(body)
-        elif kind == b"IEND":
-            break
-        pos += 12 + length
-    if header is None:
-        raise ValueError("PNG without header")
-    w, h, depth, ctype, _, _, interlace = header
-    if depth != 8 or interlace:
-        raise ValueError("only 8-bit non-interlaced PNG is supported")
-    channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[ctype]
-    raw = zlib.decompress(b"".join(idat))
-    stride = w * channels
-    out = np.zeros((h, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(h):
-        f = raw[y * (stride + 1)]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=y * (stride + 1) + 1).astype(np.int32)
-        cur = np.zeros(stride, dtype=np.int32)
-        if f == 0:
-            cur = line
-        elif f == 2:
-            cur = (line + prev) & 0xFF
-        else:
-            for x in range(stride):
-                left = cur[x - channels] if x >= channels else 0
-                up = prev[x]
-                ul = prev[x - channels] if x >= channels else 0
-                pred = {1: left, 3: (left + up) // 2, 4: _paeth(left, up, ul)}[f]
-                cur[x] = (line[x] + pred) & 0xFF
-        out[y] = cur
-        prev = cur
-    px = out.reshape(h, w, channels)
-    if ctype == 3:
-        return palette[px[:, :, 0]]
-    if ctype in (0, 4):
-        return np.repeat(px[:, :, :1], 3, axis=2)
-    return px[:, :, :3]
-
-
 def resize_nearest(rgb: np.ndarray, side: int = SIDE) -> np.ndarray:
     """Nearest-neighbour resize sampling source pixels at target pixel centres."""
     h, w = rgb.shape[:2]
@@ -103,71 +42,64 @@ def resize_nearest(rgb: np.ndarray, side: int = SIDE) -> np.ndarray:
     return rgb[ys][:, xs]
 
 
-PIXELS_SCHEMA = T.StructType([
-    T.StructField("pixels", T.ArrayType(T.FloatType())),
-    T.StructField("error", T.StringType()),
-])
+def scaled_pixels(content: bytes | None, decode: Decoder, side: int) -> np.ndarray:
+    """The image as side x side RGB values from 0 to 1."""
+    return resize_nearest(decode(bytes(content or b"")), side).astype(np.float32) / 255.0
 
 
-def prepare_images(images: DataFrame, decoder: Callable[[bytes], np.ndarray] | None = None,
-                   side: int = SIDE) -> DataFrame:
+def prepare_images(images: DataFrame, decode: Decoder, side: int = SIDE) -> DataFrame:
     """Decode accepted images, resize to side x side RGB and scale to [0, 1].
 
     ``pixels`` is the flat row-major (height, width, channel) array; a
     payload that fails to decode gives null pixels and the error text.
     """
-    decode = decoder or decode_png
-
-    @F.pandas_udf(PIXELS_SCHEMA)
+    @F.pandas_udf("pixels array<float>, error string")
     def to_pixels(content: pd.Series) -> pd.DataFrame:
         pixels, errors = [], []
         for data in content:
             try:
-                rgb = resize_nearest(decode(bytes(data) if data is not None else b""), side)
-                pixels.append((rgb.astype(np.float32) / 255.0).ravel())
+                pixels.append(scaled_pixels(data, decode, side).ravel())
                 errors.append(None)
             except Exception as exc:
                 pixels.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}"[:200])
+                errors.append(f"{type(exc).__name__}: {exc}")
         return pd.DataFrame({"pixels": pixels, "error": errors})
 
     ship_package(images.sparkSession)
-    checked = check_images(images).where("accepted")
-    out = checked.withColumn("_p", to_pixels(F.col("content")))
-    return out.select("path", "content_type", "length", "modified_at",
-                      F.lit(side).alias("height"), F.lit(side).alias("width"),
-                      F.col("_p.pixels").alias("pixels"), F.col("_p.error").alias("error"))
+    return (check_images(images).where("accepted").withColumn("_p", to_pixels("content"))
+            .select("path", "content_type", "length", "modified_at", F.lit(side).alias("height"),
+                    F.lit(side).alias("width"), "_p.pixels", "_p.error"))
 
 
-_MODELS: dict = {}
-
-
-def score_pixels(prepared: DataFrame, model_factory: Callable[[], Callable[[np.ndarray], np.ndarray]],
+def score_images(images: DataFrame, decode: Decoder, model_factory: Callable[[], Callable[[np.ndarray], np.ndarray]],
                  batch_size: int = 64, side: int = SIDE) -> DataFrame:
-    """Score prepared images with a caller's binary classifier.
+    """Score accepted images with a caller's binary classifier, as ``score`` and ``failed``.
 
-    ``model_factory()`` builds the model once per Python worker; the model
-    maps an (n, side, side, 3) float array to n scores. Images without pixels
-    and batches the model fails on are marked ``failed`` with a null score.
+    ``model_factory()`` builds the model once per task; the model maps an
+    (n, side, side, 3) float array to n scores. An image is decoded and scored
+    in the same task, so that no pixels travel. Images that cannot be decoded
+    and batches the model fails on are ``failed`` and have a null score.
     """
-    ship_package(prepared.sparkSession)
-    name = getattr(model_factory, "__qualname__", repr(model_factory))
-
-    @F.pandas_udf(T.DoubleType())
-    def score(pixels: pd.Series) -> pd.Series:
-        model = _MODELS.get(name)
-        if model is None:
-            model = _MODELS[name] = model_factory()
-        out = pd.Series([None] * len(pixels), dtype=object)
-        idx = [i for i, p in enumerate(pixels) if p is not None]
-        for s in range(0, len(idx), batch_size):
-            part = idx[s:s + batch_size]
-            x = np.stack([np.asarray(pixels.iloc[i], dtype=np.float32) for i in part]).reshape(len(part), side, side, 3)
-            try:
-                out.iloc[part] = np.asarray(model(x), dtype=np.float64).reshape(len(part)).tolist()
-            except Exception:
-                pass
-        return out.astype("float64")
+    @F.pandas_udf("double")
+    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = model_factory()
+        for part in parts:
+            scores = np.full(len(part), np.nan)
+            for start in range(0, len(part), batch_size):
+                pixels, at = [], []
+                for i, data in enumerate(part.iloc[start:start + batch_size], start):
+                    try:
+                        pixels.append(scaled_pixels(data, decode, side))
+                        at.append(i)
+                    except Exception:
+                        continue
+                try:
+                    scores[at] = np.reshape(model(np.stack(pixels)), len(at)) if at else []
+                except Exception:
+                    continue
+            yield pd.Series(scores)
 
-    scored = prepared.withColumn("score", score(F.col("pixels")))
-    return scored.withColumn("failed", F.col("score").isNull() | F.isnan("score"))
+    ship_package(images.sparkSession)
+    return (check_images(images).where("accepted")
+            .select("path", "content_type", "length", "modified_at", F.nanvl(score("content"), F.lit(None)).alias("score"))
+            .withColumn("failed", F.col("score").isNull()))

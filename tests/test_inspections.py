@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import zlib
-import struct
-
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows
 from gridlens.plans import inspections as P
@@ -32,34 +30,47 @@ def test_matches_sql_odd(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
-def _png(rgb: np.ndarray) -> bytes:
-    """A made-up RGB image encoded as PNG for the test."""
-    h, w, _ = rgb.shape
-    raw = b"".join(b"\x00" + rgb[y].tobytes() for y in range(h))
+@pytest.fixture
+def grey():
+    """Decoder of an image format made up for the test: height, width and one grey value."""
+    def decode(content: bytes) -> np.ndarray:
+        height, width, value = content
+        return np.full((height, width, 3), value, np.uint8)
+    return decode
+
 
-    def chunk(kind, body):
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
-            + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+def uploads(spark, *contents):
+    rows = [(f"{i}.png", "image/png", len(c or b""), bytearray(c) if c is not None else None) for i, c in enumerate(contents)]
+    return (spark.createDataFrame(rows, "path string, content_type string, length long, content binary")
+            .withColumn("modified_at", F.lit("2024-01-01").cast("timestamp_ntz")))
 
 
-def test_png_round_trip_and_nearest_resize():
+def test_nearest_resize_keeps_corners():
     rgb = (np.arange(5 * 7 * 3) % 256).astype(np.uint8).reshape(5, 7, 3)
-    assert np.array_equal(IMG.decode_png(_png(rgb)), rgb)
     big = IMG.resize_nearest(rgb, 224)
     assert big.shape == (224, 224, 3)
     assert np.array_equal(big[0, 0], rgb[0, 0]) and np.array_equal(big[-1, -1], rgb[-1, -1])
 
 
-def test_prepare_images_scales_pixels(spark, small_dir):
-    rows = P.prepare_images(spark, small_dir).collect()
-    assert rows
-    for r in rows:
-        if r.pixels is not None:
-            px = np.array(r.pixels)
-            assert px.shape == (224 * 224 * 3,) and px.min() >= 0 and px.max() <= 1
-        else:
-            assert r.error
+def test_prepared_pixels_and_whole_error_text(spark, grey):
+    good, bad, none = IMG.prepare_images(uploads(spark, b"\x02\x03\xff", b"x" * 300, None), grey, side=4).orderBy("path").collect()
+    assert good.pixels == [1.0] * 48 and good.error is None
+    assert bad.pixels is None and bad.error.startswith("ValueError") and none.pixels is None and none.error
+
+
+def test_scores_of_good_and_broken_images(spark, grey):
+    """A broken image fails alone; a batch fails whole where the model does."""
+    def model():
+        def mean(batch):
+            if batch.max() > 0.9:
+                raise RuntimeError("made-up failure of the model")
+            return batch.mean(axis=(1, 2, 3))
+        return mean
+
+    images = uploads(spark, b"\x02\x03\x33", b"broken", b"\x01\x01\x66", b"\x01\x01\xff", b"\x05\x01\x00").coalesce(1)
+    rows = IMG.score_images(images, grey, model, batch_size=3).orderBy("path").collect()
+    assert [r.score and round(r.score, 6) for r in rows] == [0.2, None, 0.4, None, None]
+    assert [r.failed for r in rows] == [False, True, False, True, True]
 
 
 def test_radius_match_is_exact_with_few_pivots(spark, small_dir):
