@@ -21,6 +21,9 @@ from table_checks import assert_same_rows, duck_rows
 CASES = [
     (P.settle_readings, P.SETTLE_READINGS_SQL),
     (P.monthly_bills, P.MONTHLY_BILLS_SQL),
+    (P.bill_adjustments, P.BILL_ADJUSTMENTS_SQL),
+    (P.anomaly_cost, P.ANOMALY_COST_SQL),
+    (P.project_month_bill, P.PROJECT_MONTH_BILL_SQL),
     (P.outage_periods, P.OUTAGE_PERIODS_SQL),
     (FT.forecast_error_by_lead, FT.FORECAST_ERROR_BY_LEAD_SQL),
     (FT.forecast_totals, FT.FORECAST_TOTALS_SQL),
@@ -47,6 +50,41 @@ def test_a_month_is_priced_once(spark):
     assert [round(x, 4) for x in (bill.net, bill.vat, bill.gross)] == [242.95, 46.1605, 289.1105]
 
 
+READINGS = "reading_id long, meter_id long, ts timestamp_ntz, kwh double, received_at timestamp_ntz"
+
+
+def _readings(spark, rows):
+    import datetime as dt
+    at = dt.datetime.fromisoformat
+    return spark.createDataFrame([(i, 1, at(ts), kwh, at(got)) for i, (ts, kwh, got) in enumerate(rows)], READINGS)
+
+
+def test_late_readings_correct_the_issued_bill(spark):
+    from gridlens.operators.settlement import bill_adjustments
+    rows = [("2024-01-31 23:00", 100.0, "2024-02-01 00:00"),
+            ("2024-01-31 23:00", 50.0, "2024-02-05 00:00"),   # a correction at the moment of issue is late
+            ("2024-02-01 00:00", 10.0, "2024-03-04 23:59"),   # in time: no row for February
+            ("2024-03-01 00:00", 20.0, "2024-06-01 00:00")]   # March was billed with nothing
+    got = {r.month.month: r for r in bill_adjustments(_readings(spark, rows)).collect()}
+    assert got.keys() == {1, 3}
+    assert (got[1].billed_kwh, got[1].settled_kwh, got[1].n_late, got[1].adjustment) == (100.0, 50.0, 1, -9.1)
+    assert (got[3].billed_kwh, got[3].billed_gross, got[3].adjustment) == (0.0, 0.0, 2.9)
+
+
+def test_projection_ignores_what_came_later(spark):
+    import datetime as dt
+    from gridlens.operators.settlement import project_month_bill
+    early = [("2024-02-20 10:00", 30.0, "2024-02-20 11:00"), ("2024-03-02 10:00", 10.0, "2024-03-02 11:00")]
+    late = [("2024-03-03 10:00", 99.0, "2024-03-30 11:00"), ("2024-03-30 00:00", 99.0, "2024-03-30 11:00")]
+    forecasts = spark.sql("""SELECT 1L AS row_id, 1L AS meter_id, date'2024-03-31' AS date, 5.0D AS total_active_pow,
+                                    timestamp_ntz'2024-03-01 00:00:00' AS written_at
+                             UNION ALL SELECT 2L, 1L, date'2024-03-31', 500.0D, timestamp_ntz'2024-03-30 00:00:00'""")
+    got = [project_month_bill(_readings(spark, r), forecasts, dt.date(2024, 3, 30)).collect() for r in (early, early + late)]
+    assert got[0] == got[1] and len(got[0]) == 1
+    # The 30 days before begin on 29 February: 10 kWh on one day is the mean for the day without a forecast.
+    assert (got[0][0].measured_kwh, got[0][0].forecast_kwh, got[0][0].n_forecast) == (10.0, 15.0, 1)
+
+
 def test_dayfirst_lines(spark):
     from gridlens.sources.uploads import dayfirst_readings
     text = ["Date;Time;Global_active_power", "03/04/2024;10:30;1.5", "2024-04-03;10:30:05;2", "31/02/2024;10:30;1",
