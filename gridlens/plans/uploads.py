@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridlens.operators import history as H
+from gridlens.plans.daily_series import VALIDATED_SQL, daily
 from gridlens.sources import uploads as U
+from gridlens.sources.stored import StoredTable
 from gridlens.sources.tables import load
 
 UPLOAD_CTE = r"""
@@ -96,6 +100,21 @@ typed AS (SELECT file_id, line_no,
   FROM stamped)
 SELECT * FROM typed WHERE ts IS NOT NULL AND kwh IS NOT NULL"""
 
+BACKFILL_HISTORY_SQL = UPLOAD_CTE + "," + VALIDATED_SQL + """,
+once AS (SELECT pl.file_id, ne.t, CAST(any_value(pl.pts) AS DATE) AS date, any_value(pl.kwh) AS kwh
+         FROM pl JOIN st USING (file_id) JOIN ne USING (file_id, line_no)
+         WHERE st.status = 'ok' AND pl.di > 0 AND pl.kwh IS NOT NULL GROUP BY pl.file_id, ne.t),
+code AS (SELECT meter_code, min(meter_id) AS meter_id FROM meters GROUP BY meter_code HAVING count(*) = 1),
+file AS (SELECT file_id, max(uploaded_at) AS came, nullif(regexp_extract(any_value(file_name), '([^/]*)/[^/]*$', 1), '') AS meter_code
+         FROM upload_lines GROUP BY file_id),
+total AS (SELECT meter_id, file_id, came, date, sum(kwh) AS kwh
+          FROM once JOIN file USING (file_id) JOIN code USING (meter_code) GROUP BY ALL),
+best AS (SELECT meter_id, date, arg_max(kwh, (came, file_id)) AS kwh, arg_max(file_id, (came, file_id)) AS file_id
+         FROM total GROUP BY ALL)
+SELECT meter_id, date, CASE WHEN d.n_readings IS NULL THEN b.kwh ELSE d.kwh END AS kwh,
+       CASE WHEN d.n_readings IS NULL THEN b.file_id END AS file_id
+FROM daily d FULL JOIN best b USING (meter_id, date)"""
+
 
 def ingest_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of every accepted uploaded file: ``file_id, line_no, ts, kwh``."""
@@ -121,3 +140,22 @@ def dayfirst_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: whether it has the date and value columns of a meter export."""
     lines = load(spark, data_dir, "upload_lines")
     return U.dayfirst_headers(U.cleaned_lines(lines)).select("file_id", "file_name", "status")
+
+
+def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's daily history, completed from uploaded files where its own exports hold no readings."""
+    return _completed(spark, data_dir)[0]
+
+
+def _completed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = load(spark, data_dir, "upload_lines")
+    readings, status = U.readings_and_status(lines)
+    files = H.files_of_meters(status, load(spark, data_dir, "meters"))
+    return H.backfill_history(daily(spark, data_dir), readings, U.cleaned_lines(lines), files), files
+
+
+def store_completed_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Replace the completed history at ``path``, partitioned by month; returns the files left out, with the reason."""
+    history, files = _completed(spark, data_dir)
+    StoredTable(spark, path).replace(history.withColumn("month", F.trunc("date", "month")), ["month"])
+    return files.where("reason is not null").select("file_id", "file_name", "reason")

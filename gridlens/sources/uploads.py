@@ -160,8 +160,14 @@ def upload_readings(lines: DataFrame) -> DataFrame:
     day per line, before invalid values are dropped; the numbering spreads a
     large file over several tasks.
     """
+    return readings_and_status(lines)[0]
+
+
+def readings_and_status(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``upload_readings`` and ``upload_status`` of lines that are parsed once for both."""
     data, heads = parsed_lines(lines)
-    ok = _status(data, heads).where(F.col("status") == "ok").select("file_id")
+    status = _status(data, heads)
+    ok = status.where(F.col("status") == "ok").select("file_id")
     accepted = data.join(ok, "file_id", "left_semi")
     dated = accepted.where(F.col("date_idx") > 0).withColumn("ts", F.col("parsed_ts"))
     undated = row_number_within(accepted.where(F.col("date_idx") == 0), "file_id",
@@ -169,8 +175,8 @@ def upload_readings(lines: DataFrame) -> DataFrame:
     undated = undated.withColumn(
         "ts", F.to_timestamp_ntz(F.date_add(F.lit(SYNTHETIC_START), (F.col("_k") - 1).cast("int"))))
     cols = ["file_id", "line_no", "ts", "kwh"]
-    return (dated.select(*cols).unionByName(undated.select(*cols))
-                 .where(F.col("kwh").isNotNull()))
+    readings = dated.select(*cols).unionByName(undated.select(*cols)).where(F.col("kwh").isNotNull())
+    return readings, status
 
 
 def select_named_series(lines: DataFrame, date_name: str = "date", value_name: str = "total_active_pow") -> DataFrame:

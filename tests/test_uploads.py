@@ -14,6 +14,7 @@ CASES = [
     (P.upload_file_status, P.UPLOAD_FILE_STATUS_SQL),
     (P.ingest_upload_files, P.INGEST_UPLOAD_FILES_SQL),
     (P.select_series, P.SELECT_SERIES_SQL),
+    (P.backfill_history, P.BACKFILL_HISTORY_SQL),
 ]
 
 
@@ -87,3 +88,29 @@ def test_large_files_are_numbered_across_tasks(spark, tmp_path):
     for name, lines in texts.items():
         got = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("/" + name))
         assert got == list(enumerate(lines, 1))
+
+
+def test_days_without_readings_come_from_the_latest_file(spark):
+    from gridlens.operators import history as H
+    day = dt.date
+    # Made-up uploads: a repeated line, a second and later file, one of an unknown meter and one of a shared code.
+    files = [(1, "up/A/a.csv", ["date,kwh", "2024-01-01,5", "2024-01-02,5", "2024-01-02,5", "2024-01-02 10:00,1"]),
+             (2, "up/A/b.csv", ["date,kwh", "2024-01-03,7"]), (3, "up/A/c.csv", ["date,kwh", "2024-01-03,8"]),
+             (4, "up/X/d.csv", ["date,kwh", "2024-01-03,9"]), (5, "up/B/e.csv", ["date,kwh", "2024-01-03,9"]),
+             (6, "up/A/f.csv", ["kwh", "9"]), (7, "up/A/g.csv", ["date,x", "2024-01-03,9"])]
+    lines = _lines(spark, files)
+    meters = spark.createDataFrame([(10, "A"), (11, "B"), (12, "B")], "meter_id long, meter_code string")
+    daily = spark.createDataFrame([(10, day(2024, 1, 1), 1.0)], "meter_id long, date date, kwh double")
+    readings, status = U.readings_and_status(lines)
+    matched = H.files_of_meters(status, meters)
+    assert {r.file_id: r.reason for r in matched.collect()} == {
+        1: None, 2: None, 3: None, 4: "no_meter", 5: "several_meters", 6: "no_date_column", 7: "no_value_column"}
+    got = {tuple(r) for r in H.backfill_history(daily, readings, U.cleaned_lines(lines), matched).collect()}
+    assert got == {(10, day(2024, 1, 1), 1.0, None), (10, day(2024, 1, 2), 6.0, 1), (10, day(2024, 1, 3), 8.0, 3)}
+
+
+def test_completed_history_is_stored(spark, small_dir, tmp_path):
+    from gridlens.sources.stored import StoredTable
+    left_out = P.store_completed_history(spark, small_dir, str(tmp_path / "history"))
+    assert {r.reason for r in left_out.collect()} <= {"no_date_column", "no_value_column", "bad_date", "no_meter", "several_meters"}
+    assert StoredTable(spark, str(tmp_path / "history")).read().count() == P.backfill_history(spark, small_dir).count()
