@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import calendar, tariff
-from gridlens.operators import anomalies, profiles
+from gridlens.operators import anomalies, profiles, shapes
 from gridlens.operators import series as S
 from gridlens.operators.daily import daily_totals
 from gridlens.sources import meter_exports as mx
@@ -424,3 +424,8 @@ def progressive_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tariff.progressive_tariff(F.col("kwh"))
     return d.select("meter_id", "date", "kwh", t["net"].alias("net"), t["vat"].alias("vat"),
                     t["gross"].alias("gross"))
+
+
+def group_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters in six groups of similar consumption over the week."""
+    return shapes.group_shapes(shapes.weekday_shapes(daily(spark, data_dir)))
