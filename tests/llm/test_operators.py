@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -188,20 +191,49 @@ def test_url_rules(spark):
     assert got[5][2] == "com/"
 
 
-def test_pruned_search_equals_full_scoring():
+def test_index_search_equals_full_scoring():
     rng = np.random.default_rng(4)
-    lists = [rng.integers(-1, 40, rng.integers(0, 30)) for _ in range(500)]
-    idf = rng.random(40) + 0.1
-    index = bm25.Index(lists, 40, idf, 15.0)
+    lists = [np.minimum(rng.zipf(1.3, rng.integers(0, 30)), 399) for _ in range(500)]
+    mean, idf = np.mean([len(x) for x in lists]), rng.random(400) + 0.1
+    index = bm25.Index(list(range(500)), lists, {str(i).encode(): i for i in range(400)}, mean)
     for _ in range(20):
-        words = rng.choice(40, 6, replace=False)
+        words = rng.choice(60, 12, replace=False)
         full = np.zeros(500)
         for i, x in enumerate(lists):
             for w in words:
                 tf = (x == w).sum()
-                full[i] += idf[w] * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(x) / 15.0)) if tf else 0
-        found, scores = index.search(words, 10)
-        assert np.allclose(scores, np.sort(full)[::-1][:10])
+                full[i] += idf[w] * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(x) / mean)) if tf else 0
+        want = sorted((-round(s, 9), i) for i, s in enumerate(full) if i != 3)[:10]
+        ids, scores = index.search(words, idf[words], 10, query=3)
+        assert ids.tolist() == [i for _, i in want] and np.allclose(scores, [-s for s, _ in want])
+
+
+def test_index_rules_out_most_texts():
+    rng = np.random.default_rng(5)
+    lists = [np.concatenate([np.arange(20), rng.integers(20, 5000, 30)]) for _ in range(2000)]
+    index = bm25.Index(list(range(2000)), lists, {str(i).encode(): i for i in range(5000)}, 50.0)
+    texts, _ = index.contenders(lists[9], np.where(lists[9] < 20, 0.01, 5.0), 10)
+    assert 10 <= len(texts) < 200
+
+
+def test_search_over_shards_equals_brute_force(spark, docs):
+    rows = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())) for r in docs.collect()]
+    df, mean = Counter(w for _, x in rows for w in set(x)), sum(len(x) for _, x in rows) / len(rows)
+    found = defaultdict(list)
+    for r in bm25.search(docs, F.col("doc_id") % 7 == 0, k=5, shard=3000, ask_block=10).collect():
+        found[r.query_id].append((r["rank"], r.doc_id, r.score))
+    for query in {i for i, x in rows if i % 7 == 0 and x}:
+        asked = {w for i, x in rows if i == query for w in x}
+        want = []
+        for i, x in rows:
+            tf = Counter(x)
+            score = sum(math.log(1 + (len(rows) - df[w] + 0.5) / (df[w] + 0.5)) * tf[w] * 2.2
+                        / (tf[w] + 1.2 * (0.25 + 0.75 * len(x) / mean)) for w in asked & set(x))
+            if score and i != query:
+                want.append((-round(score, 7), i))
+        mine = [(-round(s, 7), i) for _, i, s in sorted(found[query])]
+        assert np.allclose([m[0] for m in mine], [w[0] for w in sorted(want)[:5]])
+        assert [m[1] for m in mine] == [w[1] for w in sorted(want)[:5]]
 
 
 def test_search_and_scores_on_odd_rows(spark, docs):
