@@ -261,7 +261,21 @@ def test_one_batch_trains_both_kinds_of_context(spark):
     shared = spark.sparkContext.broadcast((vocabulary, maxent.Model(vocabulary).parts))
     ship_package(spark)
     _, classes, _, _ = maxent._round(spark.createDataFrame([("a b b a " * 5,)], "text string"), shared, 0.3)
-    assert classes[:maxent.CONTEXTS].any() and classes[maxent.CONTEXTS:].any()
+    assert classes[:vocabulary.contexts].any() and classes[vocabulary.contexts:].any()
+
+
+def test_language_model_grows_and_base_score_equals_brute_force(spark, docs):
+    small, large = maxent.table_sizes(10**6), maxent.table_sizes(10**9)
+    assert all(a < b for a, b in zip(small, large))
+    rows = [(r.doc_id, [*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()), "\n"]) for r in docs.collect()]
+    train = Counter(w for i, x in rows for w in x if i % 7 != 2)
+    total = sum(train.values())
+    want = sorted((i, len(x), sum(w in train for w in x), sum(math.log10((train[w] + 1) / (total + len(train) + 1)) for w in x))
+                  for i, x in rows)
+    got = maxent.score(docs, F.col("doc_id") % 7 != 2, frequent=100).collect()
+    mine = sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in got)
+    assert [m[:3] for m in mine] == [w[:3] for w in want] and {r.train_tokens for r in got} == {total}
+    assert np.allclose([m[3] for m in mine], [w[3] for w in want])
 
 
 def test_pipeline_keeps_texts_without_or_with_repeated_ids(spark):
