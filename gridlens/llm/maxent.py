@@ -29,7 +29,7 @@ def table_sizes(tokens: int) -> tuple[int, int, int]:
     """Words in a class of frequent words, hashed context words, and hashed pairs of a class with one.
 
     All grow with the ``tokens`` learned from. The weights take about 5 KB times
-    ``tokens ** 0.4``: 9 MB for a hundred million tokens, 1 GB for twenty trillion.
+    ``tokens ** 0.4``: 8 MB for a hundred million tokens, 1 GB for twenty trillion.
     """
     slots = 2 + int(tokens ** 0.25 / 2)
     contexts = 4 * SPELLED + int(5 * tokens ** 0.4)
