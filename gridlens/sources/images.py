@@ -11,8 +11,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.functions.numbers import strip_space
 from gridlens.session import ship_package
@@ -21,6 +23,8 @@ from gridlens.session import ship_package
 ALLOWED_TYPES = ["image/jpeg", "image/jpg", "image/png", "image/gif"]
 MAX_BYTES = 10 * 1024 * 1024
 SIDE = 224
+# Prepared pixels that leave a task at once; an upload of a few kB grows to 600 kB of them.
+PIXEL_BYTES = 16 * 1024 * 1024
 
 Decoder = Callable[[bytes], np.ndarray]
 
@@ -47,28 +51,41 @@ def scaled_pixels(content: bytes | None, decode: Decoder, side: int) -> np.ndarr
     return resize_nearest(decode(bytes(content or b"")), side).astype(np.float32) / 255.0
 
 
+def prepared_pixels(parts: Iterator[pa.RecordBatch], decode: Decoder, side: int) -> Iterator[pa.RecordBatch]:
+    """``parts`` with ``pixels`` and ``error`` in place of ``content``, in batches of about ``PIXEL_BYTES`` at most."""
+    at_once = max(1, PIXEL_BYTES // (side * side * 3 * np.dtype(np.float32).itemsize))
+    for part in parts:
+        for start in range(0, part.num_rows, at_once):
+            images, pixels, errors = part.slice(start, at_once), [], []
+            for data in images.column("content"):
+                try:
+                    pixels.append(scaled_pixels(data.as_py(), decode, side).ravel())
+                    errors.append(None)
+                except Exception as exc:
+                    pixels.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            kept = [c for c in images.schema.names if c != "content"]
+            yield pa.RecordBatch.from_arrays(
+                [*[images.column(c) for c in kept], pa.array(pixels, pa.list_(pa.float32())), pa.array(errors, pa.string())],
+                names=[*kept, "pixels", "error"])
+
+
 def prepare_images(images: DataFrame, decode: Decoder, side: int = SIDE) -> DataFrame:
     """Decode accepted images, resize to side x side RGB and scale to [0, 1].
 
     ``pixels`` is the flat row-major (height, width, channel) array; a
-    payload that fails to decode gives null pixels and the error text.
+    payload that fails to decode gives null pixels and the error text. Pixels
+    outweigh the files by far, so the files are dealt over all tasks first.
     """
-    @F.pandas_udf("pixels array<float>, error string")
-    def to_pixels(content: pd.Series) -> pd.DataFrame:
-        pixels, errors = [], []
-        for data in content:
-            try:
-                pixels.append(scaled_pixels(data, decode, side).ravel())
-                errors.append(None)
-            except Exception as exc:
-                pixels.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}")
-        return pd.DataFrame({"pixels": pixels, "error": errors})
-
-    ship_package(images.sparkSession)
-    return (check_images(images).where("accepted").withColumn("_p", to_pixels("content"))
+    spark = images.sparkSession
+    ship_package(spark)
+    files = (check_images(images).where("accepted").select("path", "content_type", "length", "modified_at", "content")
+             .repartition(4 * spark.sparkContext.defaultParallelism, "path"))
+    schema = T.StructType([*files.schema.fields[:-1], T.StructField("pixels", T.ArrayType(T.FloatType())),
+                           T.StructField("error", T.StringType())])
+    return (files.mapInArrow(lambda parts: prepared_pixels(parts, decode, side), schema)
             .select("path", "content_type", "length", "modified_at", F.lit(side).alias("height"),
-                    F.lit(side).alias("width"), "_p.pixels", "_p.error"))
+                    F.lit(side).alias("width"), "pixels", "error"))
 
 
 def score_images(images: DataFrame, decode: Decoder, model_factory: Callable[[], Callable[[np.ndarray], np.ndarray]],

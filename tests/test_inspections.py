@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,16 @@ def test_prepared_pixels_and_whole_error_text(spark, grey):
     assert bad.pixels is None and bad.error.startswith("ValueError") and none.pixels is None and none.error
 
 
+def test_prepared_pixels_leave_in_small_batches(grey):
+    """A task never holds the pixels of all images that reach it together."""
+    files = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(101)], "content": [b"\x02\x03\xff"] * 100 + [b"broken"]})
+    parts = list(IMG.prepared_pixels(iter([files, files.slice(0, 0)]), grey, IMG.SIDE))
+    assert max(p.column("pixels").nbytes for p in parts) <= 1.01 * IMG.PIXEL_BYTES
+    rows = pa.Table.from_batches(parts)
+    assert rows.column("path").to_pylist() == files.column("path").to_pylist()
+    assert rows.column("pixels").null_count == 1 and rows.column("error").null_count == 100
+
+
 def test_scores_of_good_and_broken_images(spark, grey):
     """A broken image fails alone; a batch fails whole where the model does."""
     def model():
