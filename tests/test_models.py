@@ -7,9 +7,11 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.models.boosting import fit_boosted, fit_series
 from gridlens.models.neural import Autoencoder, LSTMRegressor
 from gridlens.operators import modelling as M
 
@@ -181,3 +183,35 @@ def test_fitted_tail_total_is_close_to_the_actual_tail(fleet):
     last = sorted(fitted.collect(), key=lambda r: r.date)[-30:]
     actual = sum(r.kwh for r in last)
     assert tail.n_rows == 30 and abs(tail.fitted_total - actual) <= 0.2 * abs(actual)
+
+
+def test_series_fitted_side_by_side_are_those_fitted_alone():
+    """Series of many lengths, one too short to split, share the work of a call but no trees."""
+    make = lambda seed, n: np.random.default_rng(seed).random((n, 5))
+    xs = [make(i, n) for i, n in enumerate((90, 1, 40, 200))]
+    ys, learn = [x.sum(axis=1) for x in xs], [np.arange(len(x)) < max(1, len(x) * 4 // 5) for x in xs]
+    rngs = lambda: [np.random.default_rng(i) for i in range(len(xs))]
+    model, fitted = fit_series(xs, ys, learn, rngs(), n_trees=10, row_share=0.9, col_share=0.9)
+    for i, (x, y, m, rng) in enumerate(zip(xs, ys, learn, rngs())):
+        alone = fit_boosted(x[m], y[m], n_trees=10, row_share=0.9, col_share=0.9, rng=rng)
+        assert np.allclose(fitted[i], alone.predict(x))
+        assert np.isclose(model.predict_next(np.array([x[-1] for x in xs]))[i], alone.predict(x[-1:])[0])
+
+
+def test_many_series_reach_one_call(spark):
+    """Every series arrives whole and once, also where frames cut it, and not one at a time."""
+    df = spark.range(3000).select((F.col("id") % 100).alias("k"), F.col("id").alias("v")).unionByName(
+        spark.range(5).select(F.lit(None).cast("long").alias("k"), F.col("id").alias("v")))
+
+    def run(series):
+        for s in series:
+            yield pd.DataFrame({"k": s["k"].iloc[:1], "n": [len(s)], "together": [len(series)]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = M.fit_together(df, "k", run, "k long, n long, together long").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {r.k: r.n for r in rows} == {**{k: 30 for k in range(100)}, None: 5} and len(rows) == 101
+    assert max(r.together for r in rows) > 1
