@@ -159,41 +159,103 @@ class Autoencoder:
     def loss(self, x: np.ndarray) -> float:
         return float(np.mean((self.reconstruct(x) - x) ** 2)) if len(x) else float("nan")
 
-    def _grads(self, x, out: dict | None = None):
+    def _grads(self, x, out: dict | None = None, share: np.ndarray | None = None):
+        """Gradients of the mean squared error; ``share`` is what each row counts, if not all alike."""
         acts = self._forward(x)
-        n, d = x.shape
-        delta = (2.0 / (n * d)) * (acts[-1] - x)
+        delta = (2.0 / (x.shape[-2] * x.shape[-1]) if share is None else share) * (acts[-1] - x)
         grads = out if out is not None else {k: np.empty_like(v) for k, v in self.p.items()}
         for k in reversed(range(4)):
-            np.matmul(acts[k].T, delta, out=grads[f"w{k}"])
-            np.sum(delta, axis=0, out=grads[f"b{k}"])
+            np.matmul(acts[k].swapaxes(-1, -2), delta, out=grads[f"w{k}"])
+            np.sum(delta, axis=-2, keepdims=x.ndim > 2, out=grads[f"b{k}"])
             if k > 0:
-                delta = (delta @ self.p[f"w{k}"].T) * (acts[k] > 0)
+                delta = (delta @ self.p[f"w{k}"].swapaxes(-1, -2)) * (acts[k] > 0)
         return grads
 
     def fit(self, x: np.ndarray, epochs: int = 100, batch: int = 16, lr: float = 1e-3, val_share: float = 0.1,
             patience: int = 10, rng: np.random.Generator | None = None) -> dict:
         """Train with the last ``val_share`` of rows held out; stop after ``patience``
         epochs without a better validation loss and keep the best weights."""
-        rng = rng or np.random.default_rng(0)
-        x = np.asarray(x, dtype=np.float64)
-        n_val = int(len(x) * val_share)
-        train, val = (x[:-n_val], x[-n_val:]) if n_val else (x, x[:0])
-        opt = Adam(self.p, lr)
-        best, best_flat, waited, ran = np.inf, opt.flat.copy(), 0, 0
-        for _ in range(epochs):
-            ran += 1
-            order = rng.permutation(len(train))
-            for s in range(0, len(train), batch):
-                self._grads(train[order[s:s + batch]], out=opt.grads)
-                opt.step()
-            score = self.loss(val) if len(val) else self.loss(train)
-            if score < best:
-                best, waited = score, 0
-                best_flat[...] = opt.flat
-            else:
-                waited += 1
-                if waited >= patience:
-                    break
-        opt.flat[...] = best_flat
-        return {"epochs": ran, "best_loss": float(best)}
+        return fit_autoencoders([self], [x], [rng or np.random.default_rng(0)], epochs, batch, lr, val_share, patience)[0]
+
+
+class _SideBySide(Autoencoder):
+    """Autoencoders in one buffer with a line for each; every parameter has the models as its first axis."""
+
+    def __init__(self, flat: np.ndarray, shapes: dict[str, tuple]):
+        self.p, off = {}, 0
+        for k, shape in shapes.items():
+            size = int(np.prod(shape))
+            self.p[k] = flat[:, off:off + size].reshape(len(flat), *(shape if len(shape) == 2 else (1, size)))
+            off += size
+
+
+def _adam(flat, grad, mean, square, steps, lr, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7) -> None:
+    """One Adam update of every line, each after its own number of ``steps``."""
+    mean *= b1
+    mean += (1 - b1) * grad
+    square *= b2
+    part = (1 - b2) * grad
+    part *= grad
+    square += part
+    np.divide(square, (1 - b2 ** steps)[:, None], out=part)
+    np.sqrt(part, out=part)
+    part += eps
+    move = mean / (1 - b1 ** steps)[:, None]
+    move *= lr
+    move /= part
+    flat -= move
+
+
+def fit_autoencoders(models: list[Autoencoder], xs: list[np.ndarray], rngs: list[np.random.Generator], epochs: int = 100,
+                     batch: int = 16, lr: float = 1e-3, val_share: float = 0.1, patience: int = 10) -> list[dict]:
+    """Train each model on its own rows as ``Autoencoder.fit`` describes, all side by side.
+
+    The models take their n-th steps together, those with the most batches first, so
+    that the ones still at work are always the first lines of the buffers.
+    """
+    held = [int(len(x) * val_share) for x in xs]
+    train = [np.asarray(x[:len(x) - n], dtype=np.float64) for x, n in zip(xs, held)]
+    judged = [np.asarray(x[len(x) - n:], dtype=np.float64) if n else t for x, n, t in zip(xs, held, train)]
+    shapes = {k: v.shape for k, v in models[0].p.items()}
+    on = np.argsort([-len(t) for t in train], kind="stable")  # models still in training
+    flat = np.stack([np.concatenate([models[i].p[k].ravel() for k in shapes]) for i in on])
+    mean, square, steps = np.zeros_like(flat), np.zeros_like(flat), np.zeros(len(on))
+    best, best_flat, waited, ran = np.full(len(xs), np.inf), np.empty_like(flat), np.zeros(len(xs), int), np.zeros(len(xs), int)
+    best_flat[on] = flat
+    dim = xs[0].shape[1]
+    for _ in range(epochs):
+        if not len(on):
+            break
+        batches = np.array([-(-len(train[i]) // batch) for i in on])
+        x, share = np.zeros((len(on), batches[0] * batch, dim)), np.zeros((len(on), batches[0] * batch, 1))
+        for line, i in enumerate(on):
+            n = len(train[i])
+            x[line, :n] = train[i][rngs[i].permutation(n)]
+            share[line, :n] = 2.0 / (batch * dim)
+            if n % batch:
+                share[line, n - n % batch:n] = 2.0 / (n % batch * dim)
+        grad, at_work = np.empty_like(flat), 0
+        for s in range(batches[0]):
+            if (m := int((batches > s).sum())) != at_work:
+                at_work, now, grads = m, _SideBySide(flat[:m], shapes), _SideBySide(grad[:m], shapes).p
+            rows = slice(s * batch, (s + 1) * batch)
+            now._grads(x[:m, rows], grads, share[:m, rows])
+            steps[:m] += 1
+            _adam(flat[:m], grad[:m], mean[:m], square[:m], steps[:m], lr)
+        now = _SideBySide(flat, shapes)
+        rows = np.zeros((len(on), max(len(judged[i]) for i in on), dim))
+        for line, i in enumerate(on):
+            rows[line, :len(judged[i])] = judged[i]
+        errors = np.square(now.reconstruct(rows) - rows)
+        for line, i in enumerate(on):
+            ran[i] += 1
+            score = float(np.mean(errors[line, :len(judged[i])]))
+            waited[i] += 1
+            if score < best[i]:
+                best[i], waited[i], best_flat[i] = score, 0, flat[line]
+        more = waited[on] < patience
+        if not more.all():
+            on, flat, mean, square, steps = on[more], flat[more], mean[more], square[more], steps[more]
+    for i, model in enumerate(models):
+        model.p = {k: v[0].reshape(shapes[k]) for k, v in _SideBySide(best_flat[i:i + 1], shapes).p.items()}
+    return [{"epochs": int(n), "best_loss": float(b)} for n, b in zip(ran, best)]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.models.boosting import fit_boosted, fit_series
-from gridlens.models.neural import Autoencoder, LSTMRegressor
+from gridlens.models.neural import Autoencoder, LSTMRegressor, fit_autoencoders
 from gridlens.operators import modelling as M
 
 START = dt.date(2024, 1, 1)
@@ -215,3 +215,16 @@ def test_many_series_reach_one_call(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert {r.k: r.n for r in rows} == {**{k: 30 for k in range(100)}, None: 5} and len(rows) == 101
     assert max(r.together for r in rows) > 1
+
+
+def test_autoencoders_trained_side_by_side_are_those_trained_alone():
+    """Series of other lengths, without held-out rows or stopped early change nothing for their neighbours."""
+    rngs = lambda: [np.random.default_rng(i) for i in range(4)]
+    xs = [rng.random((n, 5)) for rng, n in zip(rngs(), (70, 3, 120, 33))]
+    together = [Autoencoder(5, rng=rng) for rng in rngs()]
+    infos = fit_autoencoders(together, xs, rngs(), epochs=30, lr=0.05, patience=2)
+    assert len({info["epochs"] for info in infos}) > 1
+    for x, model, info, start, rng in zip(xs, together, infos, rngs(), rngs()):
+        alone = Autoencoder(5, rng=start)
+        assert alone.fit(x, epochs=30, lr=0.05, patience=2, rng=rng)["epochs"] == info["epochs"]
+        assert np.allclose(alone.reconstruct(x), model.reconstruct(x)) and np.isclose(model.loss(x[-(len(x) // 10):]), info["best_loss"])
