@@ -159,17 +159,13 @@ class Autoencoder:
     def loss(self, x: np.ndarray) -> float:
         return float(np.mean((self.reconstruct(x) - x) ** 2)) if len(x) else float("nan")
 
-    def _grads(self, x, out: dict | None = None, share: np.ndarray | None = None):
-        """Gradients of the mean squared error; ``share`` is what each row counts, if not all alike."""
-        acts = self._forward(x)
-        delta = (2.0 / (x.shape[-2] * x.shape[-1]) if share is None else share) * (acts[-1] - x)
-        grads = out if out is not None else {k: np.empty_like(v) for k, v in self.p.items()}
-        for k in reversed(range(4)):
-            np.matmul(acts[k].swapaxes(-1, -2), delta, out=grads[f"w{k}"])
-            np.sum(delta, axis=-2, keepdims=x.ndim > 2, out=grads[f"b{k}"])
-            if k > 0:
-                delta = (delta @ self.p[f"w{k}"].swapaxes(-1, -2)) * (acts[k] > 0)
-        return grads
+    def _grads(self, x: np.ndarray) -> dict:
+        """Gradients of the mean squared error."""
+        flat = np.concatenate([v.ravel() for v in self.p.values()])[None]
+        steps = _Steps(flat, [v.shape for k, v in self.p.items() if k[0] == "w"], len(x))
+        steps.use(1)
+        steps.gradients(np.c_[x, np.ones(len(x))][None], np.full((1, len(x), 1), 2.0 / x.size))
+        return {k: v[0].reshape(self.p[k].shape) for k, v in _SideBySide(steps.grad, {k: v.shape for k, v in self.p.items()}).p.items()}
 
     def fit(self, x: np.ndarray, epochs: int = 100, batch: int = 16, lr: float = 1e-3, val_share: float = 0.1,
             patience: int = 10, rng: np.random.Generator | None = None) -> dict:
@@ -189,21 +185,74 @@ class _SideBySide(Autoencoder):
             off += size
 
 
-def _adam(flat, grad, mean, square, steps, lr, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7) -> None:
-    """One Adam update of every line, each after its own number of ``steps``."""
-    mean *= b1
-    mean += (1 - b1) * grad
-    square *= b2
-    part = (1 - b2) * grad
-    part *= grad
-    square += part
-    np.divide(square, (1 - b2 ** steps)[:, None], out=part)
-    np.sqrt(part, out=part)
-    part += eps
-    move = mean / (1 - b1 ** steps)[:, None]
-    move *= lr
-    move /= part
-    flat -= move
+class _Steps:
+    """Training steps of autoencoders side by side, in buffers that all steps share.
+
+    ``flat`` has a line for each model. A layer's biases follow its weights there, so both are
+    one matrix, and a last column of ones in the layer's input adds the biases in the same product.
+    """
+
+    def __init__(self, flat: np.ndarray, layers: list[tuple[int, int]], batch: int):
+        self.layers, widths = layers, [b for _, b in layers]
+        self.flat, self.grad, self.part = flat, np.empty_like(flat), np.empty_like(flat)
+        self.mean, self.square, self.taken = np.zeros_like(flat), np.zeros_like(flat), np.zeros(len(flat))
+        inner = lambda make: [make((len(flat), batch, n + 1)) for n in widths[:-1]]
+        self.acts, self.active, self.deltas = inner(np.ones), inner(np.ones), inner(np.empty)
+        self.last = np.empty((len(flat), batch, widths[-1]))
+
+    def keep(self, lines: np.ndarray) -> None:
+        """Go on with these models only."""
+        for name in ("flat", "grad", "part", "mean", "square", "taken"):
+            setattr(self, name, getattr(self, name)[lines])
+
+    def use(self, m: int) -> None:
+        """Let the next steps be those of the first ``m`` models."""
+        self.now = [a[:m] for a in (self.flat, self.grad, self.part, self.mean, self.square, self.taken)]
+        ends = np.cumsum([(a + 1) * b for a, b in self.layers])
+        matrices = lambda flat: [flat[:, end - (a + 1) * b:end].reshape(m, a + 1, b) for end, (a, b) in zip(ends, self.layers)]
+        self.weights, self.slopes = matrices(self.now[0]), matrices(self.now[1])
+        self.turned = [w.swapaxes(1, 2) for w in self.weights]
+        self.hidden = [(a[:m], a[:m, :, :-1], a[:m].swapaxes(1, 2), on[:m], d[:m], d[:m, :, :-1])
+                       for a, on, d in zip(self.acts, self.active, self.deltas)]
+        self.out = self.last[:m]
+
+    def gradients(self, x: np.ndarray, share: np.ndarray) -> None:
+        """Gradients for the rows ``x``, whose last column is ones; ``share`` is what each row's error counts."""
+        values = x
+        for w, (act, inner, _, on, _, _) in zip(self.weights, self.hidden):
+            np.matmul(values, w, out=inner)
+            on[...] = act > 0
+            act *= on
+            values = act
+        delta = np.matmul(values, self.weights[-1], out=self.out)
+        delta -= x[:, :, :-1]
+        delta *= share
+        for k in reversed(range(len(self.hidden))):
+            _, _, turned, on, back, inner = self.hidden[k]
+            np.matmul(turned, delta, out=self.slopes[k + 1])
+            np.matmul(delta, self.turned[k + 1], out=back)
+            back *= on
+            delta = inner
+        np.matmul(x.swapaxes(1, 2), delta, out=self.slopes[0])
+
+    def update(self, lr: float, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7) -> None:
+        """One Adam update of every model, each after its own number of steps.
+
+        The means leave out their constant factors, which one factor per model makes up for.
+        """
+        flat, grad, part, mean, square, taken = self.now
+        taken += 1
+        mean *= b1
+        mean += grad
+        square *= b2
+        grad *= grad
+        square += grad
+        root = np.sqrt((1 - b2) / (1 - b2 ** taken))[:, None]
+        np.sqrt(square, out=part)
+        part += eps / root
+        np.divide(mean, part, out=part)
+        part *= lr * (1 - b1) / (1 - b1 ** taken)[:, None] / root
+        flat -= part
 
 
 def fit_autoencoders(models: list[Autoencoder], xs: list[np.ndarray], rngs: list[np.random.Generator], epochs: int = 100,
@@ -219,7 +268,7 @@ def fit_autoencoders(models: list[Autoencoder], xs: list[np.ndarray], rngs: list
     shapes = {k: v.shape for k, v in models[0].p.items()}
     on = np.argsort([-len(t) for t in train], kind="stable")  # models still in training
     flat = np.stack([np.concatenate([models[i].p[k].ravel() for k in shapes]) for i in on])
-    mean, square, steps = np.zeros_like(flat), np.zeros_like(flat), np.zeros(len(on))
+    steps = _Steps(flat, [shape for shape in shapes.values() if len(shape) == 2], batch)
     best, best_flat, waited, ran = np.full(len(xs), np.inf), np.empty_like(flat), np.zeros(len(xs), int), np.zeros(len(xs), int)
     best_flat[on] = flat
     dim = xs[0].shape[1]
@@ -227,22 +276,23 @@ def fit_autoencoders(models: list[Autoencoder], xs: list[np.ndarray], rngs: list
         if not len(on):
             break
         batches = np.array([-(-len(train[i]) // batch) for i in on])
-        x, share = np.zeros((len(on), batches[0] * batch, dim)), np.zeros((len(on), batches[0] * batch, 1))
+        x, share = np.zeros((len(on), batches[0] * batch, dim + 1)), np.zeros((len(on), batches[0] * batch, 1))
+        x[:, :, dim] = 1.0
         for line, i in enumerate(on):
             n = len(train[i])
-            x[line, :n] = train[i][rngs[i].permutation(n)]
+            x[line, :n, :dim] = train[i][rngs[i].permutation(n)]
             share[line, :n] = 2.0 / (batch * dim)
             if n % batch:
                 share[line, n - n % batch:n] = 2.0 / (n % batch * dim)
-        grad, at_work = np.empty_like(flat), 0
+        at_work = 0
         for s in range(batches[0]):
             if (m := int((batches > s).sum())) != at_work:
-                at_work, now, grads = m, _SideBySide(flat[:m], shapes), _SideBySide(grad[:m], shapes).p
+                at_work = m
+                steps.use(m)
             rows = slice(s * batch, (s + 1) * batch)
-            now._grads(x[:m, rows], grads, share[:m, rows])
-            steps[:m] += 1
-            _adam(flat[:m], grad[:m], mean[:m], square[:m], steps[:m], lr)
-        now = _SideBySide(flat, shapes)
+            steps.gradients(x[:m, rows], share[:m, rows])
+            steps.update(lr)
+        now = _SideBySide(steps.flat, shapes)
         rows = np.zeros((len(on), max(len(judged[i]) for i in on), dim))
         for line, i in enumerate(on):
             rows[line, :len(judged[i])] = judged[i]
@@ -252,10 +302,11 @@ def fit_autoencoders(models: list[Autoencoder], xs: list[np.ndarray], rngs: list
             score = float(np.mean(errors[line, :len(judged[i])]))
             waited[i] += 1
             if score < best[i]:
-                best[i], waited[i], best_flat[i] = score, 0, flat[line]
+                best[i], waited[i], best_flat[i] = score, 0, steps.flat[line]
         more = waited[on] < patience
         if not more.all():
-            on, flat, mean, square, steps = on[more], flat[more], mean[more], square[more], steps[more]
+            on = on[more]
+            steps.keep(more)
     for i, model in enumerate(models):
         model.p = {k: v[0].reshape(shapes[k]) for k, v in _SideBySide(best_flat[i:i + 1], shapes).p.items()}
     return [{"epochs": int(n), "best_loss": float(b)} for n, b in zip(ran, best)]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.models.boosting import fit_boosted, fit_series
-from gridlens.models.neural import Autoencoder, LSTMRegressor, fit_autoencoders
+from gridlens.models.neural import Adam, Autoencoder, LSTMRegressor, _Steps, fit_autoencoders
 from gridlens.operators import modelling as M
 
 START = dt.date(2024, 1, 1)
@@ -228,3 +228,22 @@ def test_autoencoders_trained_side_by_side_are_those_trained_alone():
         alone = Autoencoder(5, rng=start)
         assert alone.fit(x, epochs=30, lr=0.05, patience=2, rng=rng)["epochs"] == info["epochs"]
         assert np.allclose(alone.reconstruct(x), model.reconstruct(x)) and np.isclose(model.loss(x[-(len(x) // 10):]), info["best_loss"])
+
+
+def test_shared_training_buffers_keep_nothing_from_other_steps():
+    """Models that share buffers, and of which one pauses, end where a plain Adam takes each of them."""
+    rng = np.random.default_rng(3)
+    models = [Autoencoder(4, hidden=5, code=2, rng=rng) for _ in range(2)]
+    x = rng.random((2, 3, 6, 4))
+    steps = _Steps(np.stack([np.concatenate([v.ravel() for v in m.p.values()]) for m in models]),
+                   [v.shape for v in models[0].p.values() if v.ndim == 2], 6)
+    for rows, together in zip(x.swapaxes(0, 1), (2, 1, 2)):
+        steps.use(together)
+        with_ones = np.concatenate([rows, np.ones((2, 6, 1))], axis=2)[:together]
+        steps.gradients(with_ones, np.full((together, 6, 1), 2.0 / 24))
+        steps.update(0.01)
+    for model, batches, line in zip(models, (x[0], x[1][[0, 2]]), steps.flat):
+        plain = Adam(model.p, 0.01)
+        for rows in batches:
+            plain.step(model._grads(rows))
+        assert np.allclose(line, plain.flat, rtol=1e-10, atol=1e-12)
