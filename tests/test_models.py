@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.models.boosting import fit_boosted, fit_series
+from gridlens.models.boosting import bin_features, fit_boosted, fit_series, fit_trees, split_points
 from gridlens.models.neural import Adam, Autoencoder, LSTMRegressor, _Steps, fit_autoencoders
 from gridlens.operators import modelling as M
 
@@ -198,6 +199,23 @@ def test_series_fitted_side_by_side_are_those_fitted_alone():
         assert np.isclose(model.predict_next(np.array([x[-1] for x in xs]))[i], alone.predict(x[-1:])[0])
 
 
+def test_a_split_is_sought_only_where_rows_are():
+    """Beside its histograms, a level of small nodes takes little room: most of their bins are empty."""
+    x = np.random.default_rng(5).random((8000, 5))
+    thresholds, bins = bin_features(x)
+    edges, exists = split_points([thresholds], 63)
+    series, weight = np.zeros(len(x), dtype=np.int64), np.ones(len(x))
+    tracemalloc.start()
+    try:
+        trees, fitted = fit_trees(bins, series, edges, exists, x.sum(axis=1) - 2.5, weight, 11)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(fitted, trees.walk(x, series))
+    nodes = (trees.feature >= 0).sum() / 2  # about as many as one deep level has
+    assert peak < 7 * nodes * 5 * 64 * 8
+
+
 def test_many_series_reach_one_call(spark):
     """Every series arrives whole and once, also where frames cut it, and not one at a time."""
     df = spark.range(3000).select((F.col("id") % 100).alias("k"), F.col("id").alias("v")).unionByName(
