@@ -63,6 +63,16 @@ def test_packing_joins_files_and_then_rests(spark, table):
     assert table.pack() == ["month=2024-01-01"] and len(data_files(f"{table.path}/data") - others) == 1
 
 
+def test_a_task_packs_one_file(spark, table):
+    days = spark.range(600).withColumn("day", (F.col("id") % 20).cast("int"))
+    for _ in range(2):
+        table.append(days, ["day"])
+    others = data_files(f"{table.path}/data")
+    assert len(table.pack()) == 20 and table.read().count() == 1200
+    tasks = [os.path.basename(f).split("-")[1] for f in data_files(f"{table.path}/data") - others]
+    assert len(tasks) == len(set(tasks)) == 20
+
+
 def test_large_partitions_are_packed_into_several_files(spark, table):
     for i in range(6):
         table.append(spark.range(i * 5000, i * 5000 + 5000).repartition(2))
