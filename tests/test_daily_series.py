@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows
+from gridlens.operators.daily import daily_totals
 from gridlens.plans import daily_series as P
 
 CASES = [
@@ -47,3 +48,13 @@ def test_matches_sql_small(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_daily_totals_leave_out_copies_and_unreadable_cells(spark):
+    """Readings made up for the test, one of each kind that does not count."""
+    rows = [(1, 7, "29/02/2024", "10:00:00", " 1.5 "), (1, 7, "29/02/2024", "10:00:00", " 1.5 "),
+            (2, 7, "29/02/2024", "11:00:00", "2"), (3, 7, "29/02/2024", "24:00:00", "4"), (4, 7, "29/02/2024", None, "4"),
+            (5, 7, "29/02/2024", "12:00:00", "1e999"), (6, 7, "29/02/2024", "12:00:00", "NaN"),
+            (7, 7, "30/02/2024", "12:00:00", "8"), (8, 7, "1/3/2024", "12:00:00", "8"), (9, None, "01/03/2024", "12:00:00", "8")]
+    df = spark.createDataFrame(rows, "reading_id long, meter_id long, date_text string, time_text string, global_active_power string")
+    assert [(r.meter_id, str(r.date), r.kwh, r.n_readings) for r in daily_totals(df).collect()] == [(7, "2024-02-29", 3.5, 2)]

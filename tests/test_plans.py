@@ -33,6 +33,13 @@ def test_daily_totals_shuffle_once(spark, small_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_daily_totals_parse_cells_once(spark, small_dir):
+    """Values are matched once per reading, and no date is read below the sums, where every row passes."""
+    plan = DS.daily_totals_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    rows = plan[plan.index("partial_sum"):]
+    assert rows.count("[eE]") == 1 and "00:00:00" not in rows and "make_timestamp" not in rows.lower()
+
+
 def test_outages_gather_only_the_latest_day(spark, small_dir):
     """Only partial maxima, one row per task, meet in one partition, for the fleet's latest day."""
     plan = ST.outage_periods(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
