@@ -265,3 +265,19 @@ def test_shared_training_buffers_keep_nothing_from_other_steps():
         for rows in batches:
             plain.step(model._grads(rows))
         assert np.allclose(line, plain.flat, rtol=1e-10, atol=1e-12)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def costly(daily):
+    """The same series from a step that a plan shows each time it runs."""
+    return daily.mapInPandas(lambda frames: frames, daily.schema)
+
+
+def test_reconstruction_computes_the_daily_series_once(fleet):
+    """The model is one such step, the daily series the other; short series keep their rows."""
+    flags = M.reconstruction_anomalies(costly(fleet))
+    assert plan_of(flags).count("MapInPandas") == 2
+    assert [(r.reconstruction_error, r.threshold, r.is_anomaly) for r in flags.where("meter_id = 4").collect()] == [(None, None, False)]
