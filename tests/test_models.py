@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridlens.models.boosting import bin_features, fit_boosted, fit_series, fit_trees, split_points
 from gridlens.models.neural import Adam, Autoencoder, LSTMRegressor, _Steps, fit_autoencoders
 from gridlens.operators import modelling as M
+from gridlens.plans.models import summaries
 
 START = dt.date(2024, 1, 1)
 
@@ -281,3 +282,8 @@ def test_reconstruction_computes_the_daily_series_once(fleet):
     flags = M.reconstruction_anomalies(costly(fleet))
     assert plan_of(flags).count("MapInPandas") == 2
     assert [(r.reconstruction_error, r.threshold, r.is_anomaly) for r in flags.where("meter_id = 4").collect()] == [(None, None, False)]
+
+
+def test_summaries_compute_the_daily_series_once(fleet):
+    """Only the boosted fit is left to run; the series itself is read from its checkpoint."""
+    assert plan_of(summaries(costly(fleet))).count("MapInPandas") == 1
